@@ -356,3 +356,18 @@ INGEST_INTERACTIONS_SQL = f"""
 SELECT DISTINCT interaction_id, post_id, user_id, ts, lower(trim(kind, {_WS})) AS kind, comment_text, ingested_at
 FROM interactions
 WHERE post_id IN (SELECT post_id FROM posts) AND lower(trim(kind, {_WS})) IN ('like', 'comment')"""
+
+ENGAGEMENT_INCREMENTAL_MERGE_SQL = _BASE + """
+SELECT e.post_id, e.likes, e.comments, e.likes + e.comments AS engagement, l.last_ingested_at
+FROM e LEFT JOIN (SELECT post_id, max(ingested_at) AS last_ingested_at FROM r GROUP BY post_id) l USING (post_id)"""
+
+ENGAGEMENT_STREAM_SQL = _BASE + """
+SELECT post_id, likes, comments, likes + comments AS engagement FROM e WHERE likes + comments > 0"""
+
+LIKE_THRESHOLD_ALERTS_STREAM_SQL = _BASE + """,
+ranked AS (
+  SELECT post_id, interaction_id, ingested_at,
+         row_number() OVER (PARTITION BY post_id ORDER BY ingested_at, interaction_id) AS n
+  FROM r WHERE k = 'like'
+)
+SELECT post_id, ingested_at AS alert_at, interaction_id AS fourth_like_id FROM ranked WHERE n = 4"""

@@ -42,7 +42,11 @@ def moments(df: DataFrame, x: str = "likes", y: str = "comments", by: Sequence[s
 
 def _pearson_r() -> Column:
     r = F.try_divide(F.col("cov_xy"), F.sqrt(F.col("var_x")) * F.sqrt(F.col("var_y")))
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    # Rounding can leave a perfect correlation a hair away from +-1 (or beyond it):
+    # values within 1e-12 of +-1 are taken as exactly +-1.  least/greatest skip
+    # nulls, so null is kept explicitly.
+    exact = F.when(F.abs(r) >= F.lit(1.0 - 1e-12), F.signum(r))
+    return F.when(r.isNotNull(), F.coalesce(exact, r))
 
 
 def _significance(p_col: str, alpha: float) -> Column:

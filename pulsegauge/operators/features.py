@@ -37,25 +37,44 @@ def _earlier_counts(events: DataFrame, bucket_micros: int) -> DataFrame:
     interactions).  A single window over a user's whole timeline would sort all
     events of a prolific user in one task, so the count is split in two levels:
 
-    1. per (user, time bucket) totals, partially aggregated, then a running sum
-       over the user's buckets gives each bucket's opening balance (one row per
-       active bucket, small even for the busiest user);
-    2. inside the buckets that contain a post, a range window over exact times
-       counts the events before each post; only those buckets are shuffled.
+    1. the timeline is shuffled and sorted once by (user, time bucket); a range
+       window over exact times counts the events before each row inside its
+       bucket, and the same pass yields each bucket's totals;
+    2. the per-bucket totals (one row per active bucket, small even for the
+       busiest user) get a running sum over the user's buckets, the opening
+       balance, which is joined back to the post rows.
+
+    The output of step 1 is read twice (post rows, bucket totals), so its
+    reduced form - post rows plus one row per active bucket, far smaller than
+    the timeline - is checkpointed to the session's checkpoint folder.  The
+    timeline is then built, shuffled and sorted once, and a lost executor
+    re-reads the checkpoint instead of recomputing it.  This makes the call
+    eager: it runs one job.
 
     The frame ``rangeBetween(unboundedPreceding, -1)`` on microseconds makes
     events at the same instant not earlier, so tied posts share one value.
     """
     timed = events.withColumn("bucket", F.floor(F.col("micros") / F.lit(bucket_micros)))
-    totals = timed.groupBy("user_id", "bucket").agg(
-        F.sum("is_post").alias("bucket_posts"),
-        F.sum(F.lit(1) - F.col("is_post")).alias("bucket_interactions"),
+    is_inter = F.lit(1) - F.col("is_post")
+    ordered = Window.partitionBy("user_id", "bucket").orderBy("micros")
+    within = ordered.rangeBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy("user_id", "bucket")
+    scanned = timed.select(
+        "user_id",
+        "bucket",
+        "post_id",
+        "is_post",
+        F.coalesce(F.sum("is_post").over(within), F.lit(0)).alias("within_posts"),
+        F.coalesce(F.sum(is_inter).over(within), F.lit(0)).alias("within_interactions"),
+        F.sum("is_post").over(whole).alias("bucket_posts"),
+        F.sum(is_inter).over(whole).alias("bucket_interactions"),
+        F.row_number().over(ordered).alias("rn"),
     )
+    reduced = scanned.where((F.col("is_post") == 1) | (F.col("rn") == 1)).checkpoint(eager=True)
     before = Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    # The opening sums must see every bucket, so compute them before dropping
-    # buckets without posts: rows are filtered after the window runs.
     opening = (
-        totals.select(
+        reduced.where(F.col("rn") == 1)
+        .select(
             "user_id",
             "bucket",
             "bucket_posts",
@@ -65,20 +84,8 @@ def _earlier_counts(events: DataFrame, bucket_micros: int) -> DataFrame:
         .where(F.col("bucket_posts") > 0)
         .drop("bucket_posts")
     )
-    post_buckets = opening.select("user_id", "bucket")
-    local = timed.join(post_buckets, ["user_id", "bucket"], "left_semi")
-    within = Window.partitionBy("user_id", "bucket").orderBy("micros").rangeBetween(
-        Window.unboundedPreceding, -1
-    )
-    counted = local.select(
-        "user_id",
-        "bucket",
-        "post_id",
-        "is_post",
-        F.coalesce(F.sum("is_post").over(within), F.lit(0)).alias("within_posts"),
-        F.coalesce(F.sum(F.lit(1) - F.col("is_post")).over(within), F.lit(0)).alias("within_interactions"),
-    ).where(F.col("is_post") == 1)
-    return counted.join(opening, ["user_id", "bucket"]).select(
+    post_rows = reduced.where(F.col("is_post") == 1)
+    return post_rows.join(opening, ["user_id", "bucket"]).select(
         "post_id",
         (F.col("open_posts") + F.col("within_posts")).cast("long").alias("earlier_posts"),
         (F.col("open_interactions") + F.col("within_interactions")).cast("long").alias("earlier_interactions"),
@@ -156,16 +163,21 @@ def median_cutoff(labelled: DataFrame, col: str = "engagement", split: str = "tr
 
 
 def popularity_label(
-    df: DataFrame, threshold: float | None = None, col: str = "engagement"
+    df: DataFrame,
+    threshold: float | None = None,
+    col: str = "engagement",
+    cutoff_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``is_popular`` = ``col`` strictly above a cutoff.
 
     With ``threshold`` the cutoff is that number; otherwise it is the median of
     training rows (``split == 'train'``) and is added as column ``cutoff``.
+    ``cutoff_source`` (default ``df``) is the narrowest table holding ``col`` and
+    ``split``, so the cutoff subquery does not recompute unrelated joins.
     """
     if threshold is not None:
         return df.withColumn("is_popular", (F.col(col) > F.lit(threshold)).cast("int"))
-    labelled = df.withColumn("cutoff", median_cutoff(df, col))
+    labelled = df.withColumn("cutoff", median_cutoff(df if cutoff_source is None else cutoff_source, col))
     return labelled.withColumn("is_popular", (F.col(col) > F.col("cutoff")).cast("int"))
 
 
@@ -190,7 +202,7 @@ def feature_table(
     joined = base.join(prior, "post_id", "left").withColumn(
         "prior_engagement", F.coalesce(F.col("prior_engagement"), F.lit(0.0))
     )
-    labelled = popularity_label(joined)
+    labelled = popularity_label(joined, cutoff_source=base.select("engagement", "split"))
     cols = ["post_id", "content_length", "prior_engagement", "engagement", "split", "is_popular"]
     if with_cutoff:
         cols += ["cutoff", "created_at"]

@@ -371,3 +371,106 @@ ranked AS (
   FROM r WHERE k = 'like'
 )
 SELECT post_id, ingested_at AS alert_at, interaction_id AS fourth_like_id FROM ranked WHERE n = 4"""
+
+# Two-sided Student t tail by Simpson's rule: with t = sqrt(df) * tan(theta),
+# P(|T| >= |t|) = 2 * G((df+1)/2) / (sqrt(pi) * G(df/2)) * integral of cos(theta)^(df-1)
+# from atan(|t| / sqrt(df)) to pi/2.  ``{src}`` must have columns ``_key, _t, _df``.
+_T_TAIL = """
+grid AS (SELECT range AS k FROM range(0, 20001)),
+tail AS (
+  SELECT s._key,
+         2 * exp(lgamma((s._df + 1) / 2) - lgamma(s._df / 2)) / sqrt(pi())
+           * ((pi() / 2 - atan(abs(s._t) / sqrt(s._df))) / 20000) / 3
+           * sum(CASE WHEN g.k = 0 OR g.k = 20000 THEN 1 WHEN g.k % 2 = 1 THEN 4 ELSE 2 END
+                 * power(greatest(cos(atan(abs(s._t) / sqrt(s._df))
+                                      + g.k * (pi() / 2 - atan(abs(s._t) / sqrt(s._df))) / 20000), 0),
+                         s._df - 1)) AS p
+  FROM {src} s, grid g
+  WHERE s._t IS NOT NULL AND s._df > 0
+  GROUP BY s._key, s._t, s._df
+)"""
+
+_MOMENTS = """,
+mo AS (
+  SELECT count(*) AS n, avg(likes) AS mx, avg(comments) AS my, var_samp(likes) AS vx, var_samp(comments) AS vy,
+         covar_samp(likes, comments) AS cxy, avg(likes - comments) AS md, var_samp(likes - comments) AS vd
+  FROM e
+),
+pr AS (
+  SELECT n, CASE WHEN vx > 0 AND vy > 0 THEN cxy / (sqrt(vx) * sqrt(vy)) END AS r0 FROM mo
+),
+pe AS (
+  SELECT n, CASE WHEN abs(r0) >= 1 - 1e-12 THEN sign(r0) ELSE r0 END AS r FROM pr
+),
+tests AS (
+  SELECT 'pearson' AS _key, n,
+         CASE WHEN n >= 3 THEN r END AS estimate,
+         CASE WHEN n >= 3 AND abs(r) < 1 THEN r * sqrt((n - 2) / (1 - r * r)) END AS _t,
+         CAST(n - 2 AS DOUBLE) AS _df,
+         n >= 3 AND abs(r) >= 1 AS exact_one
+  FROM pe
+  UNION ALL
+  SELECT 'paired', n, CASE WHEN n >= 2 AND vd > 0 THEN md END,
+         CASE WHEN n >= 2 AND vd > 0 THEN md / sqrt(vd / n) END,
+         CASE WHEN n >= 2 THEN n - 1.0 END, false
+  FROM mo
+  UNION ALL
+  SELECT 'student', n, CASE WHEN n >= 2 AND (vx + vy) > 0 THEN mx - my END,
+         CASE WHEN n >= 2 AND (vx + vy) > 0 THEN (mx - my) / sqrt((vx + vy) / 2 * (2.0 / n)) END,
+         CASE WHEN n >= 2 THEN 2.0 * n - 2 END, false
+  FROM mo
+  UNION ALL
+  SELECT 'welch', n, CASE WHEN n >= 2 AND (vx + vy) > 0 THEN mx - my END,
+         CASE WHEN n >= 2 AND (vx + vy) > 0 THEN (mx - my) / sqrt(vx / n + vy / n) END,
+         CASE WHEN n >= 2 AND (vx + vy) > 0
+              THEN power(vx / n + vy / n, 2) / (power(vx / n, 2) / (n - 1) + power(vy / n, 2) / (n - 1)) END,
+         false
+  FROM mo
+),""" + _T_TAIL.format(src="tests") + """,
+res AS (
+  SELECT tests.*, CASE WHEN exact_one THEN 0.0 ELSE least(tail.p, 1.0) END AS p_value
+  FROM tests LEFT JOIN tail USING (_key)
+)"""
+
+LIKES_COMMENTS_TEST_REPORT_SQL = _BASE + _MOMENTS + """
+SELECT _key AS test, n, estimate, _t AS statistic, _df AS df, p_value, p_value < 0.05 AS significant FROM res"""
+
+CORRELATION_TEST_SQL = _BASE + _MOMENTS + """
+SELECT res.n, pe.r, _t AS t, CAST(res.n - 2 AS BIGINT) AS df, p_value, p_value < 0.05 AS significant
+FROM res, pe WHERE _key = 'pearson'"""
+
+PAIRED_MEAN_DIFFERENCE_TEST_SQL = _BASE + _MOMENTS + """
+SELECT res.n, mo.md AS mean_difference, _t AS t, _df AS df, p_value, p_value < 0.05 AS significant
+FROM res, mo WHERE _key = 'paired'"""
+
+STUDENT_MEAN_DIFFERENCE_TEST_SQL = _BASE + _MOMENTS + """
+SELECT res.n, mo.mx - mo.my AS mean_difference, _t AS t, _df AS df, p_value, p_value < 0.05 AS significant
+FROM res, mo WHERE _key = 'student'"""
+
+WELCH_MEAN_DIFFERENCE_TEST_SQL = _BASE + _MOMENTS + """
+SELECT res.n, mo.mx - mo.my AS mean_difference, _t AS t, _df AS df, p_value, p_value < 0.05 AS significant
+FROM res, mo WHERE _key = 'welch'"""
+
+CORRELATION_TEST_BY_COUNTRY_SQL = _BASE + "," + _COUNTRY + """,
+cm AS (
+  SELECT country, count(*) AS n,
+         CASE WHEN var_samp(likes) > 0 AND var_samp(comments) > 0
+              THEN covar_samp(likes, comments) / (stddev_samp(likes) * stddev_samp(comments)) END AS r0
+  FROM ec GROUP BY country
+),
+cr AS (
+  SELECT coalesce(country, '') || CASE WHEN country IS NULL THEN '#null' ELSE '' END AS _key, country, n,
+         CASE WHEN abs(r0) >= 1 - 1e-12 THEN sign(r0) ELSE r0 END AS r
+  FROM cm
+),
+ct AS (
+  SELECT _key, country, n, r,
+         CASE WHEN n >= 3 AND r IS NOT NULL AND abs(r) < 1 THEN r * sqrt((n - 2) / (1 - r * r)) END AS _t,
+         CAST(n - 2 AS DOUBLE) AS _df,
+         n >= 3 AND r IS NOT NULL AND abs(r) >= 1 AS exact_one
+  FROM cr
+),""" + _T_TAIL.format(src="ct") + """
+SELECT country, n, r, _t AS t, CAST(n - 2 AS BIGINT) AS df,
+       CASE WHEN exact_one THEN 0.0 ELSE least(tail.p, 1.0) END AS p_value,
+       CASE WHEN exact_one THEN 0.0 ELSE least(tail.p, 1.0) END < 0.05 AS significant
+FROM ct LEFT JOIN tail USING (_key)"""

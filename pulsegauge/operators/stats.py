@@ -203,3 +203,54 @@ def approx_quartiles(
         ]
     )
     return wide.select(*by, F.inline(rows))
+
+
+# Single-statistic entry points, each one row per group and metric.
+
+
+def metric_mean(df: DataFrame, cols: Sequence[str] = METRICS, by: Sequence[str] = ()) -> DataFrame:
+    """``n`` and arithmetic ``mean``."""
+    return profile(df, ["n", "mean"], cols, by)
+
+
+def metric_median(df: DataFrame, cols: Sequence[str] = METRICS, by: Sequence[str] = ()) -> DataFrame:
+    """Exact interpolated ``median``."""
+    return profile(df, ["median"], cols, by)
+
+
+def metric_mode(df: DataFrame, cols: Sequence[str] = METRICS, by: Sequence[str] = ()) -> DataFrame:
+    """``mode`` (smallest on ties) and its ``frequency``."""
+    return mode_with_frequency(df, cols, by)
+
+
+def metric_quartiles(
+    df: DataFrame, cols: Sequence[str] = METRICS, by: Sequence[str] = (), exact: bool = True
+) -> DataFrame:
+    """``q1, q2, q3``: exact and interpolated, or approximate values of the column."""
+    if exact:
+        return profile(df, ["q1", "q2", "q3"], cols, by)
+    return approx_quartiles(df, cols, by)
+
+
+def metric_iqr(df: DataFrame, cols: Sequence[str] = METRICS, by: Sequence[str] = ()) -> DataFrame:
+    """``q1, q3, iqr``."""
+    return profile(df, ["q1", "q3", "iqr"], cols, by)
+
+
+def metric_stddev(
+    df: DataFrame, cols: Sequence[str] = METRICS, by: Sequence[str] = (), sample: bool = True
+) -> DataFrame:
+    """``n`` and ``stddev``, sample (null for one row) or population (0 for one row)."""
+    if sample:
+        return profile(df, ["n", "stddev"], cols, by)
+    return profile(df, ["n", "stddev_pop"], cols, by).withColumnRenamed("stddev_pop", "stddev")
+
+
+def metric_range(df: DataFrame, cols: Sequence[str] = METRICS, by: Sequence[str] = ()) -> DataFrame:
+    """``min_value, max_value, value_range``."""
+    return profile(df, ["min_value", "max_value", "value_range"], cols, by)
+
+
+def metric_skewness(df: DataFrame, cols: Sequence[str] = METRICS, by: Sequence[str] = ()) -> DataFrame:
+    """Population ``skewness`` g1, null when the variance is 0."""
+    return profile(df, ["skewness"], cols, by)

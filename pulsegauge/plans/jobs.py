@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegauge.operators import engagement as eng_ops
-from pulsegauge.operators import evaluation, features, inference, outliers, segments, snapshot, stats, validation
+from pulsegauge.operators import features, inference, outliers, segments, snapshot, stats, validation
 from pulsegauge.sources import read_tables
 from pulsegauge.sources import ingest as ingest_ops
 
@@ -66,40 +66,39 @@ def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metric_mean(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.profile(_engagement(spark, data_dir), ["n", "mean"])
+    return stats.metric_mean(_engagement(spark, data_dir))
 
 
 def metric_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.profile(_engagement(spark, data_dir), ["median"])
+    return stats.metric_median(_engagement(spark, data_dir))
 
 
 def metric_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.mode_with_frequency(_engagement(spark, data_dir))
+    return stats.metric_mode(_engagement(spark, data_dir))
 
 
 def metric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.profile(_engagement(spark, data_dir), ["q1", "q2", "q3"])
+    return stats.metric_quartiles(_engagement(spark, data_dir))
 
 
 def metric_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.profile(_engagement(spark, data_dir), ["q1", "q3", "iqr"])
+    return stats.metric_iqr(_engagement(spark, data_dir))
 
 
 def metric_stddev_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.profile(_engagement(spark, data_dir), ["n", "stddev"])
+    return stats.metric_stddev(_engagement(spark, data_dir))
 
 
 def metric_stddev_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = stats.profile(_engagement(spark, data_dir), ["n", "stddev_pop"])
-    return rows.withColumnRenamed("stddev_pop", "stddev")
+    return stats.metric_stddev(_engagement(spark, data_dir), sample=False)
 
 
 def metric_range(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.profile(_engagement(spark, data_dir), ["min_value", "max_value", "value_range"])
+    return stats.metric_range(_engagement(spark, data_dir))
 
 
 def metric_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.profile(_engagement(spark, data_dir), ["skewness"])
+    return stats.metric_skewness(_engagement(spark, data_dir))
 
 
 def compare_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,7 +106,7 @@ def compare_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stats.approx_quartiles(_engagement(spark, data_dir))
+    return stats.metric_quartiles(_engagement(spark, data_dir), exact=False)
 
 
 def engagement_stats_by_country(spark: SparkSession, data_dir: str) -> DataFrame:

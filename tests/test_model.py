@@ -100,3 +100,16 @@ def test_nothing_predicted_popular_gives_null_precision(spark):
     df = spark.createDataFrame([(1, 1, 0), (2, 0, 0)], "post_id long, is_popular int, prediction int")
     r = evaluation.model_precision(df).first()
     assert r["precision"] is None and r["predicted_popular"] == 0
+
+
+def test_fit_on_the_tables_matches_newton(spark, sf001):
+    from pulsegauge.plans import jobs
+
+    train = jobs.feature_table(spark, sf001).where("split = 'train'")
+    rows = train.select("content_length", "prior_engagement", "is_popular").collect()
+    x = np.array([[r[0], r[1]] for r in rows], dtype=float)
+    y = np.array([r[2] for r in rows], dtype=float)
+    want = newton_logistic(x, y)
+    got = model.coefficient_map(model.fit_popularity_model(train))
+    for name, value in zip(["intercept", "content_length", "prior_engagement"], want):
+        assert got[name] == pytest.approx(value, rel=1e-4)

@@ -5,13 +5,16 @@ Each job is lazy unless it has to fit a model; the caller triggers execution.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegauge.operators import engagement as eng_ops
 from pulsegauge.operators import features, inference, outliers, segments, snapshot, stats, validation
-from pulsegauge.sources import read_tables
+from pulsegauge.session import new_run_dir
 from pulsegauge.sources import ingest as ingest_ops
+from pulsegauge.sources import read_tables
 
 # ---------------------------------------------------------------- engagement
 
@@ -239,13 +242,17 @@ def popularity_label_threshold(spark: SparkSession, data_dir: str, threshold: fl
     return labelled.select("post_id", "engagement", "is_popular")
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the model-ready feature table to a fresh folder and return it read back."""
     t = read_tables(spark, data_dir)
-    return features.feature_table(t.posts, t.interactions)
+    path = os.path.join(out_dir or new_run_dir(spark, "feature_table"), "features")
+    features.feature_table(t.posts, t.interactions).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
-    feats = feature_table(spark, data_dir)
+    t = read_tables(spark, data_dir)
+    feats = features.feature_table(t.posts, t.interactions)
     return feats.groupBy("split").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(F.col("is_popular") == 1).alias("popular")
     ).withColumn("popular_share", F.col("popular") / F.col("posts"))

@@ -149,6 +149,13 @@ def popularity_model_report(spark: SparkSession, data_dir: str, out_dir: str | N
     Returns one row: split sizes, label cutoff, coefficients, confusion counts
     and accuracy, precision and recall on the test split.
     """
+    return run_popularity_model_report(spark, data_dir, out_dir)[0]
+
+
+def run_popularity_model_report(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> tuple[DataFrame, TrainedModel]:
+    """:func:`popularity_model_report` plus the trained model (with its saved path)."""
     trained = train_popularity_model(spark, data_dir, out_dir)
     pred_path = os.path.join(trained.out, "test_predictions")
     trained.test_predictions().select("post_id", "is_popular", "probability", "prediction").write.parquet(
@@ -161,7 +168,7 @@ def popularity_model_report(spark: SparkSession, data_dir: str, out_dir: str | N
     n_test = feats.where(F.col("split") == "test").agg(F.count(F.lit(1))).scalar()
     cutoff = feats.agg(F.max("cutoff")).scalar()
     metrics = evaluation.with_rates(evaluation.confusion_matrix(pred))
-    return metrics.select(
+    report = metrics.select(
         n_train.alias("n_train"),
         n_test.alias("n_test"),
         cutoff.alias("label_cutoff"),
@@ -176,6 +183,7 @@ def popularity_model_report(spark: SparkSession, data_dir: str, out_dir: str | N
         "precision",
         "recall",
     )
+    return report, trained
 
 
 def score_posts(spark: SparkSession, data_dir: str, model_path: str, out_dir: str | None = None) -> DataFrame:
@@ -208,9 +216,9 @@ def score_posts_with_saved_model(spark: SparkSession, data_dir: str) -> DataFram
     """Score every post with the model saved by the popularity report.
 
     The model folder is taken from the session setting ``pulsegauge.model.path``;
-    when it is not set, the report is run first to train and save one.
+    when it is not set, the popularity report is run first to train and save one.
     """
     path = spark.conf.get("pulsegauge.model.path", None)
     if not path:
-        path = train_popularity_model(spark, data_dir).model_path
+        path = run_popularity_model_report(spark, data_dir)[1].model_path
     return score_posts(spark, data_dir, path)

@@ -18,12 +18,11 @@ def engagement_stream(spark: SparkSession, data_dir: str, out_dir: str | None =
     query = counts.start_engagement_stream(
         spark,
         os.path.join(data_dir, "interactions.parquet"),
-        posts,
         os.path.join(out, "counts"),
         os.path.join(out, "checkpoint"),
     )
     query.awaitTermination()
-    return counts.current_counts(spark, os.path.join(out, "counts"))
+    return counts.current_counts(spark, os.path.join(out, "counts"), posts)
 
 
 def like_threshold_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,7 +31,7 @@ def like_threshold_alerts_stream(spark: SparkSession, data_dir: str, out_dir: st
     posts = read_posts(spark, os.path.join(data_dir, "posts.parquet"))
     path = os.path.join(out, "alerts")
     query = alerts.start_like_alerts(
-        spark, os.path.join(data_dir, "interactions.parquet"), posts, path, os.path.join(out, "checkpoint")
+        spark, os.path.join(data_dir, "interactions.parquet"), path, os.path.join(out, "checkpoint")
     )
     query.awaitTermination()
-    return spark.read.parquet(path)
+    return alerts.current_alerts(spark, path, posts)

@@ -4,7 +4,8 @@ Likes are ordered by ``(ingested_at, interaction_id)``; the alert carries the
 ``ingested_at`` and id of the fourth distinct like.  A stateful operator keyed
 by post keeps, per post, the ids of the likes counted so far (at most three,
 so copies arriving later never count twice) and whether the post has alerted,
-so each post alerts at most once, also across restarts.
+so each post alerts at most once, also across restarts.  Alerts are kept for
+posts that exist when the alerts table is read.
 
 Within a micro-batch a post's likes arrive as a sequence of Arrow chunks; each
 chunk is reduced to the earliest likes still needed before the next is read,
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from pulsegauge.functions.columns import LIKE
-from pulsegauge.streaming.source import counted_reaction_stream, read_interaction_stream
+from pulsegauge.streaming.source import known_posts_only, reaction_stream, read_interaction_stream
 
 # Ship this module's code with the state function so Python workers need not import the package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -70,9 +71,9 @@ def _alert_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
         state.update((False, seen + [int(i) for i in best["interaction_id"]]))
 
 
-def alert_stream(stream: DataFrame, posts: DataFrame) -> DataFrame:
-    """Alerts ``post_id, alert_at, fourth_like_id`` (append mode)."""
-    likes = counted_reaction_stream(stream, posts).where(F.col("kind") == LIKE)
+def alert_stream(stream: DataFrame) -> DataFrame:
+    """Alerts ``post_id, alert_at, fourth_like_id`` per post id (append mode)."""
+    likes = reaction_stream(stream).where(F.col("kind") == LIKE)
     return likes.select("post_id", "interaction_id", "ingested_at").groupBy("post_id").applyInPandasWithState(
         _alert_state, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
@@ -81,7 +82,6 @@ def alert_stream(stream: DataFrame, posts: DataFrame) -> DataFrame:
 def start_like_alerts(
     spark: SparkSession,
     interactions_path: str,
-    posts: DataFrame,
     alerts_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
@@ -90,7 +90,7 @@ def start_like_alerts(
     """Start the alerting query writing to a Parquet table (exactly-once file sink)."""
     stream = read_interaction_stream(spark, interactions_path, max_files_per_trigger=max_files_per_trigger)
     writer = (
-        alert_stream(stream, posts)
+        alert_stream(stream)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", alerts_path)
@@ -98,3 +98,8 @@ def start_like_alerts(
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
+
+
+def current_alerts(spark: SparkSession, alerts_path: str, posts: DataFrame) -> DataFrame:
+    """Alerts of posts that exist, read from the exactly-once sink."""
+    return known_posts_only(spark.read.parquet(alerts_path), posts)

@@ -1,9 +1,9 @@
 """Per-post like and comment counts, maintained from the interactions stream.
 
-Plan: normalise and filter kinds, drop reactions on unknown posts (stream-static
-semi join), drop repeated deliveries, then a streaming aggregation by post in
-update mode.  Each micro-batch's changed rows are appended to a table folder
-``batch_id=<n>``; the current count of a post is its row from the latest batch.
+Plan: normalise and filter kinds, drop repeated deliveries, then a streaming
+aggregation by post in update mode.  Each micro-batch's changed rows are
+appended to a table folder ``batch_id=<n>``; the current count of a post is its
+row from the latest batch, and reading keeps only posts that exist.
 
 Repeated deliveries are exact copies, so they share ``ingested_at``.  With a
 watermark on ``ingested_at``, de-duplicating on ``(interaction_id,
@@ -20,13 +20,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegauge.functions.columns import COMMENT, LIKE
-from pulsegauge.streaming.source import counted_reaction_stream, read_interaction_stream
+from pulsegauge.streaming.source import known_posts_only, reaction_stream, read_interaction_stream
 
 
-def count_stream(stream: DataFrame, posts: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """Running ``likes, comments, engagement`` per post (update mode)."""
+def count_stream(stream: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
+    """Running ``likes, comments, engagement`` per post id (update mode)."""
     rows = (
-        counted_reaction_stream(stream, posts)
+        reaction_stream(stream)
         .withWatermark("ingested_at", dedup_delay)
         .dropDuplicates(["interaction_id", "ingested_at"])
     )
@@ -50,7 +50,6 @@ def _batch_writer(table_path: str):
 def start_engagement_stream(
     spark: SparkSession,
     interactions_path: str,
-    posts: DataFrame,
     table_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
@@ -63,7 +62,7 @@ def start_engagement_stream(
     """
     stream = read_interaction_stream(spark, interactions_path, max_files_per_trigger=max_files_per_trigger)
     writer = (
-        count_stream(stream, posts)
+        count_stream(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(_batch_writer(table_path))
@@ -72,10 +71,11 @@ def start_engagement_stream(
     return writer.start()
 
 
-def current_counts(spark: SparkSession, table_path: str) -> DataFrame:
-    """The latest counts per post from the batch-versioned table."""
+def current_counts(spark: SparkSession, table_path: str, posts: DataFrame) -> DataFrame:
+    """The latest counts of every existing post from the batch-versioned table."""
     rows = spark.read.parquet(table_path)
     latest = F.max_by(F.struct("likes", "comments", "engagement"), F.col("batch_id"))
-    return rows.groupBy("post_id").agg(latest.alias("c")).select(
+    current = rows.groupBy("post_id").agg(latest.alias("c")).select(
         "post_id", "c.likes", "c.comments", "c.engagement"
     )
+    return known_posts_only(current, posts)

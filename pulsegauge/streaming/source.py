@@ -34,18 +34,22 @@ def read_interaction_stream(
     return reader.load(stream_location(path))
 
 
-def counted_reaction_stream(stream: DataFrame, posts: DataFrame) -> DataFrame:
-    """Likes and comments (normalised kind) on posts that exist.
+def reaction_stream(stream: DataFrame) -> DataFrame:
+    """Likes and comments (normalised kind) with a non-null ``post_id``.
 
-    A stream-static left-semi join drops reactions on unknown posts; the
-    static side is the distinct post ids, which adaptive execution broadcasts
-    when small.
+    Whether the post exists is checked when the result is read (see
+    ``known_posts_only``): a stream-static join would shuffle the whole posts
+    table in every micro-batch once it is too large to broadcast, and would
+    drop reactions to posts that reach the posts table after them.
     """
-    known = posts.select("post_id").distinct()
     return (
         stream.where(F.col("post_id").isNotNull())
         .withColumn("kind", normalized_kind(F.col("kind")))
         .where(F.col("kind").isin(*COUNTED_KINDS))
         .select("interaction_id", "post_id", "kind", "ingested_at")
-        .join(known, "post_id", "left_semi")
     )
+
+
+def known_posts_only(rows: DataFrame, posts: DataFrame) -> DataFrame:
+    """Keep rows whose ``post_id`` names a post (batch left-semi join)."""
+    return rows.join(posts.select("post_id").distinct(), "post_id", "left_semi")

@@ -51,10 +51,10 @@ def test_count_stream_resumes_without_loss_or_double_count(spark, sf001, staged)
     run = tempfile.mkdtemp(prefix="counts-", dir=root)
     feed, table, cp = (os.path.join(run, n) for n in ("feed", "table", "cp"))
     _link_parts(paths, feed, 2)
-    counts.start_engagement_stream(spark, feed, t.posts, table, cp, max_files_per_trigger=1).awaitTermination()
+    counts.start_engagement_stream(spark, feed, table, cp, max_files_per_trigger=1).awaitTermination()
     _link_parts(paths, feed, 4)
-    counts.start_engagement_stream(spark, feed, t.posts, table, cp, max_files_per_trigger=1).awaitTermination()
-    got = counts.current_counts(spark, table)
+    counts.start_engagement_stream(spark, feed, table, cp, max_files_per_trigger=1).awaitTermination()
+    got = counts.current_counts(spark, table, t.posts)
     cols, expected = duckdb_rows(sf001, sql.ENGAGEMENT_STREAM_SQL)
     assert got.columns == cols
     assert_same_rows(got.collect(), expected)
@@ -65,12 +65,12 @@ def test_alerts_fire_once_across_restarts(spark, sf001, staged):
     run = tempfile.mkdtemp(prefix="alerts-", dir=root)
     feed, out, cp = (os.path.join(run, n) for n in ("feed", "alerts", "cp"))
     _link_parts(paths, feed, 1)
-    alerts.start_like_alerts(spark, feed, t.posts, out, cp, max_files_per_trigger=1).awaitTermination()
+    alerts.start_like_alerts(spark, feed, out, cp, max_files_per_trigger=1).awaitTermination()
     _link_parts(paths, feed, 4)
-    alerts.start_like_alerts(spark, feed, t.posts, out, cp, max_files_per_trigger=1).awaitTermination()
+    alerts.start_like_alerts(spark, feed, out, cp, max_files_per_trigger=1).awaitTermination()
     # Replaying the same files with the same checkpoint adds nothing.
-    alerts.start_like_alerts(spark, feed, t.posts, out, cp).awaitTermination()
-    got = spark.read.parquet(out)
+    alerts.start_like_alerts(spark, feed, out, cp).awaitTermination()
+    got = alerts.current_alerts(spark, out, t.posts)
     assert got.count() == got.select("post_id").distinct().count()
     cols, expected = duckdb_rows(sf001, sql.LIKE_THRESHOLD_ALERTS_STREAM_SQL)
     assert_same_rows(got.select(*cols).collect(), expected)

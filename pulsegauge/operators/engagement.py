@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegauge.functions.columns import COMMENT, COUNTED_KINDS, LIKE, normalized_kind
+from pulsegauge.operators.skew import HOT_ROWS, hot_keys, split_hot_join
 
 
 def distinct_posts(posts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
@@ -53,12 +54,32 @@ def reaction_rows(interactions: DataFrame, columns: Sequence[str] = ()) -> DataF
     )
 
 
+def hot_posts(interactions: DataFrame, min_rows: int = HOT_ROWS) -> DataFrame:
+    """Post ids with at least ``min_rows`` raw interaction rows (at most rows / min_rows of them)."""
+    return hot_keys(interactions.select("post_id"), "post_id", min_rows)
+
+
+def join_posts(
+    rows: DataFrame,
+    post_side: DataFrame,
+    interactions: DataFrame,
+    how: str = "inner",
+    min_rows: int = HOT_ROWS,
+) -> DataFrame:
+    """Row-level join of reaction rows to one-row-per-post data, splitting hot posts.
+
+    ``rows`` must carry ``interaction_id`` (the salt source); ``interactions`` is
+    the raw table the hot posts are counted in.
+    """
+    return split_hot_join(rows, post_side, "post_id", how, "interaction_id", hot_posts(interactions, min_rows))
+
+
 def counted_interactions(
-    posts: DataFrame, interactions: DataFrame, columns: Sequence[str] = ()
+    posts: DataFrame, interactions: DataFrame, columns: Sequence[str] = (), min_rows: int = HOT_ROWS
 ) -> DataFrame:
     """Counted likes and comments: :func:`reaction_rows` restricted to known posts."""
     known = posts.select("post_id").distinct()
-    return reaction_rows(interactions, columns).join(known, "post_id", "left_semi")
+    return join_posts(reaction_rows(interactions, columns), known, interactions, "left_semi", min_rows)
 
 
 def count_per_post(reactions: DataFrame) -> DataFrame:

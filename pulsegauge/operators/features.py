@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegauge.functions.columns import code_point_length, split_bucket, split_name
-from pulsegauge.operators.engagement import distinct_posts, post_engagement, reaction_rows
+from pulsegauge.operators.engagement import distinct_posts, join_posts, post_engagement, reaction_rows
+from pulsegauge.operators.skew import HOT_ROWS
 
 HOUR_MICROS = 3_600_000_000
 
@@ -101,6 +102,7 @@ def prior_engagement(
     interactions: DataFrame,
     direction: str = "received",
     bucket_micros: int = HOUR_MICROS,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """The author's interaction level before each post.
 
@@ -109,22 +111,21 @@ def prior_engagement(
     ``given``: counted interactions the author made strictly before it.
     ``prior_engagement`` divides by the author's strictly earlier posts and is 0
     when there are none.  Returns ``post_id, user_id, created_at, earlier_posts,
-    earlier_interactions, prior_engagement``.
+    earlier_interactions, prior_engagement``.  Reactions are attached to posts
+    with hot posts (``hot_rows`` rows or more) split over several tasks.
     """
     post_rows = distinct_posts(posts, ["user_id", "created_at"])
     reactions = reaction_rows(interactions, ["user_id", "ts"]).where(F.col("ts").isNotNull())
     if direction == "received":
         authors = post_rows.select("post_id", F.col("user_id").alias("author_id"))
-        acts = reactions.drop("user_id").join(authors, "post_id").select(
+        acts = join_posts(reactions.drop("user_id"), authors, interactions, "inner", hot_rows).select(
             F.col("author_id").alias("user_id"), "ts"
         )
     elif direction == "given":
         known = post_rows.select("post_id")
-        acts = (
-            reactions.where(F.col("user_id").isNotNull())
-            .join(known, "post_id", "left_semi")
-            .select("user_id", "ts")
-        )
+        acts = join_posts(
+            reactions.where(F.col("user_id").isNotNull()), known, interactions, "left_semi", hot_rows
+        ).select("user_id", "ts")
     else:
         raise ValueError(f"direction must be 'received' or 'given', not {direction!r}")
 

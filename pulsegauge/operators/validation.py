@@ -6,7 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pulsegauge.operators.engagement import counted_interactions, distinct_posts
+from pulsegauge.operators.engagement import distinct_posts, join_posts, reaction_rows
 
 HOUR_SECONDS = 3600.0
 
@@ -79,10 +79,10 @@ def ingestion_lag_profile(posts: DataFrame, interactions: DataFrame) -> DataFram
 
 def interactions_before_post(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     """Counted interactions timed strictly before their post's ``created_at``."""
-    reactions = counted_interactions(posts, interactions, ["ts"]).where(F.col("ts").isNotNull())
+    reactions = reaction_rows(interactions, ["ts"]).where(F.col("ts").isNotNull())
     created = distinct_posts(posts, ["created_at"])
     return (
-        reactions.join(created, "post_id")
+        join_posts(reactions, created, interactions, "inner")
         .where(F.col("ts") < F.col("created_at"))
         .select(
             "interaction_id",

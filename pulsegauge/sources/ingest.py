@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegauge.functions.columns import COUNTED_KINDS, code_point_length, normalized_kind
+from pulsegauge.operators.skew import HOT_ROWS, hot_keys, split_hot_join
 
 CLEAN_POST_COLUMNS = ["post_id", "user_id", "created_at", "content", "content_length", "ingested_at"]
 CLEAN_INTERACTION_COLUMNS = ["interaction_id", "post_id", "user_id", "ts", "kind", "comment_text", "ingested_at"]
@@ -38,7 +39,7 @@ def clean_posts(posts: DataFrame) -> DataFrame:
     )
 
 
-def classify_interactions(interactions: DataFrame, posts: DataFrame) -> DataFrame:
+def classify_interactions(interactions: DataFrame, posts: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
     """Every de-duplicated interaction that is kept or quarantined, with ``status``.
 
     Columns: the clean columns (``kind`` normalised), ``raw_kind``, ``reason``
@@ -52,7 +53,9 @@ def classify_interactions(interactions: DataFrame, posts: DataFrame) -> DataFram
         .distinct()
     )
     known = posts.select("post_id").distinct().withColumn("_known", F.lit(True))
-    joined = rows.join(known, "post_id", "left")
+    # A post drawing a large share of all rows is split over several tasks.
+    hot = hot_keys(interactions.select("post_id"), "post_id", hot_rows)
+    joined = split_hot_join(rows, known, "post_id", "left", "interaction_id", hot)
     reason = (
         F.when(F.col("post_id").isNull(), F.lit("missing_post"))
         .when(F.col("_known").isNull(), F.lit("unknown_post"))

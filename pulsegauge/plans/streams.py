@@ -30,8 +30,5 @@ def like_threshold_alerts_stream(spark: SparkSession, data_dir: str, out_dir: st
     out = out_dir or new_run_dir(spark, "like_threshold_alerts_stream")
     posts = read_posts(spark, os.path.join(data_dir, "posts.parquet"))
     path = os.path.join(out, "alerts")
-    query = alerts.start_like_alerts(
-        spark, os.path.join(data_dir, "interactions.parquet"), path, os.path.join(out, "checkpoint")
-    )
-    query.awaitTermination()
+    alerts.run_like_alerts(spark, os.path.join(data_dir, "interactions.parquet"), path, os.path.join(out, "work"))
     return alerts.current_alerts(spark, path, posts)

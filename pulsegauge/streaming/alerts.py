@@ -1,25 +1,32 @@
 """One alert per post when its fourth counted like arrives.
 
 Likes are ordered by ``(ingested_at, interaction_id)``; the alert carries the
-``ingested_at`` and id of the fourth distinct like.  A stateful operator keyed
-by post keeps, per post, the ids of the likes counted so far (at most three,
-so copies arriving later never count twice) and whether the post has alerted,
-so each post alerts at most once, also across restarts.  Alerts are kept for
-posts that exist when the alerts table is read.
-
-Within a micro-batch a post's likes arrive as a sequence of Arrow chunks; each
-chunk is reduced to the earliest likes still needed before the next is read,
-so even a post drawing a large share of all likes is never held whole in memory.
+``ingested_at`` and id of the fourth distinct like.  Two chained queries:
+
+1. **Candidates.** Each micro-batch of the interactions stream is reduced to
+   the at most four earliest distinct likes of each post
+   (``dense_rank() <= 4``, which Spark plans as a partial group limit before
+   the shuffle, so a post drawing a large share of all likes contributes at
+   most four rows per task) and appended to a candidates table.
+2. **Alerts.** The candidates table is read as a stream; a stateful operator
+   keyed by post keeps the ids of the likes counted so far (at most three)
+   and whether the post has alerted, so copies never count twice and each post
+   alerts at most once, also across restarts.  Alerts go to an exactly-once
+   Parquet sink and are kept for posts that exist when the table is read.
+
+Each post group of step 2 receives at most four rows per candidates batch, and
+a repeated candidate (a replayed batch) is dropped by the state.
 """
 
 from __future__ import annotations
 
+import os
 import sys
 from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -32,6 +39,7 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 ALERT_AT = 4
 
 ALERT_SCHEMA = "post_id long, alert_at timestamp, fourth_like_id long"
+CANDIDATE_SCHEMA = "post_id long, interaction_id long, ingested_at timestamp"
 STATE_SCHEMA = "alerted boolean, seen array<long>"
 
 
@@ -71,26 +79,61 @@ def _alert_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
         state.update((False, seen + [int(i) for i in best["interaction_id"]]))
 
 
-def alert_stream(stream: DataFrame) -> DataFrame:
-    """Alerts ``post_id, alert_at, fourth_like_id`` per post id (append mode)."""
-    likes = reaction_stream(stream).where(F.col("kind") == LIKE)
-    return likes.select("post_id", "interaction_id", "ingested_at").groupBy("post_id").applyInPandasWithState(
-        _alert_state, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+def candidate_likes(likes: DataFrame, k: int = ALERT_AT) -> DataFrame:
+    """The at most ``k`` earliest distinct likes of each post in a batch of like rows."""
+    order = Window.partitionBy("post_id").orderBy("ingested_at", "interaction_id")
+    # Copies share (ingested_at, interaction_id) and so share a dense rank.
+    return (
+        likes.withColumn("_rank", F.dense_rank().over(order))
+        .where(F.col("_rank") <= F.lit(k))
+        .select("post_id", "interaction_id", "ingested_at")
+        .distinct()
     )
 
 
-def start_like_alerts(
+def _append_candidates(path: str):
+    def write(batch: DataFrame, batch_id: int) -> None:
+        candidate_likes(batch).write.mode("append").parquet(path)
+
+    return write
+
+
+def start_like_candidates(
     spark: SparkSession,
     interactions_path: str,
-    alerts_path: str,
+    candidates_path: str,
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ):
-    """Start the alerting query writing to a Parquet table (exactly-once file sink)."""
+    """Query 1: append each micro-batch's candidate likes to ``candidates_path``."""
     stream = read_interaction_stream(spark, interactions_path, max_files_per_trigger=max_files_per_trigger)
+    likes = reaction_stream(stream).where(F.col("kind") == LIKE).select("post_id", "interaction_id", "ingested_at")
+    writer = likes.writeStream.option("checkpointLocation", checkpoint_path).foreachBatch(
+        _append_candidates(candidates_path)
+    )
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def alert_stream(candidates: DataFrame) -> DataFrame:
+    """Alerts ``post_id, alert_at, fourth_like_id`` per post id (append mode)."""
+    return candidates.select("post_id", "interaction_id", "ingested_at").groupBy("post_id").applyInPandasWithState(
+        _alert_state, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    )
+
+
+def start_alerts_from_candidates(
+    spark: SparkSession,
+    candidates_path: str,
+    alerts_path: str,
+    checkpoint_path: str,
+    available_now: bool = True,
+):
+    """Query 2: stateful alerts over the candidates table, to an exactly-once Parquet sink."""
+    candidates = spark.readStream.schema(CANDIDATE_SCHEMA).parquet(candidates_path)
     writer = (
-        alert_stream(stream)
+        alert_stream(candidates)
         .writeStream.outputMode("append")
         .format("parquet")
         .option("path", alerts_path)
@@ -100,6 +143,29 @@ def start_like_alerts(
     return writer.start()
 
 
+def run_like_alerts(
+    spark: SparkSession,
+    interactions_path: str,
+    alerts_path: str,
+    work_path: str,
+    max_files_per_trigger: int | None = None,
+) -> None:
+    """Catch up on everything present: candidates first, then alerts; safe to rerun.
+
+    ``work_path`` keeps the candidates table and both checkpoints; rerunning
+    with the same folders resumes both queries where they stopped.
+    """
+    candidates = os.path.join(work_path, "candidates")
+    # The candidates stream needs its folder to exist before the first candidate arrives.
+    spark.createDataFrame([], CANDIDATE_SCHEMA).write.mode("append").parquet(candidates)
+    start_like_candidates(
+        spark, interactions_path, candidates, os.path.join(work_path, "candidates_checkpoint"), max_files_per_trigger
+    ).awaitTermination()
+    start_alerts_from_candidates(
+        spark, candidates, alerts_path, os.path.join(work_path, "alerts_checkpoint")
+    ).awaitTermination()
+
+
 def current_alerts(spark: SparkSession, alerts_path: str, posts: DataFrame) -> DataFrame:
     """Alerts of posts that exist, read from the exactly-once sink."""
     return known_posts_only(spark.read.parquet(alerts_path), posts)

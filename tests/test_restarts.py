@@ -63,19 +63,29 @@ def test_count_stream_resumes_without_loss_or_double_count(spark, sf001, staged)
 def test_alerts_fire_once_across_restarts(spark, sf001, staged):
     t, root, paths = staged
     run = tempfile.mkdtemp(prefix="alerts-", dir=root)
-    feed, out, cp = (os.path.join(run, n) for n in ("feed", "alerts", "cp"))
+    feed, out, work = (os.path.join(run, n) for n in ("feed", "alerts", "work"))
     _link_parts(paths, feed, 1)
-    alerts.start_like_alerts(spark, feed, out, cp, max_files_per_trigger=1).awaitTermination()
+    alerts.run_like_alerts(spark, feed, out, work, max_files_per_trigger=1)
     _link_parts(paths, feed, 4)
-    alerts.start_like_alerts(spark, feed, out, cp, max_files_per_trigger=1).awaitTermination()
-    # Replaying the same files with the same checkpoint adds nothing.
-    alerts.start_like_alerts(spark, feed, out, cp).awaitTermination()
+    alerts.run_like_alerts(spark, feed, out, work, max_files_per_trigger=1)
+    # Running again over the same files with the same folders adds nothing.
+    alerts.run_like_alerts(spark, feed, out, work)
     got = alerts.current_alerts(spark, out, t.posts)
     assert got.count() == got.select("post_id").distinct().count()
     cols, expected = duckdb_rows(sf001, sql.LIKE_THRESHOLD_ALERTS_STREAM_SQL)
     assert_same_rows(got.select(*cols).collect(), expected)
 
 
+def test_candidates_keep_four_earliest_distinct_likes(spark):
+    rows = [(1, i, f"2025-05-01 10:00:{i:02d}") for i in (5, 3, 9, 1, 7)] + [(1, 3, "2025-05-01 10:00:03")]
+    rows += [(2, 20, "2025-05-01 11:00:00")]
+    df = spark.createDataFrame(rows, "post_id long, interaction_id long, ts string").selectExpr(
+        "post_id", "interaction_id", "timestamp(ts) AS ingested_at"
+    )
+    got = sorted((r["post_id"], r["interaction_id"]) for r in alerts.candidate_likes(df).collect())
+    assert got == [(1, 1), (1, 3), (1, 5), (1, 7), (2, 20)]
+
+
 def test_incremental_merge_resumes_and_is_idempotent(spark, sf001):
     t = read_tables(spark, sf001)
     store = tempfile.mkdtemp(prefix="pulsegauge-store-", dir="/tmp")

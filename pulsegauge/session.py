@@ -15,8 +15,13 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings the jobs are designed for: adaptive execution (runtime coalescing,
-# skew-join splitting, broadcast conversion of small sides) and UTC timestamps.
+# skew-join splitting, broadcast conversion of small sides), UTC timestamps, and
+# the RocksDB state store, which keeps streaming state (one row per post) on
+# local disk instead of the executor heap.
 RECOMMENDED_CONF = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",

@@ -49,8 +49,15 @@ def fit_popularity_model(
     reg_param: float = 0.0,
     max_iter: int = 1000,
     tol: float = 1e-10,
+    separable_loss: float = 1e-6,
 ) -> PipelineModel:
-    """Fit ``VectorAssembler -> LogisticRegression`` (intercept, no penalty by default)."""
+    """Fit ``VectorAssembler -> LogisticRegression`` (intercept, no penalty by default).
+
+    Without a penalty the optimum exists only when the classes overlap; a
+    single-class training set, or one whose classes are separable (the mean
+    log-loss falls below ``separable_loss``), raises instead of returning
+    unbounded coefficients.
+    """
     check_two_classes(train, label)
     assembler = VectorAssembler(inputCols=list(features), outputCol="features", handleInvalid="error")
     lr = LogisticRegression(
@@ -70,6 +77,16 @@ def fit_popularity_model(
     values = list(coefficients.values())
     if any(v != v or abs(v) == float("inf") for v in values):
         raise NoFiniteOptimumError(f"fit produced non-finite coefficients: {coefficients}")
+    if reg_param == 0.0:
+        summary = _lr_stage(model).summary
+        history = summary.objectiveHistory
+        # Separable classes drive the log-loss towards 0 while the coefficients grow without bound.
+        if history and history[-1] < separable_loss:
+            raise NoFiniteOptimumError(
+                f"training classes are separable (log-loss {history[-1]:.3g}); no finite optimum exists"
+            )
+        if summary.totalIterations >= max_iter:
+            raise NoFiniteOptimumError(f"the fit did not converge within {max_iter} iterations")
     return model
 
 

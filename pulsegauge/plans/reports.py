@@ -194,17 +194,12 @@ def score_posts(spark: SparkSession, data_dir: str, model_path: str, out_dir: st
     """
     fitted = model.load_model(model_path)
     t = read_tables(spark, data_dir)
-    posts = eng_ops.distinct_posts(t.posts)
     length = features.content_length(t.posts)
     prior = features.prior_engagement(t.posts, t.interactions).select("post_id", "prior_engagement")
-    rows = (
-        posts.join(length, "post_id", "left")
-        .join(prior, "post_id", "left")
-        .select(
-            "post_id",
-            F.coalesce(F.col("content_length"), F.lit(0)).alias("content_length"),
-            F.coalesce(F.col("prior_engagement"), F.lit(0.0)).alias("prior_engagement"),
-        )
+    rows = length.join(prior, "post_id", "left").select(
+        "post_id",
+        "content_length",
+        F.coalesce(F.col("prior_engagement"), F.lit(0.0)).alias("prior_engagement"),
     )
     out = out_dir or new_run_dir(spark, "score_posts")
     path = os.path.join(out, "predictions")

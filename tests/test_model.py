@@ -68,6 +68,14 @@ def test_single_class_training_is_an_error(spark):
         model.fit_popularity_model(df)
 
 
+def test_separable_training_is_an_error(spark):
+    # Every post longer than 1,000 code points is popular and no other is: no finite optimum.
+    rows = [(i, i * 50, float(i % 7), int(i * 50 > 1000)) for i in range(60)]
+    df = spark.createDataFrame(rows, "post_id long, content_length int, prior_engagement double, is_popular int")
+    with pytest.raises(model.NoFiniteOptimumError):
+        model.fit_popularity_model(df)
+
+
 def test_feature_effects(training):
     df, x, _ = training
     fitted = model.fit_popularity_model(df)

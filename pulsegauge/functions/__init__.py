@@ -10,6 +10,7 @@ from pulsegauge.functions.columns import (
     split_bucket,
     split_name,
     strip_space,
+    utc_date,
     utc_month,
 )
 from pulsegauge.functions.tdist import student_t_two_sided_p, t_two_sided_p
@@ -26,5 +27,6 @@ __all__ = [
     "strip_space",
     "student_t_two_sided_p",
     "t_two_sided_p",
+    "utc_date",
     "utc_month",
 ]

@@ -61,11 +61,20 @@ def _session_time_zone() -> str:
     return spark.conf.get("spark.sql.session.timeZone", "UTC")
 
 
+def _utc_wall_clock(ts: Column) -> Column:
+    """The timestamp shifted so that rendering it in the session zone shows its UTC wall clock."""
+    zone = _session_time_zone()
+    return ts if zone in ("UTC", "Etc/UTC", "Z", "+00:00") else F.to_utc_timestamp(ts, zone)
+
+
 def utc_month(ts: Column) -> Column:
     """'YYYY-MM' of a timestamp in UTC, whatever the session time zone."""
-    zone = _session_time_zone()
-    wall = ts if zone in ("UTC", "Etc/UTC", "Z", "+00:00") else F.to_utc_timestamp(ts, zone)
-    return F.date_format(wall, "yyyy-MM")
+    return F.date_format(_utc_wall_clock(ts), "yyyy-MM")
+
+
+def utc_date(ts: Column) -> Column:
+    """Calendar date of a timestamp in UTC, whatever the session time zone."""
+    return F.to_date(F.date_format(_utc_wall_clock(ts), "yyyy-MM-dd"))
 
 
 def country_key(col: Column) -> Column:

@@ -3,7 +3,10 @@
 Plan: normalise and filter kinds, drop repeated deliveries, then a streaming
 aggregation by post in update mode.  Each micro-batch's changed rows are
 appended to a table folder ``batch_id=<n>``; the current count of a post is its
-row from the latest batch, and reading keeps only posts that exist.
+row from the latest batch, and reading keeps only posts that exist.  Every so
+many batches the current table is written as a snapshot (logged in
+``_snapshot_log``), so a reader combines the latest snapshot with the batches
+after it instead of scanning every batch.
 
 Repeated deliveries are exact copies, so they share ``ingested_at``.  With a
 watermark on ``ingested_at``, de-duplicating on ``(interaction_id,
@@ -15,6 +18,7 @@ it, so the de-duplication state stays bounded while reactions of any age
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,13 +40,53 @@ def count_stream(stream: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
     ).withColumn("engagement", F.col("likes") + F.col("comments"))
 
 
-def _batch_writer(table_path: str):
+COUNT_SCHEMA = "post_id long, likes long, comments long, engagement long"
+SNAPSHOT_LOG_SCHEMA = "upto long, path string"
+
+
+def _latest_snapshot(spark: SparkSession, table_path: str):
+    log = os.path.join(table_path, "_snapshot_log")
+    spark.createDataFrame([], SNAPSHOT_LOG_SCHEMA).write.mode("append").json(log)
+    rows = spark.read.schema(SNAPSHOT_LOG_SCHEMA).json(log).orderBy(F.desc("upto")).limit(1).collect()
+    return rows[0] if rows else None
+
+
+def _latest_rows(spark: SparkSession, table_path: str) -> DataFrame:
+    """The newest row of every post id: latest snapshot plus the batches after it."""
+    snap = _latest_snapshot(spark, table_path)
+    upto = int(snap["upto"]) if snap else -1
+    # Partition pruning on batch_id skips the batches the snapshot already holds.
+    changes = (
+        spark.read.schema(COUNT_SCHEMA + ", batch_id long")
+        .parquet(table_path)
+        .where(F.col("batch_id") > F.lit(upto))
+    )
+    if snap:
+        base = spark.read.schema(COUNT_SCHEMA).parquet(snap["path"]).withColumn("batch_id", F.lit(upto))
+        changes = base.unionByName(changes.select(*base.columns))
+    latest = F.max_by(F.struct("likes", "comments", "engagement"), F.col("batch_id"))
+    return changes.groupBy("post_id").agg(latest.alias("c")).select(
+        "post_id", "c.likes", "c.comments", "c.engagement"
+    )
+
+
+def compact(spark: SparkSession, table_path: str, upto: int) -> str:
+    """Write the table as of batch ``upto`` as a snapshot and log it (nothing is deleted)."""
+    path = os.path.join(table_path, "_snapshots", f"upto={upto}-{uuid.uuid4().hex[:8]}")
+    rows = _latest_rows(spark, table_path)
+    rows.write.parquet(path)
+    record = spark.createDataFrame([(upto, path)], SNAPSHOT_LOG_SCHEMA)
+    record.coalesce(1).write.mode("append").json(os.path.join(table_path, "_snapshot_log"))
+    return path
+
+
+def _batch_writer(spark: SparkSession, table_path: str, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        target = os.path.join(table_path, f"batch_id={batch_id}")
-        # A replayed batch after a restart finds its output already committed.
-        if os.path.exists(os.path.join(target, "_SUCCESS")):
-            return
-        batch.write.mode("errorifexists").parquet(target)
+        # A replayed batch (after a restart) appends the same rows again; readers
+        # take one row of the newest batch per post, so the copies change nothing.
+        batch.write.mode("append").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            compact(spark, table_path, batch_id)
 
     return write
 
@@ -54,18 +98,24 @@ def start_engagement_stream(
     checkpoint_path: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
+    compact_every: int = 100,
 ):
     """Start the counting query; returns the ``StreamingQuery``.
 
+    Every ``compact_every`` batches the current table is written as a snapshot,
+    so reading it never scans more than that many batches of changes.
+
     ``available_now`` processes everything present and stops (a restartable
     catch-up run); otherwise the query keeps running every 10 seconds.
     """
+    # An empty first write creates the table folder, so it can be read before any batch lands.
+    spark.createDataFrame([], COUNT_SCHEMA).write.mode("append").parquet(os.path.join(table_path, "batch_id=-1"))
     stream = read_interaction_stream(spark, interactions_path, max_files_per_trigger=max_files_per_trigger)
     writer = (
         count_stream(stream)
         .writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint_path)
-        .foreachBatch(_batch_writer(table_path))
+        .foreachBatch(_batch_writer(spark, table_path, compact_every))
     )
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
     return writer.start()
@@ -73,9 +123,4 @@ def start_engagement_stream(
 
 def current_counts(spark: SparkSession, table_path: str, posts: DataFrame) -> DataFrame:
     """The latest counts of every existing post from the batch-versioned table."""
-    rows = spark.read.parquet(table_path)
-    latest = F.max_by(F.struct("likes", "comments", "engagement"), F.col("batch_id"))
-    current = rows.groupBy("post_id").agg(latest.alias("c")).select(
-        "post_id", "c.likes", "c.comments", "c.engagement"
-    )
-    return known_posts_only(current, posts)
+    return known_posts_only(_latest_rows(spark, table_path), posts)

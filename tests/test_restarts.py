@@ -60,6 +60,19 @@ def test_count_stream_resumes_without_loss_or_double_count(spark, sf001, staged)
     assert_same_rows(got.collect(), expected)
 
 
+def test_count_table_snapshots_keep_the_result(spark, sf001, staged):
+    t, root, paths = staged
+    run = tempfile.mkdtemp(prefix="compact-", dir=root)
+    feed, table, cp = (os.path.join(run, n) for n in ("feed", "table", "cp"))
+    _link_parts(paths, feed, 4)
+    query = counts.start_engagement_stream(spark, feed, table, cp, max_files_per_trigger=1, compact_every=1)
+    query.awaitTermination()
+    assert len(os.listdir(os.path.join(table, "_snapshots"))) >= 2
+    got = counts.current_counts(spark, table, t.posts)
+    cols, expected = duckdb_rows(sf001, sql.ENGAGEMENT_STREAM_SQL)
+    assert_same_rows(got.collect(), expected)
+
+
 def test_alerts_fire_once_across_restarts(spark, sf001, staged):
     t, root, paths = staged
     run = tempfile.mkdtemp(prefix="alerts-", dir=root)

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import glob
-import os
+import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,13 +15,18 @@ from pulsegauge.sources.schemas import INTERACTIONS_SCHEMA
 def stream_location(path: str) -> str:
     """A location the file-stream source accepts for ``path``.
 
-    The source watches a folder or a glob.  A single file is addressed with a
-    glob that matches that file only (its last character as a one-letter class).
+    The source watches a folder or a glob, but not a single file.  A path whose
+    last component has an extension (``interactions.parquet``, a file or a
+    folder of parts) is turned into a glob matching only that name, by writing
+    its last character as a one-letter class; it works the same for a file and
+    a folder, so the file system need not be asked which one it is.  Paths that
+    already hold a glob, and plain folders, are returned unchanged.
     """
-    if os.path.isfile(path):
-        head, name = os.path.split(path)
-        return os.path.join(head, glob.escape(name[:-1]) + f"[{name[-1]}]")
-    return path
+    trimmed = path.rstrip("/")
+    head, name = posixpath.split(trimmed)
+    if any(ch in trimmed for ch in "*?[{") or "." not in name:
+        return path
+    return posixpath.join(head, glob.escape(name[:-1]) + f"[{name[-1]}]")
 
 
 def read_interaction_stream(

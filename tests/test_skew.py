@@ -20,9 +20,9 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_split_join_equals_plain_join(skewed, how):
     big, side = skewed
-    hot = hot_keys(big, "k", 100)
-    assert [r["k"] for r in hot.collect()] == [1]
-    split = split_hot_join(big, side, "k", how, "rid", hot, salts=8).collect()
+    hot = hot_keys(big, "k", 100, rows_per_salt=40)
+    assert [(r["k"], r["_salts"]) for r in hot.collect()] == [(1, 8)]
+    split = split_hot_join(big, side, "k", how, "rid", hot).collect()
     plain = big.join(side, "k", how).collect()
     assert sorted(map(repr, split)) == sorted(map(repr, plain))
 

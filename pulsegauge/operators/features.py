@@ -31,7 +31,7 @@ def train_test_split(
     return df.withColumn("bucket", bucket).withColumn("split", split_name(F.col("bucket"), test_percent))
 
 
-def _earlier_counts(events: DataFrame, bucket_micros: int) -> DataFrame:
+def _earlier_counts(events: DataFrame, bucket_micros: int, widths: DataFrame | None = None) -> DataFrame:
     """For each post event, how many post and interaction events of its user came strictly earlier.
 
     ``events`` has ``user_id, micros, is_post (0/1), post_id`` (null for
@@ -54,8 +54,15 @@ def _earlier_counts(events: DataFrame, bucket_micros: int) -> DataFrame:
 
     The frame ``rangeBetween(unboundedPreceding, -1)`` on microseconds makes
     events at the same instant not earlier, so tied posts share one value.
+
+    ``widths`` (``user_id, _width``), when given, holds narrower buckets for
+    the few users whose timelines are hot, so their buckets stay small too.
     """
-    timed = events.withColumn("bucket", F.floor(F.col("micros") / F.lit(bucket_micros)))
+    width = F.lit(bucket_micros)
+    if widths is not None:
+        events = events.join(F.broadcast(widths), "user_id", "left")
+        width = F.coalesce(F.col("_width"), width)
+    timed = events.withColumn("bucket", F.floor(F.col("micros") / width)).drop("_width")
     is_inter = F.lit(1) - F.col("is_post")
     ordered = Window.partitionBy("user_id", "bucket").orderBy("micros")
     within = ordered.rangeBetween(Window.unboundedPreceding, -1)
@@ -97,12 +104,48 @@ def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
+def _hot_user_widths(
+    post_rows: DataFrame,
+    interactions: DataFrame,
+    direction: str,
+    bucket_micros: int,
+    hot_rows: int,
+    rows_per_bucket: int,
+) -> DataFrame:
+    """Bucket widths for users whose timeline holds at least ``hot_rows`` interactions.
+
+    Counted from the raw interactions in one partially aggregated pass (per
+    post for received, per actor for given), so it never touches the
+    de-duplicated timeline.  A hot user's width spreads its events over about
+    ``rows / rows_per_bucket`` buckets across its active span (never wider than
+    ``bucket_micros``, never below one millisecond).  At most ``rows / hot_rows``
+    users qualify, so the result is broadcast with a proven bound.
+    """
+    timed = interactions.where(F.col("ts").isNotNull()).select(
+        "post_id", "user_id", _micros(F.col("ts")).alias("micros")
+    )
+    stats = [F.count(F.lit(1)).alias("rows"), F.min("micros").alias("first"), F.max("micros").alias("last")]
+    if direction == "received":
+        per_post = timed.where(F.col("post_id").isNotNull()).groupBy("post_id").agg(*stats)
+        per_user = per_post.join(post_rows.select("post_id", "user_id"), "post_id").groupBy("user_id").agg(
+            F.sum("rows").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last")
+        )
+    else:
+        per_user = timed.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*stats)
+    span = F.col("last") - F.col("first") + F.lit(1)
+    width = F.floor(span * F.lit(rows_per_bucket) / F.col("rows"))
+    return per_user.where(F.col("rows") >= F.lit(hot_rows)).select(
+        "user_id", F.greatest(F.lit(1000), F.least(F.lit(bucket_micros), width)).cast("long").alias("_width")
+    )
+
+
 def prior_engagement(
     posts: DataFrame,
     interactions: DataFrame,
     direction: str = "received",
     bucket_micros: int = HOUR_MICROS,
     hot_rows: int = HOT_ROWS,
+    rows_per_bucket: int = 250_000,
 ) -> DataFrame:
     """The author's interaction level before each post.
 
@@ -112,7 +155,9 @@ def prior_engagement(
     ``prior_engagement`` divides by the author's strictly earlier posts and is 0
     when there are none.  Returns ``post_id, user_id, created_at, earlier_posts,
     earlier_interactions, prior_engagement``.  Reactions are attached to posts
-    with hot posts (``hot_rows`` rows or more) split over several tasks.
+    with hot posts (``hot_rows`` rows or more) split over several tasks, and
+    users with hot timelines get narrower time buckets (about
+    ``rows_per_bucket`` events each).
     """
     post_rows = distinct_posts(posts, ["user_id", "created_at"])
     reactions = reaction_rows(interactions, ["user_id", "ts"]).where(F.col("ts").isNotNull())
@@ -139,7 +184,8 @@ def prior_engagement(
             F.lit(None).cast("long").alias("post_id"),
         )
     )
-    counts = _earlier_counts(events, bucket_micros)
+    widths = _hot_user_widths(post_rows, interactions, direction, bucket_micros, hot_rows, rows_per_bucket)
+    counts = _earlier_counts(events, bucket_micros, widths)
     ratio = F.when(
         F.col("earlier_posts") > 0, F.col("earlier_interactions") / F.col("earlier_posts")
     ).otherwise(F.lit(0.0))

@@ -77,9 +77,13 @@ def test_prior_engagement_matches_brute_force(spark, posts, inters, copies, dire
         else:
             acts = sum(1 for r in counted if r[2] == user and r[3] < created)
         want[post_id] = (earlier, acts, acts / earlier if earlier else 0.0)
-    # Half-hour buckets put a timeline over several buckets, exercising both levels.
-    got = features.prior_engagement(pdf, idf, direction, bucket_micros=30 * 60 * 1_000_000).collect()
-    assert {r["post_id"]: (r["earlier_posts"], r["earlier_interactions"], r["prior_engagement"]) for r in got} == want
+    # Half-hour buckets put a timeline over several buckets, exercising both levels;
+    # a hot-user threshold of 3 rows gives busy users narrower buckets of their own.
+    for hot in (1_000_000, 3):
+        got = features.prior_engagement(
+            pdf, idf, direction, bucket_micros=30 * 60 * 1_000_000, hot_rows=hot, rows_per_bucket=2
+        ).collect()
+        assert {r["post_id"]: (r["earlier_posts"], r["earlier_interactions"], r["prior_engagement"]) for r in got} == want
 
 
 @SETTINGS

@@ -65,13 +65,16 @@ def join_posts(
     interactions: DataFrame,
     how: str = "inner",
     min_rows: int = HOT_ROWS,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Row-level join of reaction rows to one-row-per-post data, splitting hot posts.
 
     ``rows`` must carry ``interaction_id`` (the salt source); ``interactions`` is
-    the raw table the hot posts are counted in.
+    the raw table the hot posts are counted in, unless ``hot`` (from
+    :func:`hot_posts` or :func:`pulsegauge.operators.skew.hot_keys`) is given.
     """
-    return split_hot_join(rows, post_side, "post_id", how, "interaction_id", hot_posts(interactions, min_rows))
+    hot = hot_posts(interactions, min_rows) if hot is None else hot
+    return split_hot_join(rows, post_side, "post_id", how, "interaction_id", hot)
 
 
 def counted_interactions(

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from pulsegauge.functions.columns import code_point_length, split_bucket, split_name
 from pulsegauge.operators.engagement import distinct_posts, join_posts, post_engagement, reaction_rows
-from pulsegauge.operators.skew import HOT_ROWS
+from pulsegauge.operators.skew import HOT_ROWS, ROWS_PER_SALT
 
 HOUR_MICROS = 3_600_000_000
 
@@ -104,37 +104,36 @@ def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
+def _post_activity(interactions: DataFrame) -> DataFrame:
+    """Per post id: raw rows, timed rows and first/last reaction time (one partial aggregation)."""
+    return (
+        interactions.where(F.col("post_id").isNotNull())
+        .select("post_id", _micros(F.col("ts")).alias("micros"))
+        .groupBy("post_id")
+        .agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.count("micros").alias("timed"),
+            F.min("micros").alias("first"),
+            F.max("micros").alias("last"),
+        )
+    )
+
+
 def _hot_user_widths(
-    post_rows: DataFrame,
-    interactions: DataFrame,
-    direction: str,
-    bucket_micros: int,
-    hot_rows: int,
-    rows_per_bucket: int,
+    per_user: DataFrame, bucket_micros: int, hot_rows: int, rows_per_bucket: int
 ) -> DataFrame:
-    """Bucket widths for users whose timeline holds at least ``hot_rows`` interactions.
-
-    Counted from the raw interactions in one partially aggregated pass (per
-    post for received, per actor for given), so it never touches the
-    de-duplicated timeline.  A hot user's width spreads its events over about
-    ``rows / rows_per_bucket`` buckets across its active span (never wider than
-    ``bucket_micros``, never below one millisecond).  At most ``rows / hot_rows``
-    users qualify, so the result is broadcast with a proven bound.
+    """Bucket widths for users whose timeline holds at least ``hot_rows`` timed interactions.
+
+    ``per_user`` has ``user_id, timed, first, last``, counted from the raw
+    interactions, so it never touches the de-duplicated timeline.  A hot user's
+    width spreads its events over about ``timed / rows_per_bucket`` buckets across
+    its active span (never wider than ``bucket_micros``, never below one
+    millisecond).  At most ``rows / hot_rows`` users qualify, so the result is
+    broadcast with a proven bound.
     """
-    timed = interactions.where(F.col("ts").isNotNull()).select(
-        "post_id", "user_id", _micros(F.col("ts")).alias("micros")
-    )
-    stats = [F.count(F.lit(1)).alias("rows"), F.min("micros").alias("first"), F.max("micros").alias("last")]
-    if direction == "received":
-        per_post = timed.where(F.col("post_id").isNotNull()).groupBy("post_id").agg(*stats)
-        per_user = per_post.join(post_rows.select("post_id", "user_id"), "post_id").groupBy("user_id").agg(
-            F.sum("rows").alias("rows"), F.min("first").alias("first"), F.max("last").alias("last")
-        )
-    else:
-        per_user = timed.where(F.col("user_id").isNotNull()).groupBy("user_id").agg(*stats)
     span = F.col("last") - F.col("first") + F.lit(1)
-    width = F.floor(span * F.lit(rows_per_bucket) / F.col("rows"))
-    return per_user.where(F.col("rows") >= F.lit(hot_rows)).select(
+    width = F.floor(span * F.lit(rows_per_bucket) / F.col("timed"))
+    return per_user.where(F.col("timed") >= F.lit(hot_rows)).select(
         "user_id", F.greatest(F.lit(1000), F.least(F.lit(bucket_micros), width)).cast("long").alias("_width")
     )
 
@@ -161,16 +160,29 @@ def prior_engagement(
     """
     post_rows = distinct_posts(posts, ["user_id", "created_at"])
     reactions = reaction_rows(interactions, ["user_id", "ts"]).where(F.col("ts").isNotNull())
+    activity = _post_activity(interactions)
+    hot = activity.where(F.col("rows") >= F.lit(hot_rows)).select(
+        "post_id", F.ceil(F.col("rows") / F.lit(ROWS_PER_SALT)).cast("int").alias("_salts")
+    )
     if direction == "received":
         authors = post_rows.select("post_id", F.col("user_id").alias("author_id"))
-        acts = join_posts(reactions.drop("user_id"), authors, interactions, "inner", hot_rows).select(
+        acts = join_posts(reactions.drop("user_id"), authors, interactions, "inner", hot=hot).select(
             F.col("author_id").alias("user_id"), "ts"
         )
+        per_user = activity.join(post_rows.select("post_id", "user_id"), "post_id").groupBy("user_id").agg(
+            F.sum("timed").alias("timed"), F.min("first").alias("first"), F.max("last").alias("last")
+        )
     elif direction == "given":
         known = post_rows.select("post_id")
         acts = join_posts(
-            reactions.where(F.col("user_id").isNotNull()), known, interactions, "left_semi", hot_rows
+            reactions.where(F.col("user_id").isNotNull()), known, interactions, "left_semi", hot=hot
         ).select("user_id", "ts")
+        per_user = (
+            interactions.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+            .select("user_id", _micros(F.col("ts")).alias("micros"))
+            .groupBy("user_id")
+            .agg(F.count(F.lit(1)).alias("timed"), F.min("micros").alias("first"), F.max("micros").alias("last"))
+        )
     else:
         raise ValueError(f"direction must be 'received' or 'given', not {direction!r}")
 
@@ -184,7 +196,7 @@ def prior_engagement(
             F.lit(None).cast("long").alias("post_id"),
         )
     )
-    widths = _hot_user_widths(post_rows, interactions, direction, bucket_micros, hot_rows, rows_per_bucket)
+    widths = _hot_user_widths(per_user, bucket_micros, hot_rows, rows_per_bucket)
     counts = _earlier_counts(events, bucket_micros, widths)
     ratio = F.when(
         F.col("earlier_posts") > 0, F.col("earlier_interactions") / F.col("earlier_posts")

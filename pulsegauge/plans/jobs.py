@@ -30,26 +30,31 @@ def post_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def distinct_engagers_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct accounts that liked, commented or did either on each post."""
     t = read_tables(spark, data_dir)
     return eng_ops.distinct_engagers_per_post(t.posts, t.interactions)
 
 
 def approx_distinct_engagers_per_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """HyperLogLog estimate of distinct engaging accounts per post, for very large data."""
     t = read_tables(spark, data_dir)
     return eng_ops.approx_distinct_engagers_per_post(t.posts, t.interactions)
 
 
 def author_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: posts, likes and comments received, mean and largest engagement, first and last post."""
     t = read_tables(spark, data_dir)
     return eng_ops.author_engagement_summary(t.posts, t.interactions)
 
 
 def top_engaged_posts(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k posts with most likes plus comments, ranked (ties: more likes, then smaller id)."""
     t = read_tables(spark, data_dir)
     return eng_ops.top_engaged_posts(t.posts, t.interactions, k)
 
 
 def engagement_snapshot_as_of(spark: SparkSession, data_dir: str, as_of=snapshot.DEFAULT_AS_OF) -> DataFrame:
+    """Per-post counts as the store knew them at ``as_of``, with reactions ingested later."""
     t = read_tables(spark, data_dir)
     return snapshot.engagement_snapshot_as_of(t.posts, t.interactions, as_of)
 
@@ -65,54 +70,67 @@ def engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number and share of posts at each count of likes and of comments."""
     return stats.value_distribution(_engagement(spark, data_dir))
 
 
 def metric_mean(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Number of posts and mean likes and comments per post."""
     return stats.metric_mean(_engagement(spark, data_dir))
 
 
 def metric_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact median of likes and of comments per post."""
     return stats.metric_median(_engagement(spark, data_dir))
 
 
 def metric_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most frequent count of likes and of comments (smallest on ties) and how many posts hold it."""
     return stats.metric_mode(_engagement(spark, data_dir))
 
 
 def metric_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact interpolated quartiles of likes and of comments per post."""
     return stats.metric_quartiles(_engagement(spark, data_dir))
 
 
 def metric_iqr(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quartiles and interquartile range of likes and of comments per post."""
     return stats.metric_iqr(_engagement(spark, data_dir))
 
 
 def metric_stddev_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sample standard deviation of likes and of comments per post."""
     return stats.metric_stddev(_engagement(spark, data_dir))
 
 
 def metric_stddev_population(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population standard deviation of likes and of comments per post."""
     return stats.metric_stddev(_engagement(spark, data_dir), sample=False)
 
 
 def metric_range(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Minimum, maximum and range of likes and of comments per post."""
     return stats.metric_range(_engagement(spark, data_dir))
 
 
 def metric_skewness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Population skewness (g1) of likes and of comments per post."""
     return stats.metric_skewness(_engagement(spark, data_dir))
 
 
 def compare_distributions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread and shape of likes and comments side by side: which is wider, which more symmetric."""
     return stats.compare_distributions(_engagement(spark, data_dir))
 
 
 def approx_quartiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles (values of the column, bounded rank error) for very large data."""
     return stats.metric_quartiles(_engagement(spark, data_dir), exact=False)
 
 
 def engagement_stats_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre, spread and shape of likes and comments per author country (null is a group)."""
     t = read_tables(spark, data_dir)
     eng = segments.with_author_country(
         eng_ops.post_engagement(t.posts, t.interactions, ["user_id"]), t.accounts
@@ -122,12 +140,14 @@ def engagement_stats_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def engagement_stats_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centre and spread of likes and comments per month of publication (UTC)."""
     eng = segments.with_month(_engagement(spark, data_dir, ["created_at"]))
     cols = ["n_posts", "mean", "median", "q1", "q3", "mode", "stddev", "max_value"]
     return stats.profile(eng, cols, by=["month"])
 
 
 def engagement_stats_by_verified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Likes and comments per post for verified authors, other authors and authors without an account."""
     t = read_tables(spark, data_dir)
     eng = segments.with_author_group(
         eng_ops.post_engagement(t.posts, t.interactions, ["user_id"]), t.accounts
@@ -137,6 +157,7 @@ def engagement_stats_by_verified(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def approx_engagement_quantiles_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate median, 90th and 99th percentile of engagement per month."""
     eng = segments.with_month(_engagement(spark, data_dir, ["created_at"]))
     return eng.groupBy("month").agg(
         F.count(F.lit(1)).alias("n_posts"),
@@ -154,19 +175,23 @@ def approx_engagement_quantiles_by_month(spark: SparkSession, data_dir: str) ->
 
 
 def outlier_fences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tukey fences (k = 1.5) of likes and of comments from the exact quartiles."""
     return outliers.outlier_fences(_engagement(spark, data_dir))
 
 
 def iqr_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts strictly outside the Tukey fences of likes or comments, with the side."""
     return outliers.iqr_outliers(_engagement(spark, data_dir))
 
 
 def threshold_outliers(spark: SparkSession, data_dir: str, at_least: int = 4) -> DataFrame:
+    """Posts with ``at_least`` (default 4) likes or more."""
     rows = outliers.threshold_outliers(_engagement(spark, data_dir), "likes", at_least)
     return rows.select("post_id", "likes", "comments")
 
 
 def iqr_outliers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts whose likes lie outside their publication month's Tukey fences."""
     eng = segments.with_month(_engagement(spark, data_dir, ["created_at"]))
     rows = outliers.iqr_outliers(eng, ["likes"], by=["month"])
     return rows.select("month", "post_id", F.col("value").alias("likes"), "side", "lower_fence", "upper_fence")
@@ -176,14 +201,17 @@ def iqr_outliers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def likes_comments_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation of likes and comments per post."""
     return inference.correlation(_engagement(spark, data_dir))
 
 
 def correlation_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation with its t-test and two-sided p-value."""
     return inference.correlation_test(_engagement(spark, data_dir))
 
 
 def correlation_test_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pearson correlation and t-test of likes and comments per author country."""
     t = read_tables(spark, data_dir)
     eng = segments.with_author_country(
         eng_ops.post_engagement(t.posts, t.interactions, ["user_id"]), t.accounts
@@ -192,14 +220,17 @@ def correlation_test_by_country(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def paired_mean_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Paired t-test of likes against comments per post."""
     return inference.mean_difference_test(_engagement(spark, data_dir), method="paired")
 
 
 def student_mean_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Two-sample Student t-test (pooled variance) of likes against comments."""
     return inference.mean_difference_test(_engagement(spark, data_dir), method="student")
 
 
 def welch_mean_difference_test(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Welch's unequal-variance t-test of likes against comments."""
     return inference.mean_difference_test(_engagement(spark, data_dir), method="welch")
 
 
@@ -212,32 +243,38 @@ def likes_comments_test_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def content_length(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Length of each post's content in Unicode code points (null as 0)."""
     return features.content_length(read_tables(spark, data_dir).posts)
 
 
 def prior_engagement_received(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The author's interactions received before each post, per earlier post."""
     t = read_tables(spark, data_dir)
     return features.prior_engagement(t.posts, t.interactions, "received")
 
 
 def prior_engagement_given(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The author's interactions made before each post, per earlier post."""
     t = read_tables(spark, data_dir)
     rows = features.prior_engagement(t.posts, t.interactions, "given")
     return rows.select("post_id", "earlier_posts", "earlier_interactions", "prior_engagement")
 
 
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stable md5-based bucket and train/test split of each post (80 to 20)."""
     posts = eng_ops.distinct_posts(read_tables(spark, data_dir).posts)
     return features.train_test_split(posts)
 
 
 def popularity_label_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Popular when engagement is strictly above the median engagement of training posts."""
     eng = features.train_test_split(_engagement(spark, data_dir))
     labelled = features.popularity_label(eng)
     return labelled.select("post_id", "engagement", "split", "cutoff", "is_popular")
 
 
 def popularity_label_threshold(spark: SparkSession, data_dir: str, threshold: float = 10) -> DataFrame:
+    """Popular when engagement is strictly above ``threshold`` (default 10)."""
     labelled = features.popularity_label(_engagement(spark, data_dir), threshold=threshold)
     return labelled.select("post_id", "engagement", "is_popular")
 
@@ -251,6 +288,7 @@ def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Posts and popular share per split, to check the label before training."""
     t = read_tables(spark, data_dir)
     feats = features.feature_table(t.posts, t.interactions)
     return feats.groupBy("split").agg(
@@ -262,21 +300,25 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_deliveries_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw rows, distinct ids, repeated rows and largest copy count of posts and interactions."""
     t = read_tables(spark, data_dir)
     return validation.duplicate_deliveries_report(t.posts, t.interactions)
 
 
 def ingestion_lag_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How late posts and interactions reach the store after they happen."""
     t = read_tables(spark, data_dir)
     return validation.ingestion_lag_profile(t.posts, t.interactions)
 
 
 def interactions_before_post(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counted interactions timed before the post they react to, with how early."""
     t = read_tables(spark, data_dir)
     return validation.interactions_before_post(t.posts, t.interactions)
 
 
 def interaction_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interactions rejected by ingestion, once each, with the first failing reason."""
     t = read_tables(spark, data_dir)
     return ingest_ops.quarantined_interactions(t.interactions, t.posts)
 

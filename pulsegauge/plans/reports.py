@@ -99,27 +99,33 @@ def fit_popularity_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def predict_popularity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability and predicted class for each held-out post, next to its label."""
     trained = train_popularity_model(spark, data_dir)
     return trained.test_predictions().select("post_id", "is_popular", "probability", "prediction")
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """True and false positives and negatives on held-out posts."""
     return evaluation.confusion_matrix(train_popularity_model(spark, data_dir).test_predictions())
 
 
 def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of held-out posts predicted correctly."""
     return evaluation.model_accuracy(train_popularity_model(spark, data_dir).test_predictions())
 
 
 def model_precision(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of held-out posts predicted popular that are popular."""
     return evaluation.model_precision(train_popularity_model(spark, data_dir).test_predictions())
 
 
 def model_recall(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of popular held-out posts the model finds."""
     return evaluation.model_recall(train_popularity_model(spark, data_dir).test_predictions())
 
 
 def missed_popular_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Held-out popular posts predicted not popular, with their features."""
     pred = train_popularity_model(spark, data_dir).test_predictions()
     return evaluation.missed_popular_posts(pred).select(
         "post_id", "probability", "content_length", "prior_engagement", "engagement"
@@ -127,17 +133,20 @@ def missed_popular_posts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feature_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coefficient, training stddev and odds ratio per standard deviation of each feature."""
     trained = train_popularity_model(spark, data_dir)
     return model.feature_effects(trained.model, trained.train)
 
 
 def model_metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion counts, accuracy, precision and recall on held-out posts per month."""
     pred = segments.with_month(train_popularity_model(spark, data_dir).test_predictions())
     counts = evaluation.with_rates(evaluation.confusion_matrix(pred, by=["month"]))
     return counts.select("month", "n", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall")
 
 
 def top_predicted_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k posts rated most likely to be popular, with their features."""
     trained = train_popularity_model(spark, data_dir)
     scored = model.predict_popularity(trained.model, trained.features)
     return model.top_predicted_posts(scored, k)

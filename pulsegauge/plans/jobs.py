@@ -283,8 +283,9 @@ def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
     """Write the model-ready feature table to a fresh folder and return it read back."""
     t = read_tables(spark, data_dir)
     path = os.path.join(out_dir or new_run_dir(spark, "feature_table"), "features")
-    features.feature_table(t.posts, t.interactions).write.parquet(path)
-    return spark.read.parquet(path)
+    table = features.feature_table(t.posts, t.interactions)
+    table.write.partitionBy("split").parquet(path)
+    return spark.read.parquet(path).select(*table.columns)
 
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:

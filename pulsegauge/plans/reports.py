@@ -59,8 +59,10 @@ def _write_features(spark: SparkSession, data_dir: str, out: str) -> DataFrame:
     """
     t = read_tables(spark, data_dir)
     path = os.path.join(out, "features")
-    features.feature_table(t.posts, t.interactions, with_cutoff=True).write.parquet(path)
-    return spark.read.parquet(path)
+    table = features.feature_table(t.posts, t.interactions, with_cutoff=True)
+    # Partitioned by split, so fitting reads only the training files and scoring only the test files.
+    table.write.partitionBy("split").parquet(path)
+    return spark.read.parquet(path).select(*table.columns)
 
 
 class TrainedModel:

@@ -111,3 +111,18 @@ def test_incremental_merge_resumes_and_is_idempotent(spark, sf001):
     assert_same_rows(got.collect(), expected)
     full = engagement.post_engagement(t.posts, t.interactions)
     assert got.drop("last_ingested_at").exceptAll(full).count() == 0
+
+
+def test_count_stream_runs_continuously(spark, sf001, staged):
+    t, root, paths = staged
+    run = tempfile.mkdtemp(prefix="continuous-", dir=root)
+    feed, table, cp = (os.path.join(run, n) for n in ("feed", "table", "cp"))
+    _link_parts(paths, feed, 4)
+    query = counts.start_engagement_stream(spark, feed, table, cp, available_now=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = counts.current_counts(spark, table, t.posts)
+    cols, expected = duckdb_rows(sf001, sql.ENGAGEMENT_STREAM_SQL)
+    assert_same_rows(got.collect(), expected)

@@ -39,17 +39,27 @@ def clean_posts(posts: DataFrame) -> DataFrame:
     )
 
 
-def classify_interactions(interactions: DataFrame, posts: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+def classify_interactions(
+    interactions: DataFrame,
+    posts: DataFrame,
+    hot_rows: int = HOT_ROWS,
+    keep: list[str] | None = None,
+) -> DataFrame:
     """Every de-duplicated interaction that is kept or quarantined, with ``status``.
 
-    Columns: the clean columns (``kind`` normalised), ``raw_kind``, ``reason``
-    (null when kept) and ``status`` ('kept' or 'quarantined').
+    Columns: ``keep`` (default: the clean columns, ``kind`` normalised),
+    ``raw_kind``, ``reason`` (null when kept) and ``status`` ('kept' or
+    'quarantined').  Copies are exact, so de-duplicating over just the kept
+    columns gives one row per id and shuffles only what is needed.
     """
+    keep = list(keep or CLEAN_INTERACTION_COLUMNS)
+    needed = list(dict.fromkeys(["interaction_id", "post_id", "kind", "raw_kind", *keep]))
     norm = normalized_kind(F.col("kind"))
     rows = (
         interactions.withColumn("raw_kind", F.col("kind"))
         .withColumn("kind", norm)
         .where(F.col("kind").isNull() | (F.col("kind") == F.lit("")) | F.col("kind").isin(*COUNTED_KINDS))
+        .select(*needed)
         .distinct()
     )
     known = posts.select("post_id").distinct().withColumn("_known", F.lit(True))
@@ -65,7 +75,7 @@ def classify_interactions(interactions: DataFrame, posts: DataFrame, hot_rows: i
     return (
         joined.withColumn("reason", reason)
         .withColumn("status", status)
-        .select(*CLEAN_INTERACTION_COLUMNS, "raw_kind", "reason", "status")
+        .select(*[c for c in keep if c != "raw_kind"], "raw_kind", "reason", "status")
     )
 
 
@@ -75,7 +85,7 @@ def clean_interactions(interactions: DataFrame, posts: DataFrame) -> DataFrame:
 
 
 def quarantined_interactions(interactions: DataFrame, posts: DataFrame) -> DataFrame:
-    classified = classify_interactions(interactions, posts)
+    classified = classify_interactions(interactions, posts, keep=["interaction_id", "post_id", "ingested_at"])
     return classified.where(F.col("status") == "quarantined").select(*QUARANTINE_COLUMNS)
 
 

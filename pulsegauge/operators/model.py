@@ -98,6 +98,7 @@ def _lr_stage(model: PipelineModel) -> LogisticRegressionModel:
 
 
 def model_features(model: PipelineModel) -> list[str]:
+    """Names of the feature columns, in the order the model uses them."""
     for stage in model.stages:
         if isinstance(stage, VectorAssembler):
             return list(stage.getInputCols())
@@ -143,6 +144,7 @@ def save_model(model: PipelineModel, path: str) -> str:
 
 
 def load_model(path: str) -> PipelineModel:
+    """Load a pipeline saved by :func:`save_model`."""
     return PipelineModel.load(path)
 
 

@@ -2,7 +2,7 @@
 
     python -m pulsegauge list
     python -m pulsegauge run JOB DATA_DIR [--output PATH] [--show N]
-    spark-submit --py-files pulsegauge.zip -m pulsegauge run JOB DATA_DIR --output PATH
+    spark-submit --py-files pulsegauge.zip pulsegauge/__main__.py run JOB DATA_DIR --output PATH
 
 ``DATA_DIR`` holds ``posts``, ``interactions`` and ``accounts`` as Parquet.
 With ``--output`` the result is written there as Parquet (the path must not

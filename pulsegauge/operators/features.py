@@ -145,6 +145,7 @@ def prior_engagement(
     bucket_micros: int = HOUR_MICROS,
     hot_rows: int = HOT_ROWS,
     rows_per_bucket: int = 250_000,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """The author's interaction level before each post.
 
@@ -154,7 +155,8 @@ def prior_engagement(
     ``prior_engagement`` divides by the author's strictly earlier posts and is 0
     when there are none.  Returns ``post_id, user_id, created_at, earlier_posts,
     earlier_interactions, prior_engagement``.  Reactions are attached to posts
-    with hot posts (``hot_rows`` rows or more) split over several tasks, and
+    with hot posts (``hot_rows`` rows or more) split over tasks of about
+    ``rows_per_salt`` rows each, and
     users with hot timelines get narrower time buckets (about
     ``rows_per_bucket`` events each).
     """
@@ -162,7 +164,7 @@ def prior_engagement(
     reactions = reaction_rows(interactions, ["user_id", "ts"]).where(F.col("ts").isNotNull())
     activity = _post_activity(interactions)
     hot = activity.where(F.col("rows") >= F.lit(hot_rows)).select(
-        "post_id", F.ceil(F.col("rows") / F.lit(ROWS_PER_SALT)).cast("int").alias("_salts")
+        "post_id", F.ceil(F.col("rows") / F.lit(rows_per_salt)).cast("int").alias("_salts")
     )
     if direction == "received":
         authors = post_rows.select("post_id", F.col("user_id").alias("author_id"))

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegauge.functions.columns import COUNTED_KINDS, code_point_length, normalized_kind
-from pulsegauge.operators.skew import HOT_ROWS, hot_keys, split_hot_join
+from pulsegauge.operators.skew import HOT_ROWS, ROWS_PER_SALT, hot_keys, split_hot_join
 
 CLEAN_POST_COLUMNS = ["post_id", "user_id", "created_at", "content", "content_length", "ingested_at"]
 CLEAN_INTERACTION_COLUMNS = ["interaction_id", "post_id", "user_id", "ts", "kind", "comment_text", "ingested_at"]
@@ -44,6 +44,7 @@ def classify_interactions(
     posts: DataFrame,
     hot_rows: int = HOT_ROWS,
     keep: list[str] | None = None,
+    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Every de-duplicated interaction that is kept or quarantined, with ``status``.
 
@@ -64,7 +65,7 @@ def classify_interactions(
     )
     known = posts.select("post_id").distinct().withColumn("_known", F.lit(True))
     # A post drawing a large share of all rows is split over several tasks.
-    hot = hot_keys(interactions.select("post_id"), "post_id", hot_rows)
+    hot = hot_keys(interactions.select("post_id"), "post_id", hot_rows, rows_per_salt)
     joined = split_hot_join(rows, known, "post_id", "left", "interaction_id", hot)
     reason = (
         F.when(F.col("post_id").isNull(), F.lit("missing_post"))
@@ -80,12 +81,21 @@ def classify_interactions(
 
 
 def clean_interactions(interactions: DataFrame, posts: DataFrame) -> DataFrame:
+    """Kept likes and comments on known posts, once per id, with the normalised kind."""
     classified = classify_interactions(interactions, posts)
     return classified.where(F.col("status") == "kept").select(*CLEAN_INTERACTION_COLUMNS)
 
 
-def quarantined_interactions(interactions: DataFrame, posts: DataFrame) -> DataFrame:
-    classified = classify_interactions(interactions, posts, keep=["interaction_id", "post_id", "ingested_at"])
+def quarantined_interactions(
+    interactions: DataFrame,
+    posts: DataFrame,
+    hot_rows: int = HOT_ROWS,
+    rows_per_salt: int = ROWS_PER_SALT,
+) -> DataFrame:
+    """Quarantined interactions, once each, with the first failing reason."""
+    classified = classify_interactions(
+        interactions, posts, hot_rows, ["interaction_id", "post_id", "ingested_at"], rows_per_salt
+    )
     return classified.where(F.col("status") == "quarantined").select(*QUARANTINE_COLUMNS)
 
 

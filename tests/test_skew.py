@@ -41,3 +41,33 @@ def test_hot_posts_split_keeps_table_results(spark, sf001):
     plain = engagement.counted_interactions(t.posts, t.interactions).collect()
     split = engagement.counted_interactions(t.posts, t.interactions, min_rows=low).collect()
     assert sorted(map(tuple, plain)) == sorted(map(tuple, split))
+
+
+def test_split_through_shuffle_joins_matches_sql(spark, sf001):
+    """With adaptive execution and broadcasts off, salted keys go through real shuffle joins."""
+    from pulsegauge.plans import sql_equivalents as sql
+
+    from .compare import assert_same_rows, duckdb_rows
+
+    t = read_tables(spark, sf001)
+    # Low thresholds: the busiest test post (about 2,400 rows) is hot and gets a dozen salts.
+    hot = hot_keys(t.interactions.select("post_id"), "post_id", 500, 200).collect()
+    assert hot and max(r["_salts"] for r in hot) > 1
+    saved = {
+        k: spark.conf.get(k)
+        for k in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")
+    }
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        got = features.prior_engagement(
+            t.posts, t.interactions, "received", hot_rows=500, rows_per_bucket=50, rows_per_salt=200
+        ).collect()
+        quarantined = ingest.quarantined_interactions(t.interactions, t.posts, 500, 200).collect()
+    finally:
+        for k, v in saved.items():
+            spark.conf.set(k, v)
+    _, want = duckdb_rows(sf001, sql.PRIOR_ENGAGEMENT_RECEIVED_SQL)
+    assert_same_rows(got, want)
+    _, want = duckdb_rows(sf001, sql.INTERACTION_QUARANTINE_SQL)
+    assert_same_rows(quarantined, want)

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from pulsegauge.functions.columns import code_point_length, split_bucket, split_name
 from pulsegauge.operators.engagement import distinct_posts, join_posts, post_engagement, reaction_rows
 from pulsegauge.operators.skew import HOT_ROWS, ROWS_PER_SALT
+from pulsegauge.session import new_run_dir
 
 HOUR_MICROS = 3_600_000_000
 
@@ -47,10 +48,10 @@ def _earlier_counts(events: DataFrame, bucket_micros: int, widths: DataFrame | N
 
     The output of step 1 is read twice (post rows, bucket totals), so its
     reduced form - post rows plus one row per active bucket, far smaller than
-    the timeline - is checkpointed to the session's checkpoint folder.  The
-    timeline is then built, shuffled and sorted once, and a lost executor
-    re-reads the checkpoint instead of recomputing it.  This makes the call
-    eager: it runs one job.
+    the timeline - is written once as Parquet to a fresh folder under the
+    session's shared checkpoint folder and read back.  The timeline is then
+    built, shuffled and sorted once, and a lost executor re-reads the written
+    table instead of recomputing it.  This makes the call eager: it runs one job.
 
     The frame ``rangeBetween(unboundedPreceding, -1)`` on microseconds makes
     events at the same instant not earlier, so tied posts share one value.
@@ -78,7 +79,7 @@ def _earlier_counts(events: DataFrame, bucket_micros: int, widths: DataFrame | N
         F.sum(is_inter).over(whole).alias("bucket_interactions"),
         F.row_number().over(ordered).alias("rn"),
     )
-    reduced = scanned.where((F.col("is_post") == 1) | (F.col("rn") == 1)).checkpoint(eager=True)
+    reduced = _write_and_read(scanned.where((F.col("is_post") == 1) | (F.col("rn") == 1)), "author_timeline")
     before = Window.partitionBy("user_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     opening = (
         reduced.where(F.col("rn") == 1)
@@ -100,6 +101,13 @@ def _earlier_counts(events: DataFrame, bucket_micros: int, widths: DataFrame | N
     )
 
 
+def _write_and_read(df: DataFrame, name: str) -> DataFrame:
+    """Cut the lineage of ``df``: write it to a fresh shared folder and read it back."""
+    path = new_run_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 

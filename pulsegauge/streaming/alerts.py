@@ -166,6 +166,33 @@ def run_like_alerts(
     ).awaitTermination()
 
 
+def start_like_alerts(
+    spark: SparkSession,
+    interactions_path: str,
+    alerts_path: str,
+    work_path: str,
+    max_files_per_trigger: int | None = None,
+):
+    """Start both queries running continuously; returns ``(candidates_query, alerts_query)``.
+
+    Stop them with ``stop()``; restarting with the same folders resumes both.
+    """
+    candidates = os.path.join(work_path, "candidates")
+    spark.createDataFrame([], CANDIDATE_SCHEMA).write.mode("append").parquet(candidates)
+    first = start_like_candidates(
+        spark,
+        interactions_path,
+        candidates,
+        os.path.join(work_path, "candidates_checkpoint"),
+        max_files_per_trigger,
+        available_now=False,
+    )
+    second = start_alerts_from_candidates(
+        spark, candidates, alerts_path, os.path.join(work_path, "alerts_checkpoint"), available_now=False
+    )
+    return first, second
+
+
 def current_alerts(spark: SparkSession, alerts_path: str, posts: DataFrame) -> DataFrame:
     """Alerts of posts that exist, read from the exactly-once sink."""
     return known_posts_only(spark.read.parquet(alerts_path), posts)

@@ -126,3 +126,20 @@ def test_count_stream_runs_continuously(spark, sf001, staged):
     got = counts.current_counts(spark, table, t.posts)
     cols, expected = duckdb_rows(sf001, sql.ENGAGEMENT_STREAM_SQL)
     assert_same_rows(got.collect(), expected)
+
+
+def test_alerts_run_continuously(spark, sf001, staged):
+    t, root, paths = staged
+    run = tempfile.mkdtemp(prefix="alerts-live-", dir=root)
+    feed, out, work = (os.path.join(run, n) for n in ("feed", "alerts", "work"))
+    _link_parts(paths, feed, 4)
+    first, second = alerts.start_like_alerts(spark, feed, out, work)
+    try:
+        first.processAllAvailable()
+        second.processAllAvailable()
+    finally:
+        first.stop()
+        second.stop()
+    got = alerts.current_alerts(spark, out, t.posts)
+    cols, expected = duckdb_rows(sf001, sql.LIKE_THRESHOLD_ALERTS_STREAM_SQL)
+    assert_same_rows(got.select(*cols).collect(), expected)

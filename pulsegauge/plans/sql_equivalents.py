@@ -474,3 +474,26 @@ SELECT country, n, r, _t AS t, CAST(n - 2 AS BIGINT) AS df,
        CASE WHEN exact_one THEN 0.0 ELSE least(tail.p, 1.0) END AS p_value,
        CASE WHEN exact_one THEN 0.0 ELSE least(tail.p, 1.0) END < 0.05 AS significant
 FROM ct LEFT JOIN tail USING (_key)"""
+
+ENGAGEMENT_PROFILE_REPORT_SQL = _BASE + "," + _MODE + "," + _G1.format(keys="", using="") + """,
+s AS (
+  SELECT metric, count(*) AS n_posts, avg(v) AS mean, quantile_cont(v, 0.5) AS median,
+         quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.75) AS q3, stddev_samp(v) AS stddev,
+         min(v) AS min_value, max(v) AS max_value, count(*) FILTER (WHERE v >= 4) AS at_least_4
+  FROM m GROUP BY metric
+),
+f AS (
+  SELECT s.*, q1 - 1.5 * (q3 - q1) AS lower_fence, q3 + 1.5 * (q3 - q1) AS upper_fence FROM s
+),
+o AS (
+  SELECT m.metric, count(*) FILTER (WHERE m.v < f.lower_fence OR m.v > f.upper_fence) AS iqr_outliers
+  FROM m JOIN f USING (metric) GROUP BY m.metric
+)
+SELECT f.metric, f.n_posts, f.mean, f.median, b.mode, f.q1, f.q3, f.q3 - f.q1 AS iqr, f.stddev,
+       f.min_value, f.max_value, f.max_value - f.min_value AS value_range,
+       CASE WHEN mom.m2 > 0 THEN mom.m3 / power(mom.m2, 1.5) END AS skewness,
+       f.lower_fence, f.upper_fence, o.iqr_outliers, f.at_least_4
+FROM f
+JOIN best b ON b.metric = f.metric AND b.rk = 1
+JOIN mom ON mom.metric = f.metric
+JOIN o ON o.metric = f.metric"""

@@ -15,23 +15,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pulsegauge.sources.schemas import ACCOUNTS_SCHEMA, INTERACTIONS_SCHEMA, POSTS_SCHEMA
 
 
-def _read(spark: SparkSession, path: str, schema, fmt: str) -> DataFrame:
-    return spark.read.schema(schema).format(fmt).load(path)
+Options = dict[str, str] | None
 
 
-def read_posts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
-    """Raw posts: one row per delivery, repeated deliveries are exact copies."""
-    return _read(spark, path, POSTS_SCHEMA, fmt)
+def _read(spark: SparkSession, path: str, schema, fmt: str, options: Options) -> DataFrame:
+    return spark.read.schema(schema).format(fmt).options(**(options or {})).load(path)
 
 
-def read_interactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_posts(spark: SparkSession, path: str, fmt: str = "parquet", options: Options = None) -> DataFrame:
+    """Raw posts: one row per delivery, repeated deliveries are exact copies.
+
+    ``options`` go to the reader (for CSV, for example ``multiLine`` and ``escape``).
+    """
+    return _read(spark, path, POSTS_SCHEMA, fmt, options)
+
+
+def read_interactions(
+    spark: SparkSession, path: str, fmt: str = "parquet", options: Options = None
+) -> DataFrame:
     """Raw reaction events: likes, comments, shares, views, with dirty kinds."""
-    return _read(spark, path, INTERACTIONS_SCHEMA, fmt)
+    return _read(spark, path, INTERACTIONS_SCHEMA, fmt, options)
 
 
-def read_accounts(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+def read_accounts(spark: SparkSession, path: str, fmt: str = "parquet", options: Options = None) -> DataFrame:
     """Accounts, one row per user_id."""
-    return _read(spark, path, ACCOUNTS_SCHEMA, fmt)
+    return _read(spark, path, ACCOUNTS_SCHEMA, fmt, options)
 
 
 class Tables(NamedTuple):
@@ -40,7 +48,7 @@ class Tables(NamedTuple):
     accounts: DataFrame
 
 
-def read_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Tables:
+def read_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet", options: Options = None) -> Tables:
     """Read ``posts``, ``interactions`` and ``accounts`` stored side by side in ``data_dir``.
 
     Files are expected as ``<data_dir>/<table>.<fmt>`` (a file or a folder of parts).
@@ -50,7 +58,7 @@ def read_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet") -> Tab
         return os.path.join(data_dir, f"{name}.{fmt}")
 
     return Tables(
-        posts=read_posts(spark, loc("posts"), fmt),
-        interactions=read_interactions(spark, loc("interactions"), fmt),
-        accounts=read_accounts(spark, loc("accounts"), fmt),
+        posts=read_posts(spark, loc("posts"), fmt, options),
+        interactions=read_interactions(spark, loc("interactions"), fmt, options),
+        accounts=read_accounts(spark, loc("accounts"), fmt, options),
     )

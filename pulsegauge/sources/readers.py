@@ -8,7 +8,7 @@ callers select the columns they need and Catalyst prunes the Parquet scan.
 from __future__ import annotations
 
 import os
-from typing import NamedTuple
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -42,23 +42,37 @@ def read_accounts(spark: SparkSession, path: str, fmt: str = "parquet", options:
     return _read(spark, path, ACCOUNTS_SCHEMA, fmt, options)
 
 
-class Tables(NamedTuple):
-    posts: DataFrame
-    interactions: DataFrame
-    accounts: DataFrame
+class Tables:
+    """``posts``, ``interactions`` and ``accounts`` of one folder, each read on first use.
 
+    Jobs that never touch a table (most never need ``accounts``) do not require it to exist.
+    """
 
-def read_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet", options: Options = None) -> Tables:
-    """Read ``posts``, ``interactions`` and ``accounts`` stored side by side in ``data_dir``.
+    def __init__(self, spark: SparkSession, data_dir: str, fmt: str = "parquet", options: Options = None):
+        self._spark = spark
+        self._data_dir = data_dir
+        self._fmt = fmt
+        self._options = options
 
-    Files are expected as ``<data_dir>/<table>.<fmt>`` (a file or a folder of parts).
-    """
+    def _loc(self, name: str) -> str:
+        return os.path.join(self._data_dir, f"{name}.{self._fmt}")
+
+    @cached_property
+    def posts(self) -> DataFrame:
+        return read_posts(self._spark, self._loc("posts"), self._fmt, self._options)
+
+    @cached_property
+    def interactions(self) -> DataFrame:
+        return read_interactions(self._spark, self._loc("interactions"), self._fmt, self._options)
 
-    def loc(name: str) -> str:
-        return os.path.join(data_dir, f"{name}.{fmt}")
+    @cached_property
+    def accounts(self) -> DataFrame:
+        return read_accounts(self._spark, self._loc("accounts"), self._fmt, self._options)
 
-    return Tables(
-        posts=read_posts(spark, loc("posts"), fmt, options),
-        interactions=read_interactions(spark, loc("interactions"), fmt, options),
-        accounts=read_accounts(spark, loc("accounts"), fmt, options),
-    )
+
+def read_tables(spark: SparkSession, data_dir: str, fmt: str = "parquet", options: Options = None) -> Tables:
+    """The tables stored side by side in ``data_dir`` as ``<data_dir>/<table>.<fmt>``.
+
+    Each is a file or a folder of parts, read with its declared schema when first used.
+    """
+    return Tables(spark, data_dir, fmt, options)

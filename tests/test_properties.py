@@ -106,3 +106,22 @@ def test_profile_laws_and_brute_force(spark, values):
     assert likes["mode"] == min(v for v in set(values) if values.count(v) == top)
     dist = [r for r in stats.value_distribution(df).collect() if r["metric"] == "likes"]
     assert sum(r["posts"] for r in dist) == len(values)
+
+
+@SETTINGS
+@given(
+    keys=st.lists(st.one_of(st.none(), st.integers(0, 5)), min_size=1, max_size=60),
+    side_keys=st.sets(st.integers(0, 7), max_size=6),
+    min_rows=st.integers(1, 20),
+    rows_per_salt=st.integers(1, 10),
+    how=st.sampled_from(["inner", "left", "left_semi"]),
+)
+def test_split_join_matches_plain_join(spark, keys, side_keys, min_rows, rows_per_salt, how):
+    from pulsegauge.operators.skew import hot_keys, split_hot_join
+
+    big = spark.createDataFrame([(i, k) for i, k in enumerate(keys)], "rid long, k long")
+    side = spark.createDataFrame([(k, k * 10) for k in side_keys], "k long, v long")
+    hot = hot_keys(big, "k", min_rows, rows_per_salt)
+    split = split_hot_join(big, side, "k", how, "rid", hot).collect()
+    plain = big.join(side, "k", how).collect()
+    assert sorted(map(repr, split)) == sorted(map(repr, plain))

@@ -24,34 +24,37 @@ from pulsegauge.functions.columns import COMMENT, COUNTED_KINDS, LIKE, normalize
 from pulsegauge.operators.skew import HOT_ROWS, hot_keys, split_hot_join
 
 
-def distinct_posts(posts: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def distinct_posts(posts: DataFrame, columns: Sequence[str] = (), unique: bool = False) -> DataFrame:
     """One row per ``post_id`` with the given extra columns.
 
     Repeated deliveries of a post are exact copies, so ``distinct`` over the
     pruned columns gives one row per post; it plans as a hash aggregation on
-    grouping keys only.
+    grouping keys only.  ``unique=True`` (for a table already cleaned by
+    ingestion) skips that shuffle.
     """
     cols = ["post_id", *[c for c in columns if c != "post_id"]]
-    return posts.select(*cols).distinct()
+    pruned = posts.select(*cols)
+    return pruned if unique else pruned.distinct()
 
 
-def reaction_rows(interactions: DataFrame, columns: Sequence[str] = ()) -> DataFrame:
+def reaction_rows(interactions: DataFrame, columns: Sequence[str] = (), unique: bool = False) -> DataFrame:
     """Likes and comments with a non-null ``post_id``, once per ``interaction_id``.
 
     ``kind`` is returned normalised.  Copies are exact, so filtering before the
     de-duplication is equivalent and keeps the shuffle small, and ``distinct``
     over the pruned columns equals de-duplication by ``interaction_id`` while
-    planning as a hash aggregation on grouping keys only.  Whether the post
-    exists is not checked here; see :func:`counted_interactions`.
+    planning as a hash aggregation on grouping keys only.  ``unique=True`` (for
+    interactions already cleaned by ingestion) skips that shuffle.  Whether the
+    post exists is not checked here; see :func:`counted_interactions`.
     """
     extra = [c for c in columns if c not in ("interaction_id", "post_id", "kind")]
-    return (
+    rows = (
         interactions.where(F.col("post_id").isNotNull())
         .withColumn("kind", normalized_kind(F.col("kind")))
         .where(F.col("kind").isin(*COUNTED_KINDS))
         .select("interaction_id", "post_id", "kind", *extra)
-        .distinct()
     )
+    return rows if unique else rows.distinct()
 
 
 def hot_posts(interactions: DataFrame, min_rows: int = HOT_ROWS) -> DataFrame:
@@ -102,15 +105,17 @@ def attach_counts(post_rows: DataFrame, counts: DataFrame, names: Sequence[str])
 
 
 def post_engagement(
-    posts: DataFrame, interactions: DataFrame, post_columns: Sequence[str] = ()
+    posts: DataFrame, interactions: DataFrame, post_columns: Sequence[str] = (), unique: bool = False
 ) -> DataFrame:
     """``post_id, likes, comments, engagement`` for every distinct post, zeros included.
 
     ``post_columns`` (for example ``user_id`` or ``created_at``) are carried from
     the post rows.  Reactions on unknown posts fall away in the left join.
+    ``unique=True`` states that both tables are already free of repeated
+    deliveries (the ingestion outputs), which saves two de-duplication shuffles.
     """
-    base = distinct_posts(posts, post_columns)
-    counted = attach_counts(base, count_per_post(reaction_rows(interactions)), ["likes", "comments"])
+    base = distinct_posts(posts, post_columns, unique)
+    counted = attach_counts(base, count_per_post(reaction_rows(interactions, unique=unique)), ["likes", "comments"])
     return counted.select(
         "post_id",
         *[c for c in post_columns if c != "post_id"],

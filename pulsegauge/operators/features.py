@@ -154,6 +154,7 @@ def prior_engagement(
     hot_rows: int = HOT_ROWS,
     rows_per_bucket: int = 250_000,
     rows_per_salt: int = ROWS_PER_SALT,
+    unique: bool = False,
 ) -> DataFrame:
     """The author's interaction level before each post.
 
@@ -166,10 +167,11 @@ def prior_engagement(
     with hot posts (``hot_rows`` rows or more) split over tasks of about
     ``rows_per_salt`` rows each, and
     users with hot timelines get narrower time buckets (about
-    ``rows_per_bucket`` events each).
+    ``rows_per_bucket`` events each).  ``unique=True`` skips de-duplication for
+    tables already cleaned by ingestion.
     """
-    post_rows = distinct_posts(posts, ["user_id", "created_at"])
-    reactions = reaction_rows(interactions, ["user_id", "ts"]).where(F.col("ts").isNotNull())
+    post_rows = distinct_posts(posts, ["user_id", "created_at"], unique)
+    reactions = reaction_rows(interactions, ["user_id", "ts"], unique).where(F.col("ts").isNotNull())
     activity = _post_activity(interactions)
     hot = activity.where(F.col("rows") >= F.lit(hot_rows)).select(
         "post_id", F.ceil(F.col("rows") / F.lit(rows_per_salt)).cast("int").alias("_salts")
@@ -256,18 +258,20 @@ def feature_table(
     test_percent: int = 20,
     seed: int = 42,
     with_cutoff: bool = False,
+    unique: bool = False,
 ) -> DataFrame:
     """One model-ready row per post.
 
     ``post_id, content_length, prior_engagement, engagement, split, is_popular``
     (plus ``cutoff`` and ``created_at`` when ``with_cutoff``).  Content length and
     split are row functions of the de-duplicated posts, so only engagement and
-    prior engagement need joins.
+    prior engagement need joins.  ``unique=True`` skips de-duplication for
+    tables already cleaned by ingestion.
     """
     sized = posts.withColumn("content_length", code_point_length(F.col("content")))
-    eng = post_engagement(sized, interactions, ["created_at", "content_length"])
+    eng = post_engagement(sized, interactions, ["created_at", "content_length"], unique)
     base = train_test_split(eng, "post_id", test_percent, seed)
-    prior = prior_engagement(posts, interactions, "received").select("post_id", "prior_engagement")
+    prior = prior_engagement(posts, interactions, "received", unique=unique).select("post_id", "prior_engagement")
     joined = base.join(prior, "post_id", "left").withColumn(
         "prior_engagement", F.coalesce(F.col("prior_engagement"), F.lit(0.0))
     )

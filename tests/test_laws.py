@@ -54,3 +54,17 @@ def test_duplicate_report_adds_up(spark, odd_dir):
     assert rows["interactions"]["distinct_ids"] == t.interactions.select("interaction_id").distinct().count()
     for r in rows.values():
         assert r["repeated_rows"] == r["raw_rows"] - r["distinct_ids"]
+
+
+def test_clean_tables_give_the_same_results_without_deduplication(spark, odd_dir):
+    from pulsegauge.operators import features
+
+    t = read_tables(spark, odd_dir)
+    clean_posts = ingest.clean_posts(t.posts)
+    clean_inter = ingest.clean_interactions(t.interactions, t.posts)
+    raw = engagement.post_engagement(t.posts, t.interactions)
+    fast = engagement.post_engagement(clean_posts, clean_inter, unique=True)
+    assert raw.exceptAll(fast).count() == 0 and fast.exceptAll(raw).count() == 0
+    raw_f = features.feature_table(t.posts, t.interactions)
+    fast_f = features.feature_table(clean_posts, clean_inter, unique=True)
+    assert raw_f.exceptAll(fast_f).count() == 0 and fast_f.exceptAll(raw_f).count() == 0

@@ -223,14 +223,17 @@ def prior_engagement(
     )
 
 
-def median_cutoff(labelled: DataFrame, col: str = "engagement", split: str = "train") -> Column:
-    """Exact median of ``col`` over rows of ``split``, as a scalar-subquery column.
-
-    The subquery runs once and its value is shipped to tasks as a literal, so no
-    join or broadcast of a one-row table is needed.
+def median_cutoff(
+    labelled: DataFrame, col: str = "engagement", split: str = "train", quantile: float = 0.5
+) -> Column:
+    """Exact interpolated ``quantile`` (the median by default) of ``col`` over rows of ``split``.
+
+    Returned as a scalar-subquery column: the subquery runs once and its value
+    is shipped to tasks as a literal, so no join or broadcast of a one-row table
+    is needed.
     """
     train = labelled.where(F.col("split") == F.lit(split))
-    return train.agg(F.median(col).cast("double")).scalar()
+    return train.agg(F.percentile(col, quantile).cast("double")).scalar()
 
 
 def popularity_label(
@@ -238,17 +241,20 @@ def popularity_label(
     threshold: float | None = None,
     col: str = "engagement",
     cutoff_source: DataFrame | None = None,
+    quantile: float = 0.5,
 ) -> DataFrame:
     """Add ``is_popular`` = ``col`` strictly above a cutoff.
 
-    With ``threshold`` the cutoff is that number; otherwise it is the median of
-    training rows (``split == 'train'``) and is added as column ``cutoff``.
-    ``cutoff_source`` (default ``df``) is the narrowest table holding ``col`` and
-    ``split``, so the cutoff subquery does not recompute unrelated joins.
+    With ``threshold`` the cutoff is that number; otherwise it is the
+    ``quantile`` (default the median) of training rows (``split == 'train'``)
+    and is added as column ``cutoff``.  ``cutoff_source`` (default ``df``) is the
+    narrowest table holding ``col`` and ``split``, so the cutoff subquery does
+    not recompute unrelated joins.
     """
     if threshold is not None:
         return df.withColumn("is_popular", (F.col(col) > F.lit(threshold)).cast("int"))
-    labelled = df.withColumn("cutoff", median_cutoff(df if cutoff_source is None else cutoff_source, col))
+    source = df if cutoff_source is None else cutoff_source
+    labelled = df.withColumn("cutoff", median_cutoff(source, col, quantile=quantile))
     return labelled.withColumn("is_popular", (F.col(col) > F.col("cutoff")).cast("int"))
 
 

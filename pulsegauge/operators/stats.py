@@ -152,11 +152,16 @@ def mode_with_frequency(df: DataFrame, cols: Sequence[str] = METRICS, by: Sequen
     )
 
 
-def compare_distributions(df: DataFrame, x: str = "likes", y: str = "comments") -> DataFrame:
-    """Spread and shape of two metrics side by side, naming the wider and the more symmetric."""
+def compare_distributions(
+    df: DataFrame, x: str = "likes", y: str = "comments", by: Sequence[str] = ()
+) -> DataFrame:
+    """Spread and shape of two metrics side by side, naming the wider and the more symmetric.
+
+    One row, or one row per group of ``by``.
+    """
     stats = ["q1", "q3", "stddev", "min_value", "max_value", "skewness"]
     needed = sorted({a for s in stats for a in _NEEDS[s]})
-    wide = df.agg(*[_aggregate(a, c, 4).alias(f"{c}${a}") for c in (x, y) for a in needed])
+    wide = df.groupBy(*by).agg(*[_aggregate(a, c, 4).alias(f"{c}${a}") for c in (x, y) for a in needed])
 
     def pick(a: Column, b: Column, a_wins: Column, b_wins: Column) -> Column:
         return (
@@ -169,6 +174,7 @@ def compare_distributions(df: DataFrame, x: str = "likes", y: str = "comments")
     sx, sy = _stat("stddev", x, 1.5), _stat("stddev", y, 1.5)
     kx, ky = F.abs(_stat("skewness", x, 1.5)), F.abs(_stat("skewness", y, 1.5))
     return wide.select(
+        *by,
         _stat("iqr", x, 1.5).alias(f"{x}_iqr"),
         _stat("iqr", y, 1.5).alias(f"{y}_iqr"),
         sx.alias(f"{x}_stddev"),

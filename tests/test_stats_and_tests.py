@@ -123,3 +123,22 @@ def test_t_tail_against_normal_limit():
         assert t_two_sided_p(t, 1e9) == pytest.approx(math.erfc(t / math.sqrt(2)), rel=1e-6)
     assert t_two_sided_p(0.0, 10) == 1.0
     assert t_two_sided_p(None, 10) is None
+
+
+def test_compare_distributions_per_group(spark):
+    rows = [(i, i % 2, v, c) for i, (v, c) in enumerate(zip(LIKES * 2, COMMENTS * 2))]
+    df = spark.createDataFrame(rows, "post_id long, g long, likes long, comments long")
+    whole = stats.compare_distributions(df.where("g = 0")).first()
+    per = {r["g"]: r for r in stats.compare_distributions(df, by=["g"]).collect()}
+    assert set(per) == {0, 1}
+    assert per[0]["likes_stddev"] == pytest.approx(whole["likes_stddev"])
+    assert per[0]["wider"] == whole["wider"]
+
+
+def test_label_at_another_quantile(spark):
+    from pulsegauge.operators import features
+
+    rows = [(i, i, "train") for i in range(1, 11)] + [(11, 100, "test")]
+    df = spark.createDataFrame(rows, "post_id long, engagement long, split string")
+    got = {r["post_id"]: (r["cutoff"], r["is_popular"]) for r in features.popularity_label(df, quantile=0.9).collect()}
+    assert got[10] == (pytest.approx(9.1), 1) and got[9] == (pytest.approx(9.1), 0)

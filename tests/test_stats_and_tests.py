@@ -142,3 +142,20 @@ def test_label_at_another_quantile(spark):
     df = spark.createDataFrame(rows, "post_id long, engagement long, split string")
     got = {r["post_id"]: (r["cutoff"], r["is_popular"]) for r in features.popularity_label(df, quantile=0.9).collect()}
     assert got[10] == (pytest.approx(9.1), 1) and got[9] == (pytest.approx(9.1), 0)
+
+
+def test_grouped_statistics_equal_per_group_filters(spark):
+    rows = [(i, i % 3, v, c) for i, (v, c) in enumerate(zip(LIKES * 3, COMMENTS * 3))]
+    df = spark.createDataFrame(rows, "post_id long, g long, likes long, comments long")
+    dist = stats.value_distribution(df, by=["g"]).collect()
+    for g in (0, 1, 2):
+        for metric in ("likes", "comments"):
+            share = sum(r["share"] for r in dist if r["g"] == g and r["metric"] == metric)
+            assert share == pytest.approx(1.0)
+    wanted = ["n", "mean", "median", "mode", "stddev", "skewness"]
+    grouped = {(r["g"], r["metric"]): r for r in stats.profile(df, wanted, by=["g"]).collect()}
+    for g in (0, 1, 2):
+        single = {r["metric"]: r for r in stats.profile(df.where(f"g = {g}"), wanted).collect()}
+        for metric, r in single.items():
+            for col in wanted:
+                assert grouped[(g, metric)][col] == pytest.approx(r[col])

@@ -110,18 +110,35 @@ def post_engagement(
     """``post_id, likes, comments, engagement`` for every distinct post, zeros included.
 
     ``post_columns`` (for example ``user_id`` or ``created_at``) are carried from
-    the post rows.  Reactions on unknown posts fall away in the left join.
-    ``unique=True`` states that both tables are already free of repeated
-    deliveries (the ingestion outputs), which saves two de-duplication shuffles.
+    the post rows.  Post rows (flag 1) and de-duplicated reaction rows (flag 0)
+    are unioned and aggregated once by ``post_id``: the flag keeps posts only,
+    so reactions on unknown posts fall away, repeated deliveries of a post
+    collapse (they are identical, so ``max`` of each column is the value), and
+    the counts come out of the same partially aggregated shuffle - no separate
+    de-duplication of posts and no join.  ``unique=True`` states that the
+    interactions are already free of repeated deliveries (the ingestion
+    output), which saves their de-duplication shuffle.
     """
-    base = distinct_posts(posts, post_columns, unique)
-    counted = attach_counts(base, count_per_post(reaction_rows(interactions, unique=unique)), ["likes", "comments"])
-    return counted.select(
+    cols = [c for c in post_columns if c != "post_id"]
+    zero = F.lit(0)
+    post_side = posts.select(
+        "post_id", *cols, F.lit(1).alias("_post"), zero.alias("_like"), zero.alias("_comment")
+    )
+    reactions = reaction_rows(interactions, unique=unique).select(
         "post_id",
-        *[c for c in post_columns if c != "post_id"],
-        "likes",
-        "comments",
-        (F.col("likes") + F.col("comments")).alias("engagement"),
+        *[F.lit(None).cast(posts.schema[c].dataType).alias(c) for c in cols],
+        zero.alias("_post"),
+        (F.col("kind") == LIKE).cast("int").alias("_like"),
+        (F.col("kind") == COMMENT).cast("int").alias("_comment"),
+    )
+    merged = post_side.unionByName(reactions).groupBy("post_id").agg(
+        F.max("_post").alias("_post"),
+        *[F.max(c).alias(c) for c in cols],
+        F.sum("_like").cast("long").alias("likes"),
+        F.sum("_comment").cast("long").alias("comments"),
+    )
+    return merged.where(F.col("_post") == 1).select(
+        "post_id", *cols, "likes", "comments", (F.col("likes") + F.col("comments")).alias("engagement")
     )
 
 

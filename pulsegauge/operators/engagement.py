@@ -7,10 +7,10 @@ A reaction counts when its kind, trimmed and lower-cased, is ``like`` or
 Plan shape (designed for a hot post holding a large share of all reactions):
 
 1. filter kinds and prune to three columns before any shuffle (pushed to the scan);
-2. de-duplicate on ``interaction_id`` - a shuffle on a near-unique key, so it is balanced;
-3. count per ``post_id`` with partial (map-side) aggregation, so a hot post
-   contributes one row per map task instead of all its reactions;
-4. left-join the small per-post counts to the distinct posts.
+2. de-duplicate on the pruned columns - a shuffle on a near-unique key, so it is balanced;
+3. union the post rows and the reaction rows and aggregate once by ``post_id`` with partial
+   (map-side) aggregation: a hot post contributes one row per map task, repeated posts
+   collapse, reactions on unknown posts fall away, and no join is needed.
 """
 
 from __future__ import annotations

@@ -88,22 +88,6 @@ def counted_interactions(
     return join_posts(reaction_rows(interactions, columns), known, interactions, "left_semi", min_rows)
 
 
-def count_per_post(reactions: DataFrame) -> DataFrame:
-    """``likes`` and ``comments`` per ``post_id`` from de-duplicated reaction rows."""
-    return reactions.groupBy("post_id").agg(
-        F.count_if(F.col("kind") == LIKE).alias("likes"),
-        F.count_if(F.col("kind") == COMMENT).alias("comments"),
-    )
-
-
-def attach_counts(post_rows: DataFrame, counts: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Left-join per-post counts, turning missing counts into 0."""
-    joined = post_rows.join(counts, "post_id", "left")
-    for name in names:
-        joined = joined.withColumn(name, F.coalesce(F.col(name), F.lit(0)).cast("long"))
-    return joined
-
-
 def post_engagement(
     posts: DataFrame, interactions: DataFrame, post_columns: Sequence[str] = (), unique: bool = False
 ) -> DataFrame:
@@ -142,13 +126,25 @@ def post_engagement(
     )
 
 
+def with_post_rows(posts: DataFrame, rows: DataFrame, zero_columns: Sequence[str]) -> DataFrame:
+    """Union post rows (``_post`` = 1, ``zero_columns`` = 0) with per-post rows (``_post`` = 0).
+
+    Aggregating the union by ``post_id`` and keeping groups whose ``max(_post)``
+    is 1 gives one row per existing post, zeros included, without a join.
+    """
+    post_side = posts.select(
+        "post_id", F.lit(1).alias("_post"), *[F.lit(0).cast(rows.schema[c].dataType).alias(c) for c in zero_columns]
+    )
+    return post_side.unionByName(rows.select("post_id", F.lit(0).alias("_post"), *zero_columns))
+
+
 def distinct_engagers_per_post(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     """Distinct non-null actors per post: ``engagers``, ``likers``, ``commenters``.
 
     Distinct (post, actor) pairs do not depend on repeated deliveries, so no
     de-duplication by ``interaction_id`` is needed.  The first aggregation is keyed
-    by (post, actor), which spreads a hot post over many tasks; the second is
-    partially aggregated per task.
+    by (post, actor), which spreads a hot post over many tasks; the second is a
+    union aggregation with the post rows, partially aggregated per task.
     """
     pairs = (
         interactions.where(F.col("post_id").isNotNull() & F.col("user_id").isNotNull())
@@ -159,15 +155,15 @@ def distinct_engagers_per_post(posts: DataFrame, interactions: DataFrame) -> Dat
             F.max((F.col("kind") == LIKE).cast("int")).alias("liked"),
             F.max((F.col("kind") == COMMENT).cast("int")).alias("commented"),
         )
+        .withColumn("engaged", F.lit(1))
     )
-    per_post = pairs.groupBy("post_id").agg(
-        F.count(F.lit(1)).alias("engagers"),
-        F.sum("liked").alias("likers"),
-        F.sum("commented").alias("commenters"),
+    merged = with_post_rows(posts, pairs, ["engaged", "liked", "commented"]).groupBy("post_id").agg(
+        F.max("_post").alias("_post"),
+        F.sum("engaged").cast("long").alias("engagers"),
+        F.sum("liked").cast("long").alias("likers"),
+        F.sum("commented").cast("long").alias("commenters"),
     )
-    return attach_counts(
-        distinct_posts(posts), per_post, ["engagers", "likers", "commenters"]
-    ).select("post_id", "engagers", "likers", "commenters")
+    return merged.where(F.col("_post") == 1).select("post_id", "engagers", "likers", "commenters")
 
 
 def approx_distinct_engagers_per_post(
@@ -176,15 +172,20 @@ def approx_distinct_engagers_per_post(
     """HyperLogLog++ estimate of distinct actors per post, for very large data.
 
     Each task keeps one fixed-size sketch per post, so memory does not grow with
-    the number of actors of a hot post.  Posts without engagers get an exact 0.
+    the number of actors of a hot post.  Post rows carry a null actor, which the
+    sketch ignores, so one aggregation yields every post and posts without
+    engagers get an exact 0.
     """
-    per_post = (
+    actors = (
         interactions.where(F.col("post_id").isNotNull() & F.col("user_id").isNotNull())
         .where(normalized_kind(F.col("kind")).isin(*COUNTED_KINDS))
-        .groupBy("post_id")
-        .agg(F.approx_count_distinct("user_id", rsd).alias("engagers"))
+        .select("post_id", "user_id")
+    )
+    post_side = posts.select("post_id", F.lit(1).alias("_post"), F.lit(None).cast("long").alias("user_id"))
+    merged = post_side.unionByName(actors.withColumn("_post", F.lit(0))).groupBy("post_id").agg(
+        F.max("_post").alias("_post"), F.approx_count_distinct("user_id", rsd).alias("engagers")
     )
-    return attach_counts(distinct_posts(posts), per_post, ["engagers"]).select("post_id", "engagers")
+    return merged.where(F.col("_post") == 1).select("post_id", "engagers")
 
 
 def author_engagement_summary(posts: DataFrame, interactions: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulsegauge.functions.columns import COMMENT, LIKE
-from pulsegauge.operators.engagement import attach_counts, distinct_posts, reaction_rows
+from pulsegauge.operators.engagement import with_post_rows, reaction_rows
 
 DEFAULT_AS_OF = dt.datetime(2025, 9, 1, tzinfo=dt.timezone.utc)
 
@@ -34,19 +34,28 @@ def engagement_snapshot_as_of(
     ``late_after`` counts the post's interactions that happened by ``as_of``
     (non-null ``ts``) but were ingested after it.  Both counts come from one
     pass: the scan keeps rows ingested by ``as_of`` or timed by it (filters
-    pushed to Parquet), then one partially aggregated count per post.
+    pushed to Parquet), then one union aggregation with the existing posts.
     """
     cut = _instant(as_of)
-    known_posts = distinct_posts(posts.where(F.col("ingested_at") <= cut))
+    known_posts = posts.where(F.col("ingested_at") <= cut).select("post_id")
     relevant = interactions.where((F.col("ingested_at") <= cut) | (F.col("ts") <= cut))
     rows = reaction_rows(relevant, ["ts", "ingested_at"])
     in_store = F.col("ingested_at") <= cut
-    counts = rows.groupBy("post_id").agg(
-        F.count_if(in_store & (F.col("kind") == LIKE)).alias("likes"),
-        F.count_if(in_store & (F.col("kind") == COMMENT)).alias("comments"),
-        F.count_if(~in_store & (F.col("ts") <= cut)).alias("late_after"),
+    flags = rows.select(
+        "post_id",
+        (in_store & (F.col("kind") == LIKE)).cast("int").alias("likes"),
+        (in_store & (F.col("kind") == COMMENT)).cast("int").alias("comments"),
+        (~in_store & (F.col("ts") <= cut)).cast("int").alias("late_after"),
+    )
+    # One union aggregation with the existing posts: counts, zeros and the
+    # existence check together, partially aggregated per task, no join.
+    merged = with_post_rows(known_posts, flags, ["likes", "comments", "late_after"]).groupBy("post_id").agg(
+        F.max("_post").alias("_post"),
+        F.sum("likes").cast("long").alias("likes"),
+        F.sum("comments").cast("long").alias("comments"),
+        F.sum("late_after").cast("long").alias("late_after"),
     )
-    return attach_counts(known_posts, counts, ["likes", "comments", "late_after"]).select(
+    return merged.where(F.col("_post") == 1).select(
         "post_id",
         "likes",
         "comments",

@@ -133,7 +133,7 @@ def engagement_stats_by_country(spark: SparkSession, data_dir: str) -> DataFrame
     """Centre, spread and shape of likes and comments per author country (null is a group)."""
     t = read_tables(spark, data_dir)
     eng = segments.with_author_country(
-        eng_ops.post_engagement(t.posts, t.interactions, ["user_id"]), t.accounts
+        eng_ops.post_engagement(t.posts, t.interactions, ["user_id"]), t.accounts, segments.hot_authors(t.posts)
     )
     cols = ["n_posts", "mean", "median", "q1", "q3", "stddev", "skewness", "min_value", "max_value"]
     return stats.profile(eng, cols, by=["country"])
@@ -150,7 +150,7 @@ def engagement_stats_by_verified(spark: SparkSession, data_dir: str) -> DataFram
     """Likes and comments per post for verified authors, other authors and authors without an account."""
     t = read_tables(spark, data_dir)
     eng = segments.with_author_group(
-        eng_ops.post_engagement(t.posts, t.interactions, ["user_id"]), t.accounts
+        eng_ops.post_engagement(t.posts, t.interactions, ["user_id"]), t.accounts, segments.hot_authors(t.posts)
     )
     cols = ["n_posts", "mean", "median", "stddev", "share_at_least_4"]
     return stats.profile(eng, cols, by=["author_group"], at_least=4)
@@ -214,7 +214,7 @@ def correlation_test_by_country(spark: SparkSession, data_dir: str) -> DataFrame
     """Pearson correlation and t-test of likes and comments per author country."""
     t = read_tables(spark, data_dir)
     eng = segments.with_author_country(
-        eng_ops.post_engagement(t.posts, t.interactions, ["user_id"]), t.accounts
+        eng_ops.post_engagement(t.posts, t.interactions, ["user_id"]), t.accounts, segments.hot_authors(t.posts)
     )
     return inference.correlation_test(eng, by=["country"])
 

@@ -1,2 +1,12 @@
-"""DataFrame operators: engagement, statistics, outliers, inference, features,
-the popularity model, its evaluation and data-quality checks."""
+"""DataFrame operators.
+
+* ``engagement`` - counted reactions, per-post engagement, distinct engagers, author summary, top posts.
+* ``stats`` - centre, spread and shape of per-post counts, in one aggregation per profile.
+* ``outliers`` - Tukey fences from exact quartiles and a fixed cutoff.
+* ``inference`` - Pearson correlation and paired, Student and Welch t-tests.
+* ``features`` - content length, split, point-in-time prior engagement, labels, the feature table.
+* ``model`` and ``evaluation`` - the popularity logistic regression and its held-out metrics.
+* ``segments`` - author country, author group and month of publication.
+* ``validation`` and ``snapshot`` - data-quality checks and engagement as known at a moment.
+* ``skew`` - joins to one-row-per-key tables with hot keys split over several tasks.
+"""

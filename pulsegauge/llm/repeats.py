@@ -35,7 +35,7 @@ PIECES = LENGTH - 7  # 8-byte pieces in a string
 BUCKET_BYTES = 1_500_000
 TARGET_BYTES = 16_000_000
 # Text that a task turns into fragments at once, and before it sends them off.
-CHUNK_BYTES, SEND_BYTES = 2_000_000, 16_000_000
+CHUNK_BYTES, SEND_BYTES = 1_000_000, 14_000_000
 
 _ODD = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93)]
 
@@ -61,22 +61,26 @@ def fragments(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts, last + LENGTH, smallest[starts]
 
 
+def _compress(data: bytes, level: int) -> bytes:
+    body = pa.Codec("zstd", compression_level=level).compress(data, asbytes=True)
+    return struct.pack("<II", len(data), len(body)) + body
+
+
 def _pack(columns: list[np.ndarray], text: bytes) -> bytes:
-    """Integer columns as differences, then the text, compressed together."""
-    parts = [struct.pack("<I", len(columns[0]))]
-    parts += [np.diff(column, prepend=column.dtype.type(0)).tobytes() for column in columns]
-    data = b"".join([*parts, text])
-    return struct.pack("<I", len(data)) + pa.compress(data, codec="zstd", asbytes=True)
+    """Integer columns as differences, and text, each compressed on its own, which suits them best."""
+    changes = [np.diff(column, prepend=column.dtype.type(0)).tobytes() for column in columns]
+    return b"".join([*(_compress(change, 1) for change in changes), _compress(text, 6)])
 
 
 def _unpack(data: bytes, kinds: tuple[type, ...]) -> tuple[list[np.ndarray], bytes]:
-    data = pa.decompress(data[4:], struct.unpack_from("<I", data)[0], codec="zstd", asbytes=True)
-    (count,), at, columns = struct.unpack_from("<I", data), 4, []
-    for kind in kinds:
-        column = np.frombuffer(data, kind, count, at)
-        columns.append(np.cumsum(column, dtype=kind))
-        at += column.nbytes
-    return columns, data[at:]
+    parts, at = [], 0
+    while at < len(data):
+        size, packed_size = struct.unpack_from("<II", data, at)
+        body = memoryview(data)[at + 8 : at + 8 + packed_size]
+        parts.append(pa.decompress(body, size, codec="zstd", asbytes=True))
+        at += 8 + packed_size
+    columns = [np.cumsum(np.frombuffer(part, kind), dtype=kind) for part, kind in zip(parts, kinds)]
+    return columns, parts[-1]
 
 
 # Document, stamp of its text, start and length of a fragment or range.

@@ -167,12 +167,12 @@ def distinct_engagers_per_post(posts: DataFrame, interactions: DataFrame) -> Dat
 
 
 def approx_distinct_engagers_per_post(
-    posts: DataFrame, interactions: DataFrame, rsd: float = 0.02
+    posts: DataFrame, interactions: DataFrame, lg_k: int = 12
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct actors per post, for very large data.
+    """HyperLogLog estimate of distinct actors per post, for very large data.
 
-    Each task keeps one fixed-size sketch per post, so memory does not grow with
-    the number of actors of a hot post.  Post rows carry a null actor, which the
+    Each task keeps one sketch per post: small for few actors, and at most
+    ``2 ** lg_k`` registers however many there are.  Post rows carry a null actor, which the
     sketch ignores, so one aggregation yields every post and posts without
     engagers get an exact 0.
     """
@@ -183,7 +183,7 @@ def approx_distinct_engagers_per_post(
     )
     post_side = posts.select("post_id", F.lit(1).alias("_post"), F.lit(None).cast("long").alias("user_id"))
     merged = post_side.unionByName(actors.withColumn("_post", F.lit(0))).groupBy("post_id").agg(
-        F.max("_post").alias("_post"), F.approx_count_distinct("user_id", rsd).alias("engagers")
+        F.max("_post").alias("_post"), F.hll_sketch_estimate(F.hll_sketch_agg("user_id", F.lit(lg_k))).alias("engagers")
     )
     return merged.where(F.col("_post") == 1).select("post_id", "engagers")
 

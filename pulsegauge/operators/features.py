@@ -232,8 +232,9 @@ def median_cutoff(
     is shipped to tasks as a literal, so no join or broadcast of a one-row table
     is needed.
     """
-    train = labelled.where(F.col("split") == F.lit(split))
-    return train.agg(F.percentile(col, quantile).cast("double")).scalar()
+    # A condition inside the aggregate, unlike a filter, leaves the shuffle of ``labelled`` reusable.
+    value = F.when(F.col("split") == F.lit(split), F.col(col))
+    return labelled.agg(F.percentile(value, quantile).cast("double")).scalar()
 
 
 def popularity_label(

@@ -86,12 +86,12 @@ def _mean_difference(method: str) -> tuple[Column, Column, Column]:
         est = F.col("mean_d")
         se = F.sqrt(F.col("var_d") / n)
         ok = valid_n & (F.col("var_d") > 0)
-        return est, F.when(ok, est / se), F.when(valid_n, n - 1)
+        return est, F.when(ok, est / se), n - 1
     est = F.col("mean_x") - F.col("mean_y")
     if method == "student":
         sp2 = ((n - 1) * F.col("var_x") + (n - 1) * F.col("var_y")) / (2 * n - 2)
         ok = valid_n & (sp2 > 0)
-        return est, F.when(ok, est / F.sqrt(sp2 * (F.lit(2.0) / n))), F.when(valid_n, 2 * n - 2)
+        return est, F.when(ok, est / F.sqrt(sp2 * (F.lit(2.0) / n))), 2 * n - 2
     if method == "welch":
         a = F.col("var_x") / n
         b = F.col("var_y") / n

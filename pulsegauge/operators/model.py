@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import VectorAssembler
@@ -19,6 +20,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 FEATURES = ("content_length", "prior_engagement")
+# A finite optimum curves the mean loss by more than this in every direction.
+LEAST_CURVATURE = 1e-6
 
 
 class SingleClassError(ValueError):
@@ -87,9 +90,33 @@ def fit_popularity_model(
             )
         if summary.totalIterations >= max_iter:
             raise NoFiniteOptimumError(f"the fit did not converge within {max_iter} iterations")
+        curvature = least_curvature(train, coefficients)
+        if curvature < LEAST_CURVATURE:
+            raise NoFiniteOptimumError(
+                f"the loss is flat in one direction (curvature {curvature:.3g}): a feature separates part of the classes"
+            )
     return model
 
 
+def least_curvature(train: DataFrame, coefficients: dict[str, float]) -> float:
+    """Smallest eigenvalue per row of the information matrix of the standardised features.
+
+    Near 0 the loss does not change along some direction, so the solver stopped
+    somewhere on the way to infinity.  Constant features are left out.
+    """
+    names = [name for name in coefficients if name != "intercept"]
+    moments = train.agg(*(f(F.col(name).cast("double")) for name in names for f in (F.avg, F.stddev_pop))).first()
+    scaled = [F.lit(1.0)]
+    for i, name in enumerate(names):
+        if moments[2 * i + 1]:
+            scaled.append((F.col(name) - F.lit(moments[2 * i])) / F.lit(moments[2 * i + 1]))
+    probability = probability_column(coefficients)
+    weight = probability * (F.lit(1.0) - probability)
+    size = len(scaled)
+    cells = train.agg(*(F.avg(weight * a * b) for a in scaled for b in scaled)).first()
+    return float(np.linalg.eigvalsh(np.array(cells, float).reshape(size, size))[0])
+
+
 def _lr_stage(model: PipelineModel) -> LogisticRegressionModel:
     for stage in model.stages:
         if isinstance(stage, LogisticRegressionModel):

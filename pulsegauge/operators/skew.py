@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 HOT_ROWS = 1_000_000
 # Rows of a hot key that one task receives after the split.
 ROWS_PER_SALT = 250_000
+# Groups that rows with a null key are divided into.
+NULL_SALTS = 1 << 20
 
 
 def hot_keys(
@@ -58,7 +60,10 @@ def split_hot_join(
             "_salt",
             F.when(
                 F.col("_salts").isNotNull(), F.pmod(F.xxhash64(F.col(salt_source)), F.col("_salts")).cast("int")
-            ).otherwise(F.lit(0)),
+            )
+            # Null keys match nothing, so any salt spreads them and the other side needs no copies.
+            .when(F.col(key).isNull(), F.pmod(F.xxhash64(F.col(salt_source)), F.lit(NULL_SALTS)).cast("int"))
+            .otherwise(F.lit(0)),
         )
         .drop("_salts")
     )

@@ -290,9 +290,8 @@ def feature_table(spark: SparkSession, data_dir: str, out_dir: str | None = None
 
 def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts and popular share per split, to check the label before training."""
-    t = read_tables(spark, data_dir)
-    feats = features.feature_table(t.posts, t.interactions)
-    return feats.groupBy("split").agg(
+    labelled = popularity_label_median(spark, data_dir)
+    return labelled.groupBy("split").agg(
         F.count(F.lit(1)).alias("posts"), F.count_if(F.col("is_popular") == 1).alias("popular")
     ).withColumn("popular_share", F.col("popular") / F.col("posts"))
 

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import os
+import time
+import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -10,9 +12,10 @@ from pyspark.sql import functions as F
 
 from pulsegauge.operators import engagement as eng_ops
 from pulsegauge.operators import evaluation, features, model, outliers, segments, stats
-from pulsegauge.session import new_run_dir
+from pulsegauge.session import new_run_dir, shared_dir
 from pulsegauge.sources import read_tables
 
+MODEL_LOG_SCHEMA = "saved long, path string"
 PROFILE_STATS = [
     "n_posts", "mean", "median", "mode", "q1", "q3", "iqr", "stddev", "min_value", "max_value",
     "value_range", "skewness", "lower_fence", "upper_fence",
@@ -168,6 +171,7 @@ def run_popularity_model_report(
 ) -> tuple[DataFrame, TrainedModel]:
     """:func:`popularity_model_report` plus the trained model (with its saved path)."""
     trained = train_popularity_model(spark, data_dir, out_dir)
+    log_model(spark, data_dir, trained.model_path)
     pred_path = os.path.join(trained.out, "test_predictions")
     trained.test_predictions().select("post_id", "is_popular", "probability", "prediction").write.parquet(
         pred_path
@@ -218,13 +222,33 @@ def score_posts(spark: SparkSession, data_dir: str, model_path: str, out_dir: st
     return spark.read.parquet(path)
 
 
+def _model_log(spark: SparkSession, data_dir: str) -> str:
+    key = uuid.uuid5(uuid.NAMESPACE_URL, os.path.abspath(data_dir)).hex[:16]
+    return os.path.join(shared_dir(spark), "pulsegauge", "saved_models", key)
+
+
+def log_model(spark: SparkSession, data_dir: str, model_path: str) -> None:
+    """Remember the model that was trained on ``data_dir``, for later scoring."""
+    record = spark.createDataFrame([(time.time_ns(), model_path)], MODEL_LOG_SCHEMA)
+    record.coalesce(1).write.mode("append").json(_model_log(spark, data_dir))
+
+
+def saved_model(spark: SparkSession, data_dir: str) -> str | None:
+    """Path of the newest model trained on ``data_dir``; None when there is none."""
+    log = _model_log(spark, data_dir)
+    # Appending no rows creates the log folder on first use, on any file system.
+    spark.createDataFrame([], MODEL_LOG_SCHEMA).write.mode("append").json(log)
+    newest = spark.read.schema(MODEL_LOG_SCHEMA).json(log).orderBy(F.desc("saved")).first()
+    return newest["path"] if newest else None
+
+
 def score_posts_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score every post with the model saved by the popularity report.
 
-    The model folder is taken from the session setting ``pulsegauge.model.path``;
-    when it is not set, the popularity report is run first to train and save one.
+    The session setting ``pulsegauge.model.path`` can name another model.  Only
+    when there is none at all, the report is run first to train and save one.
     """
-    path = spark.conf.get("pulsegauge.model.path", None)
+    path = spark.conf.get("pulsegauge.model.path", None) or saved_model(spark, data_dir)
     if not path:
         path = run_popularity_model_report(spark, data_dir)[1].model_path
     return score_posts(spark, data_dir, path)

@@ -1,46 +1,34 @@
 """Per-post like and comment counts, maintained from the interactions stream.
 
-Plan: normalise and filter kinds, drop repeated deliveries, then a streaming
-aggregation by post in update mode.  Each micro-batch's changed rows are
-appended to a table folder ``batch_id=<n>``; the current count of a post is its
-row from the latest batch, and reading keeps only posts that exist.  Every so
-many batches the current table is written as a snapshot (logged in
-``_snapshot_log``), so a reader combines the latest snapshot with the batches
-after it instead of scanning every batch.
-
-Repeated deliveries are exact copies, so they share ``ingested_at``.  With a
-watermark on ``ingested_at``, de-duplicating on ``(interaction_id,
-ingested_at)`` keeps each id in the state store only until the watermark passes
-it, so the de-duplication state stays bounded while reactions of any age
-(``ts`` far in the past) still count.
+Every micro-batch drops the reactions that were counted before, appends the ids
+of the new ones to ``counted/`` and their number per post to ``changes/``.  Copies
+of a delivery share ``ingested_at``, so a batch is compared only with the ids of
+the ingestion days that it holds itself.  There is no watermark: a reaction
+counts however late it comes, and no state grows in memory.
+
+Both tables are divided by batch.  A batch that is run again after a restart
+writes another ``attempt``; it ignores its own earlier ids, and readers take the
+newest attempt of each batch.  From time to time the sums so far are written as
+a snapshot (logged in ``_snapshot_log``), so that readers do not go through all
+batches.
 """
 
 from __future__ import annotations
 
 import os
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegauge.functions.columns import COMMENT, LIKE
+from pulsegauge.functions.columns import COMMENT, LIKE, utc_date
 from pulsegauge.streaming.source import known_posts_only, reaction_stream, read_interaction_stream
 
 
-def count_stream(stream: DataFrame, dedup_delay: str = "1 hour") -> DataFrame:
-    """Running ``likes, comments, engagement`` per post id (update mode)."""
-    rows = (
-        reaction_stream(stream)
-        .withWatermark("ingested_at", dedup_delay)
-        .dropDuplicates(["interaction_id", "ingested_at"])
-    )
-    return rows.groupBy("post_id").agg(
-        F.count_if(F.col("kind") == LIKE).alias("likes"),
-        F.count_if(F.col("kind") == COMMENT).alias("comments"),
-    ).withColumn("engagement", F.col("likes") + F.col("comments"))
-
-
-COUNT_SCHEMA = "post_id long, likes long, comments long, engagement long"
+COUNT_SCHEMA = "post_id long, likes long, comments long"
+CHANGE_SCHEMA = COUNT_SCHEMA + ", batch_id long, attempt long"
+COUNTED_SCHEMA = "interaction_id long, day date, batch_id long, attempt long"
 SNAPSHOT_LOG_SCHEMA = "upto long, path string"
 
 
@@ -51,23 +39,28 @@ def _latest_snapshot(spark: SparkSession, table_path: str):
     return rows[0] if rows else None
 
 
+def _create(spark: SparkSession, table_path: str) -> None:
+    """Empty first writes create the folders, so they can be read before any batch lands."""
+    for name, schema in (("counted", "interaction_id long"), ("changes", COUNT_SCHEMA)):
+        keys = "batch_id=-1/attempt=0" + ("/day=1970-01-01" if name == "counted" else "")
+        spark.createDataFrame([], schema).write.mode("append").parquet(os.path.join(table_path, name, keys))
+
+
 def _latest_rows(spark: SparkSession, table_path: str) -> DataFrame:
-    """The newest row of every post id: latest snapshot plus the batches after it."""
+    """Counts per post id: the latest snapshot and the changes of all batches after it."""
     snap = _latest_snapshot(spark, table_path)
     upto = int(snap["upto"]) if snap else -1
-    # Partition pruning on batch_id skips the batches the snapshot already holds.
     changes = (
-        spark.read.schema(COUNT_SCHEMA + ", batch_id long")
-        .parquet(table_path)
-        .where(F.col("batch_id") > F.lit(upto))
+        spark.read.schema(CHANGE_SCHEMA)
+        .parquet(os.path.join(table_path, "changes"))
+        .where(F.col("batch_id") > F.lit(upto))  # prunes the folders that the snapshot holds
     )
+    # One row per batch after the snapshot.
+    newest = changes.groupBy("batch_id").agg(F.max("attempt").alias("attempt"))
+    rows = changes.join(F.broadcast(newest), ["batch_id", "attempt"]).select("post_id", "likes", "comments")
     if snap:
-        base = spark.read.schema(COUNT_SCHEMA).parquet(snap["path"]).withColumn("batch_id", F.lit(upto))
-        changes = base.unionByName(changes.select(*base.columns))
-    latest = F.max_by(F.struct("likes", "comments", "engagement"), F.col("batch_id"))
-    return changes.groupBy("post_id").agg(latest.alias("c")).select(
-        "post_id", "c.likes", "c.comments", "c.engagement"
-    )
+        rows = rows.unionByName(spark.read.schema(COUNT_SCHEMA).parquet(snap["path"]))
+    return rows.groupBy("post_id").agg(F.sum("likes").alias("likes"), F.sum("comments").alias("comments"))
 
 
 def compact(spark: SparkSession, table_path: str, upto: int) -> str:
@@ -80,11 +73,25 @@ def compact(spark: SparkSession, table_path: str, upto: int) -> str:
     return path
 
 
+def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Count the reactions of a batch that no earlier batch has counted."""
+    attempt = time.time_ns()
+    rows = batch.dropDuplicates(["interaction_id"]).withColumn("day", utc_date(F.col("ingested_at")))
+    days = [row["day"] for row in batch.select(utc_date(F.col("ingested_at")).alias("day")).distinct().collect()]
+    counted = os.path.join(table_path, "counted")
+    earlier = spark.read.schema(COUNTED_SCHEMA).parquet(counted).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
+    new = rows.join(earlier.select("interaction_id"), "interaction_id", "left_anti")
+    place = f"batch_id={batch_id}/attempt={attempt}"
+    # Both are computed from earlier batches only, so their order does not matter.
+    new.groupBy("post_id").agg(
+        F.count_if(F.col("kind") == LIKE).alias("likes"), F.count_if(F.col("kind") == COMMENT).alias("comments")
+    ).write.parquet(os.path.join(table_path, "changes", place))
+    new.select("interaction_id", "day").write.partitionBy("day").parquet(os.path.join(counted, place))
+
+
 def _batch_writer(spark: SparkSession, table_path: str, compact_every: int):
     def write(batch: DataFrame, batch_id: int) -> None:
-        # A replayed batch (after a restart) appends the same rows again; readers
-        # take one row of the newest batch per post, so the copies change nothing.
-        batch.write.mode("append").parquet(os.path.join(table_path, f"batch_id={batch_id}"))
+        count_batch(spark, batch, batch_id, table_path)
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             compact(spark, table_path, batch_id)
 
@@ -108,12 +115,11 @@ def start_engagement_stream(
     ``available_now`` processes everything present and stops (a restartable
     catch-up run); otherwise the query keeps running every 10 seconds.
     """
-    # An empty first write creates the table folder, so it can be read before any batch lands.
-    spark.createDataFrame([], COUNT_SCHEMA).write.mode("append").parquet(os.path.join(table_path, "batch_id=-1"))
+    _create(spark, table_path)
     stream = read_interaction_stream(spark, interactions_path, max_files_per_trigger=max_files_per_trigger)
     writer = (
-        count_stream(stream)
-        .writeStream.outputMode("update")
+        reaction_stream(stream)
+        .writeStream.outputMode("append")
         .option("checkpointLocation", checkpoint_path)
         .foreachBatch(_batch_writer(spark, table_path, compact_every))
     )
@@ -122,5 +128,6 @@ def start_engagement_stream(
 
 
 def current_counts(spark: SparkSession, table_path: str, posts: DataFrame) -> DataFrame:
-    """The latest counts of every existing post from the batch-versioned table."""
-    return known_posts_only(_latest_rows(spark, table_path), posts)
+    """The current counts of every existing post."""
+    rows = _latest_rows(spark, table_path).withColumn("engagement", F.col("likes") + F.col("comments"))
+    return known_posts_only(rows, posts)

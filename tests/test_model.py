@@ -121,3 +121,11 @@ def test_fit_on_the_tables_matches_newton(spark, sf001):
     got = model.coefficient_map(model.fit_popularity_model(train))
     for name, value in zip(["intercept", "content_length", "prior_engagement"], want):
         assert got[name] == pytest.approx(value, rel=1e-4)
+
+
+def test_feature_that_separates_part_of_the_classes_is_an_error(spark):
+    # Mixed labels where nothing came before, and only popular posts where something did.
+    rows = [(i % 50, 0.0, i % 2) for i in range(200)] + [(i % 50, 1.0 + i % 3, 1) for i in range(60)]
+    train = spark.createDataFrame(rows, "content_length int, prior_engagement double, is_popular int")
+    with pytest.raises(model.NoFiniteOptimumError):
+        model.fit_popularity_model(train)

@@ -48,3 +48,10 @@ def test_saved_model_scores_every_post(spark, sf001):
         z = coef["intercept"] + coef["content_length"] * f["content_length"] + coef["prior_engagement"] * f["prior_engagement"]
         assert r["probability"] == pytest.approx(1 / (1 + math.exp(-z)), rel=1e-12)
         assert r["prediction"] == int(r["probability"] > 0.5)
+
+
+def test_scoring_after_the_report_trains_no_model(spark, sf001, monkeypatch):
+    _, trained = reports.run_popularity_model_report(spark, sf001)
+    monkeypatch.setattr(reports, "run_popularity_model_report", None)
+    assert reports.saved_model(spark, sf001) == trained.model_path
+    assert reports.score_posts_with_saved_model(spark, sf001).count() > 0

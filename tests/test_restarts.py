@@ -12,6 +12,7 @@ from pulsegauge.plans import incremental
 from pulsegauge.plans import sql_equivalents as sql
 from pulsegauge.sources import read_tables
 from pulsegauge.streaming import alerts, counts
+from pulsegauge.streaming.source import reaction_stream
 
 from .compare import assert_same_rows, duckdb_rows
 
@@ -102,9 +103,10 @@ def test_candidates_keep_four_earliest_distinct_likes(spark):
 def test_incremental_merge_resumes_and_is_idempotent(spark, sf001):
     t = read_tables(spark, sf001)
     store = tempfile.mkdtemp(prefix="pulsegauge-store-", dir="/tmp")
-    assert incremental.merge_pending_days(spark, t.posts, t.interactions, store, days_per_step=7, max_steps=3) == 3
-    incremental.merge_pending_days(spark, t.posts, t.interactions, store, days_per_step=31)
-    assert incremental.merge_pending_days(spark, t.posts, t.interactions, store) == 0
+    assert len(incremental.merge_pending_days(spark, t.interactions, store, days_per_step=7, max_steps=3)) == 21
+    incremental.merge_pending_days(spark, t.interactions, store, days_per_step=31, fold_after=20)
+    # Only the newest day, which may have been open, is counted again.
+    assert len(incremental.merge_pending_days(spark, t.interactions, store)) == 1
     got = incremental.stored_engagement(spark, t.posts, store)
     cols, expected = duckdb_rows(sf001, sql.ENGAGEMENT_INCREMENTAL_MERGE_SQL)
     assert got.columns == cols
@@ -113,6 +115,44 @@ def test_incremental_merge_resumes_and_is_idempotent(spark, sf001):
     assert got.drop("last_ingested_at").exceptAll(full).count() == 0
 
 
+def test_merge_counts_rows_of_an_open_day_and_of_posts_that_come_late(spark, sf001):
+    t = read_tables(spark, sf001)
+    store = tempfile.mkdtemp(prefix="pulsegauge-open-", dir="/tmp")
+    for until in ("2025-05-10 12:00:00", "2025-05-10 20:00:00", "2025-06-01 03:00:00", "2027-01-01 00:00:00"):
+        arrived = t.interactions.where(F.col("ingested_at") < F.lit(until).cast("timestamp"))
+        posts = t.posts.where(F.col("ingested_at") < F.lit(until).cast("timestamp"))
+        incremental.merge_pending_days(spark, arrived, store, fold_after=10)
+        got = incremental.stored_engagement(spark, posts, store).drop("last_ingested_at")
+        full = engagement.post_engagement(posts, arrived)
+        assert got.exceptAll(full).count() == 0 and full.exceptAll(got).count() == 0
+
+
+def test_count_stream_takes_files_out_of_order(spark, sf001, staged):
+    t, root, paths = staged
+    run = tempfile.mkdtemp(prefix="disorder-", dir=root)
+    feed, table, cp = (os.path.join(run, n) for n in ("feed", "table", "cp"))
+    for part in ([paths[3]], [paths[0], paths[3]], [paths[2], paths[1]]):  # weeks behind, and one file twice
+        for number, path in enumerate(part):
+            _link_parts([path], os.path.join(feed), 1)
+            if path == paths[3] and number:
+                t.interactions.where("interaction_id % 50 = 0").coalesce(1).write.mode("append").parquet(feed)
+        counts.start_engagement_stream(spark, feed, table, cp, max_files_per_trigger=1, compact_every=2).awaitTermination()
+    got = counts.current_counts(spark, table, t.posts)
+    cols, expected = duckdb_rows(sf001, sql.ENGAGEMENT_STREAM_SQL)
+    assert_same_rows(got.collect(), expected)
+
+
+def test_a_batch_that_runs_again_counts_once(spark, sf001):
+    t = read_tables(spark, sf001)
+    table = tempfile.mkdtemp(prefix="pulsegauge-replay-", dir="/tmp")
+    counts._create(spark, table)
+    first = reaction_stream(t.interactions.where("interaction_id % 2 = 0"))
+    for batch_id, rows in ((0, first), (0, first), (1, reaction_stream(t.interactions)), (1, reaction_stream(t.interactions))):
+        counts.count_batch(spark, rows, batch_id, table)
+    _, expected = duckdb_rows(sf001, sql.ENGAGEMENT_STREAM_SQL)
+    assert_same_rows(counts.current_counts(spark, table, t.posts).collect(), expected)
+
+
 def test_count_stream_runs_continuously(spark, sf001, staged):
     t, root, paths = staged
     run = tempfile.mkdtemp(prefix="continuous-", dir=root)

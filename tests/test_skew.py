@@ -1,6 +1,7 @@
 """Splitting hot keys changes how rows are spread, never the result."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from pulsegauge.operators import engagement, features
 from pulsegauge.operators.skew import hot_keys, split_hot_join
@@ -71,3 +72,19 @@ def test_split_through_shuffle_joins_matches_sql(spark, sf001):
     assert_same_rows(got, want)
     _, want = duckdb_rows(sf001, sql.INTERACTION_QUARANTINE_SQL)
     assert_same_rows(quarantined, want)
+
+
+def test_rows_with_null_keys_are_spread(spark):
+    rows = spark.range(4000).selectExpr("id AS rid", "CAST(IF(id % 10 = 0, id, NULL) AS long) AS k")
+    side = spark.range(4000).selectExpr("id AS k", "'v' AS v")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        joined = split_hot_join(rows, side, "k", "left", "rid", hot_keys(rows, "k", 100))
+        sizes = [r["count"] for r in joined.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    assert sum(sizes) == 4000 and max(sizes) < 1000

@@ -159,3 +159,10 @@ def test_grouped_statistics_equal_per_group_filters(spark):
         for metric, r in single.items():
             for col in wanted:
                 assert grouped[(g, metric)][col] == pytest.approx(r[col])
+
+
+@pytest.mark.parametrize("method, df", [("paired", 0), ("student", 0), ("welch", None)])
+def test_single_post_has_degrees_of_freedom_but_no_p_value(spark, method, df):
+    one = spark.createDataFrame([(3, 1)], "likes long, comments long")
+    row = inference.mean_difference_test(one, method=method).first()
+    assert (row["df"], row["t"], row["p_value"], row["significant"]) == (df, None, None, None)

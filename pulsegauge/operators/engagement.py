@@ -126,6 +126,34 @@ def post_engagement(
     )
 
 
+def early_engagement(posts: DataFrame, interactions: DataFrame, hours: int = 24) -> DataFrame:
+    """Likes and comments in the first ``hours`` after a post, next to all of them.
+
+    Reactions timed before the post, or without a time, are not early.  Rows of
+    hot posts are split over several tasks where they meet the time of their post.
+    """
+    joined = join_posts(reaction_rows(interactions, ["ts"]), distinct_posts(posts, ["created_at"]), interactions)
+    passed = F.unix_micros("ts") - F.unix_micros("created_at")
+    early = F.coalesce((passed >= 0) & (passed < hours * 3_600_000_000), F.lit(False))
+    counts = joined.select(
+        "post_id",
+        (early & (F.col("kind") == LIKE)).cast("int").alias("early_likes"),
+        (early & (F.col("kind") == COMMENT)).cast("int").alias("early_comments"),
+        F.lit(1).alias("engagement"),
+    )
+    names = ["early_likes", "early_comments", "engagement"]
+    merged = with_post_rows(posts, counts, names).groupBy("post_id").agg(
+        F.max("_post").alias("_post"), *(F.sum(name).cast("long").alias(name) for name in names)
+    )
+    return merged.where(F.col("_post") == 1).select(
+        "post_id",
+        "early_likes",
+        "early_comments",
+        (F.col("early_likes") + F.col("early_comments")).alias("early_engagement"),
+        "engagement",
+    )
+
+
 def with_post_rows(posts: DataFrame, rows: DataFrame, zero_columns: Sequence[str]) -> DataFrame:
     """Union post rows (``_post`` = 1, ``zero_columns`` = 0) with per-post rows (``_post`` = 0).
 

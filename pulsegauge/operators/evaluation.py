@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -57,3 +57,31 @@ def model_recall(pred: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def missed_popular_posts(pred: DataFrame) -> DataFrame:
     """Popular posts predicted not popular."""
     return pred.where((F.col("is_popular") == 1) & (F.col("prediction") == 0))
+
+
+def ranked(spark: SparkSession, df: DataFrame, order: Sequence[str], path: str) -> DataFrame:
+    """Add ``rank``, from 1 on, by the ``order`` columns, without bringing all rows to one task.
+
+    Rows are divided into ranges, written to ``path``, and numbered range by range;
+    only the sizes of the ranges meet in one place.
+    """
+    df.repartitionByRange(*order).withColumn("_range", F.spark_partition_id()).write.parquet(path)
+    rows = spark.read.parquet(path)
+    sizes = rows.groupBy("_range").agg(F.count(F.lit(1)).alias("_size"))
+    before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select("_range", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_before"))
+    inside = F.row_number().over(Window.partitionBy("_range").orderBy(*order))
+    return rows.withColumn("_inside", inside).join(F.broadcast(offsets), "_range").select(
+        *df.columns, (F.col("_before") + F.col("_inside")).alias("rank")
+    )
+
+
+def calibration(ranked_predictions: DataFrame) -> DataFrame:
+    """Mean probability and observed popular share per tenth of the predictions, least likely first."""
+    total = ranked_predictions.agg(F.count(F.lit(1))).scalar()
+    decile = (F.floor((F.col("rank") - 1) * 10 / total) + 1).cast("int")
+    return ranked_predictions.groupBy(decile.alias("decile")).agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.avg("probability").alias("mean_probability"),
+        F.count_if(F.col("is_popular") == 1).alias("popular"),
+    ).withColumn("popular_share", F.col("popular") / F.col("posts"))

@@ -296,6 +296,12 @@ def label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
     ).withColumn("popular_share", F.col("popular") / F.col("posts"))
 
 
+def early_engagement_window(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Engagement of the first 24 hours next to the final one; a report, not a feature of the model."""
+    t = read_tables(spark, data_dir)
+    return eng_ops.early_engagement(t.posts, t.interactions)
+
+
 # ---------------------------------------------------------------- validation
 
 

@@ -150,6 +150,24 @@ def model_metrics_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     return counts.select("month", "n", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall")
 
 
+def author_country_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy, precision and recall per author country: where are popular posts overlooked?"""
+    t = read_tables(spark, data_dir)
+    authors = eng_ops.distinct_posts(t.posts, ["user_id"])
+    pred = train_popularity_model(spark, data_dir).test_predictions().join(authors, "post_id")
+    placed = segments.with_author_country(pred, t.accounts, segments.hot_authors(t.posts))
+    counts = evaluation.with_rates(evaluation.confusion_matrix(placed, by=["country"]))
+    return counts.select("country", "n", "tp", "fp", "fn", "tn", "accuracy", "precision", "recall")
+
+
+def popularity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predicted probability against the observed popular share, per tenth of the held-out posts."""
+    trained = train_popularity_model(spark, data_dir)
+    pred = trained.test_predictions().select("post_id", "probability", "is_popular")
+    path = os.path.join(trained.out, "ranked_predictions")
+    return evaluation.calibration(evaluation.ranked(spark, pred, ["probability", "post_id"], path))
+
+
 def top_predicted_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k posts rated most likely to be popular, with their features."""
     trained = train_popularity_model(spark, data_dir)

@@ -36,6 +36,7 @@ JOBS = {
     "engagement_stats_by_month": jobs.engagement_stats_by_month,
     "engagement_stats_by_verified": jobs.engagement_stats_by_verified,
     "author_engagement_summary": jobs.author_engagement_summary,
+    "author_audience_loyalty": jobs.author_audience_loyalty,
     "top_engaged_posts": jobs.top_engaged_posts,
     "distinct_engagers_per_post": jobs.distinct_engagers_per_post,
     "approx_distinct_engagers_per_post": jobs.approx_distinct_engagers_per_post,
@@ -80,6 +81,8 @@ JOBS = {
     "model_metrics_by_month": reports.model_metrics_by_month,
     "author_country_model_metrics": reports.author_country_model_metrics,
     "popularity_calibration": reports.popularity_calibration,
+    "popularity_cutoff_tradeoff": reports.popularity_cutoff_tradeoff,
+    "popularity_backtest": reports.popularity_backtest,
     "early_engagement_window": jobs.early_engagement_window,
     "popularity_model_report": reports.popularity_model_report,
     "score_posts_with_saved_model": reports.score_posts_with_saved_model,

@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 _TINY = 1e-300
 _EPS = 1e-15
 _MAX_ITER = 1_000_000
+# Above it the normal tail with its first correction is closer than the fraction, which loses digits.
+LARGE_DF = 1e7
 
 
 def _beta_continued_fraction(a: float, b: float, x: float) -> float:
@@ -74,6 +76,9 @@ def t_two_sided_p(t: float | None, df: float | None) -> float | None:
         return None
     if math.isinf(t):
         return 0.0
+    if df > LARGE_DF:
+        density = math.exp(-t * t / 2) / math.sqrt(2 * math.pi)
+        return min(1.0, math.erfc(abs(t) / math.sqrt(2)) + density * (abs(t) ** 3 + abs(t)) / (2 * df))
     x = df / (df + t * t)
     p = regularized_incomplete_beta(df / 2.0, 0.5, x)
     return min(1.0, max(0.0, p))

@@ -216,6 +216,44 @@ def approx_distinct_engagers_per_post(
     return merged.where(F.col("_post") == 1).select("post_id", "engagers")
 
 
+def author_audience_loyalty(posts: DataFrame, interactions: DataFrame) -> DataFrame:
+    """Per author: accounts that react to the posts, those that came back for another post, and mutual ones.
+
+    Reactions are first reduced to one row per post and actor.  Both directions
+    between two accounts then meet in one group, so mutual interest shows
+    without joining the pairs to themselves.  Own reactions do not count.
+    """
+    actors = (
+        interactions.where(F.col("post_id").isNotNull() & F.col("user_id").isNotNull())
+        .where(normalized_kind(F.col("kind")).isin(*COUNTED_KINDS))
+        .select("post_id", F.col("user_id").alias("actor_id"))
+        .distinct()
+    )
+    authors = distinct_posts(posts, ["user_id"])
+    joined = split_hot_join(actors, authors, "post_id", "inner", "actor_id", hot_posts(interactions))
+    by_lower = F.col("user_id") < F.col("actor_id")
+    pairs = (
+        joined.where(F.col("user_id") != F.col("actor_id"))
+        .groupBy(F.least("user_id", "actor_id").alias("lower"), F.greatest("user_id", "actor_id").alias("higher"))
+        .agg(F.count_if(by_lower).alias("lower_posts"), F.count_if(~by_lower).alias("higher_posts"))
+    )
+    sides = F.array(
+        F.struct(F.col("lower").alias("user_id"), F.col("lower_posts").alias("posts")),
+        F.struct(F.col("higher").alias("user_id"), F.col("higher_posts").alias("posts")),
+    )
+    mutual = ((F.col("lower_posts") > 0) & (F.col("higher_posts") > 0)).cast("int")
+    engagers = pairs.select(mutual.alias("mutual"), F.inline(sides)).where(F.col("posts") > 0)
+    zero = F.lit(0)
+    merged = posts.select("user_id", zero.alias("engager"), zero.alias("returning"), zero.alias("mutual")).unionByName(
+        engagers.select("user_id", F.lit(1).alias("engager"), (F.col("posts") > 1).cast("int").alias("returning"), "mutual")
+    )
+    return merged.groupBy("user_id").agg(
+        F.sum("engager").alias("engagers"),
+        F.sum("returning").alias("returning_engagers"),
+        F.sum("mutual").alias("mutual_engagers"),
+    )
+
+
 def author_engagement_summary(posts: DataFrame, interactions: DataFrame) -> DataFrame:
     """Per author: posts, likes and comments received, mean and max engagement, first/last post.
 

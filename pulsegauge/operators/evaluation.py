@@ -59,6 +59,29 @@ def missed_popular_posts(pred: DataFrame) -> DataFrame:
     return pred.where((F.col("is_popular") == 1) & (F.col("prediction") == 0))
 
 
+def cutoff_tradeoff(pred: DataFrame) -> DataFrame:
+    """Confusion counts, precision and recall with each whole percentage from 1 to 99 as the cutoff.
+
+    Posts are first counted by how many cutoffs their probability is above, so
+    only 100 rows are left to add up.
+    """
+    passed = F.greatest(F.lit(0), F.least(F.lit(99), F.ceil(F.col("probability") * 100) - 1))
+    popular = (F.col("is_popular") == 1).cast("int")
+    every = pred.sparkSession.range(100).select("id", F.lit(0), F.lit(0))
+    counted = pred.select(passed.alias("cutoff"), popular.alias("popular"), (1 - popular).alias("other")).union(every)
+    counts = counted.groupBy("cutoff").agg(F.sum("popular").alias("popular"), F.sum("other").alias("other"))
+    above = Window.orderBy("cutoff").rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    below = Window.orderBy("cutoff").rowsBetween(Window.unboundedPreceding, -1)
+    cells = counts.select(
+        F.col("cutoff").cast("int").alias("cutoff_percent"),
+        F.sum("popular").over(above).alias("tp"),
+        F.sum("other").over(above).alias("fp"),
+        F.sum("popular").over(below).alias("fn"),
+        F.sum("other").over(below).alias("tn"),
+    )
+    return with_rates(cells.where(F.col("cutoff_percent") > 0)).drop("accuracy")
+
+
 def ranked(spark: SparkSession, df: DataFrame, order: Sequence[str], path: str) -> DataFrame:
     """Add ``rank``, from 1 on, by the ``order`` columns, without bringing all rows to one task.
 

@@ -10,7 +10,7 @@ shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
@@ -148,8 +148,8 @@ def coefficients_table(model: PipelineModel) -> DataFrame:
     return spark.createDataFrame(rows, "term string, coefficient double")
 
 
-def probability_column(coefficients: dict[str, float]) -> Column:
-    """``1 / (1 + exp(-(b0 + sum(b_i * x_i))))`` as a built-in expression."""
+def probability_column(coefficients: Mapping[str, float | Column]) -> Column:
+    """``1 / (1 + exp(-(b0 + sum(b_i * x_i))))`` as a built-in expression; coefficients may be columns."""
     margin = F.lit(coefficients["intercept"])
     for name, value in coefficients.items():
         if name != "intercept":

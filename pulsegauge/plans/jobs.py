@@ -47,6 +47,12 @@ def author_engagement_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return eng_ops.author_engagement_summary(t.posts, t.interactions)
 
 
+def author_audience_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per author: accounts that react, come back for another post, or share a mutual interest."""
+    t = read_tables(spark, data_dir)
+    return eng_ops.author_audience_loyalty(t.posts, t.interactions)
+
+
 def top_engaged_posts(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k posts with most likes plus comments, ranked (ties: more likes, then smaller id)."""
     t = read_tables(spark, data_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegauge.operators import engagement as eng_ops
-from pulsegauge.operators import evaluation, features, model, outliers, segments, stats
+from pulsegauge.operators import backtest, evaluation, features, model, outliers, segments, stats
 from pulsegauge.session import new_run_dir, shared_dir
 from pulsegauge.sources import read_tables
 
@@ -168,6 +168,17 @@ def popularity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(evaluation.ranked(spark, pred, ["probability", "post_id"], path))
 
 
+def popularity_cutoff_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall at every probability cutoff, to choose how many popular posts to overlook."""
+    return evaluation.cutoff_tradeoff(train_popularity_model(spark, data_dir).test_predictions())
+
+
+def popularity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each month, metrics of a model that was trained on all earlier months."""
+    feats = _write_features(spark, data_dir, new_run_dir(spark, "popularity_backtest"))
+    return backtest.popularity_backtest(segments.with_month(feats))
+
+
 def top_predicted_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k posts rated most likely to be popular, with their features."""
     trained = train_popularity_model(spark, data_dir)

@@ -207,6 +207,18 @@ SELECT user_id, count(*) AS posts, sum(likes)::BIGINT AS likes, sum(comments)::B
        min(created_at) AS first_post_at, max(created_at) AS last_post_at
 FROM e GROUP BY user_id"""
 
+AUTHOR_AUDIENCE_LOYALTY_SQL = _BASE + """,
+g AS (
+  SELECT p.user_id AS author, r.user_id AS actor, count(DISTINCT r.post_id) AS posts
+  FROM r JOIN p ON p.post_id = r.post_id WHERE r.user_id <> p.user_id GROUP BY ALL
+)
+SELECT a.user_id, count(g.actor) AS engagers, count(g.actor) FILTER (WHERE g.posts > 1) AS returning_engagers,
+       count(back.actor) AS mutual_engagers
+FROM (SELECT DISTINCT user_id FROM p) a
+LEFT JOIN g ON g.author = a.user_id
+LEFT JOIN g back ON back.author = g.actor AND back.actor = g.author
+GROUP BY a.user_id"""
+
 TOP_ENGAGED_POSTS_SQL = _BASE + """
 SELECT CAST(row_number() OVER (ORDER BY likes + comments DESC, likes DESC, post_id) AS INTEGER) AS rank,
        post_id, user_id, likes, comments, likes + comments AS engagement

@@ -32,6 +32,20 @@ def train_test_split(
     return df.withColumn("bucket", bucket).withColumn("split", split_name(F.col("bucket"), test_percent))
 
 
+def timeline_buckets(events: DataFrame, bucket_micros: int, widths: DataFrame | None = None) -> DataFrame:
+    """Add ``bucket``, the start of the time bucket that holds ``micros``.
+
+    ``widths`` (``user_id, _slot, _width``), when given, divides the buckets that
+    start at ``_slot`` into narrower ones, for the few that hold very many events.
+    """
+    inside = F.pmod(F.col("micros"), F.lit(bucket_micros))
+    if widths is None:
+        return events.withColumn("bucket", F.col("micros") - inside)
+    marked = events.withColumn("_slot", F.col("micros") - inside).join(F.broadcast(widths), ["user_id", "_slot"], "left")
+    narrow = F.pmod(inside, F.coalesce(F.col("_width"), F.lit(bucket_micros)))
+    return marked.withColumn("bucket", F.col("micros") - narrow).drop("_slot", "_width")
+
+
 def _earlier_counts(events: DataFrame, bucket_micros: int, widths: DataFrame | None = None) -> DataFrame:
     """For each post event, how many post and interaction events of its user came strictly earlier.
 
@@ -56,14 +70,9 @@ def _earlier_counts(events: DataFrame, bucket_micros: int, widths: DataFrame | N
     The frame ``rangeBetween(unboundedPreceding, -1)`` on microseconds makes
     events at the same instant not earlier, so tied posts share one value.
 
-    ``widths`` (``user_id, _width``), when given, holds narrower buckets for
-    the few users whose timelines are hot, so their buckets stay small too.
+    ``widths`` keeps the buckets of bursts small; see :func:`timeline_buckets`.
     """
-    width = F.lit(bucket_micros)
-    if widths is not None:
-        events = events.join(F.broadcast(widths), "user_id", "left")
-        width = F.coalesce(F.col("_width"), width)
-    timed = events.withColumn("bucket", F.floor(F.col("micros") / width)).drop("_width")
+    timed = timeline_buckets(events, bucket_micros, widths)
     is_inter = F.lit(1) - F.col("is_post")
     ordered = Window.partitionBy("user_id", "bucket").orderBy("micros")
     within = ordered.rangeBetween(Window.unboundedPreceding, -1)
@@ -72,6 +81,7 @@ def _earlier_counts(events: DataFrame, bucket_micros: int, widths: DataFrame | N
         "user_id",
         "bucket",
         "post_id",
+        "micros",
         "is_post",
         F.coalesce(F.sum("is_post").over(within), F.lit(0)).alias("within_posts"),
         F.coalesce(F.sum(is_inter).over(within), F.lit(0)).alias("within_interactions"),
@@ -96,6 +106,8 @@ def _earlier_counts(events: DataFrame, bucket_micros: int, widths: DataFrame | N
     post_rows = reduced.where(F.col("is_post") == 1)
     return post_rows.join(opening, ["user_id", "bucket"]).select(
         "post_id",
+        "user_id",
+        F.timestamp_micros("micros").alias("created_at"),
         (F.col("open_posts") + F.col("within_posts")).cast("long").alias("earlier_posts"),
         (F.col("open_interactions") + F.col("within_interactions")).cast("long").alias("earlier_interactions"),
     )
@@ -112,37 +124,24 @@ def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
 
-def _post_activity(interactions: DataFrame) -> DataFrame:
-    """Per post id: raw rows, timed rows and first/last reaction time (one partial aggregation)."""
-    return (
-        interactions.where(F.col("post_id").isNotNull())
-        .select("post_id", _micros(F.col("ts")).alias("micros"))
-        .groupBy("post_id")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count("micros").alias("timed"),
-            F.min("micros").alias("first"),
-            F.max("micros").alias("last"),
-        )
-    )
+def _slot(bucket_micros: int) -> Column:
+    """Start of the time bucket of ``ts``; null without a time."""
+    micros = _micros(F.col("ts"))
+    return (micros - F.pmod(micros, F.lit(bucket_micros))).alias("_slot")
 
 
-def _hot_user_widths(
-    per_user: DataFrame, bucket_micros: int, hot_rows: int, rows_per_bucket: int
-) -> DataFrame:
-    """Bucket widths for users whose timeline holds at least ``hot_rows`` timed interactions.
-
-    ``per_user`` has ``user_id, timed, first, last``, counted from the raw
-    interactions, so it never touches the de-duplicated timeline.  A hot user's
-    width spreads its events over about ``timed / rows_per_bucket`` buckets across
-    its active span (never wider than ``bucket_micros``, never below one
-    millisecond).  At most ``rows / hot_rows`` users qualify, so the result is
-    broadcast with a proven bound.
+def burst_widths(per_bucket: DataFrame, bucket_micros: int, hot_rows: int, rows_per_bucket: int) -> DataFrame:
+    """Widths for time buckets with at least ``hot_rows`` interactions of one user.
+
+    Reactions come in bursts, so every bucket is divided by its own count:
+    ``per_bucket`` has ``user_id, _slot, timed``, counted from the raw
+    interactions.  A width leaves about ``rows_per_bucket`` of them in each part
+    and is at least a millisecond.  At most ``rows / hot_rows`` buckets qualify,
+    so the result is broadcast with a proven bound.
     """
-    span = F.col("last") - F.col("first") + F.lit(1)
-    width = F.floor(span * F.lit(rows_per_bucket) / F.col("timed"))
-    return per_user.where(F.col("timed") >= F.lit(hot_rows)).select(
-        "user_id", F.greatest(F.lit(1000), F.least(F.lit(bucket_micros), width)).cast("long").alias("_width")
+    width = F.floor(F.lit(float(bucket_micros * rows_per_bucket)) / F.col("timed"))
+    return per_bucket.where(F.col("timed") >= F.lit(hot_rows)).select(
+        "user_id", "_slot", F.greatest(F.lit(1000), F.least(F.lit(bucket_micros), width)).cast("long").alias("_width")
     )
 
 
@@ -166,34 +165,40 @@ def prior_engagement(
     earlier_interactions, prior_engagement``.  Reactions are attached to posts
     with hot posts (``hot_rows`` rows or more) split over tasks of about
     ``rows_per_salt`` rows each, and
-    users with hot timelines get narrower time buckets (about
-    ``rows_per_bucket`` events each).  ``unique=True`` skips de-duplication for
+    time buckets with ``hot_rows`` events of one user are divided into narrower ones
+    (about ``rows_per_bucket`` events each).  ``unique=True`` skips de-duplication for
     tables already cleaned by ingestion.
     """
     post_rows = distinct_posts(posts, ["user_id", "created_at"], unique)
     reactions = reaction_rows(interactions, ["user_id", "ts"], unique).where(F.col("ts").isNotNull())
-    activity = _post_activity(interactions)
-    hot = activity.where(F.col("rows") >= F.lit(hot_rows)).select(
-        "post_id", F.ceil(F.col("rows") / F.lit(rows_per_salt)).cast("int").alias("_salts")
+    # Raw rows per post and time bucket: hot posts and hot buckets both come from this one aggregation.
+    activity = (
+        interactions.where(F.col("post_id").isNotNull())
+        .groupBy("post_id", _slot(bucket_micros))
+        .agg(F.count(F.lit(1)).alias("rows"))
+    )
+    hot = (
+        activity.groupBy("post_id")
+        .agg(F.sum("rows").alias("rows"))
+        .where(F.col("rows") >= F.lit(hot_rows))
+        .select("post_id", F.ceil(F.col("rows") / F.lit(rows_per_salt)).cast("int").alias("_salts"))
     )
     if direction == "received":
         authors = post_rows.select("post_id", F.col("user_id").alias("author_id"))
         acts = join_posts(reactions.drop("user_id"), authors, interactions, "inner", hot=hot).select(
             F.col("author_id").alias("user_id"), "ts"
         )
-        per_user = activity.join(post_rows.select("post_id", "user_id"), "post_id").groupBy("user_id").agg(
-            F.sum("timed").alias("timed"), F.min("first").alias("first"), F.max("last").alias("last")
-        )
+        timed = activity.where(F.col("_slot").isNotNull()).join(post_rows.select("post_id", "user_id"), "post_id")
+        per_bucket = timed.groupBy("user_id", "_slot").agg(F.sum("rows").alias("timed"))
     elif direction == "given":
         known = post_rows.select("post_id")
         acts = join_posts(
             reactions.where(F.col("user_id").isNotNull()), known, interactions, "left_semi", hot=hot
         ).select("user_id", "ts")
-        per_user = (
+        per_bucket = (
             interactions.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-            .select("user_id", _micros(F.col("ts")).alias("micros"))
-            .groupBy("user_id")
-            .agg(F.count(F.lit(1)).alias("timed"), F.min("micros").alias("first"), F.max("micros").alias("last"))
+            .groupBy("user_id", _slot(bucket_micros))
+            .agg(F.count(F.lit(1)).alias("timed"))
         )
     else:
         raise ValueError(f"direction must be 'received' or 'given', not {direction!r}")
@@ -208,12 +213,12 @@ def prior_engagement(
             F.lit(None).cast("long").alias("post_id"),
         )
     )
-    widths = _hot_user_widths(per_user, bucket_micros, hot_rows, rows_per_bucket)
+    widths = burst_widths(per_bucket, bucket_micros, hot_rows, rows_per_bucket)
     counts = _earlier_counts(events, bucket_micros, widths)
     ratio = F.when(
         F.col("earlier_posts") > 0, F.col("earlier_interactions") / F.col("earlier_posts")
     ).otherwise(F.lit(0.0))
-    return post_rows.join(counts, "post_id").select(
+    return counts.select(
         "post_id",
         "user_id",
         "created_at",

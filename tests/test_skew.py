@@ -88,3 +88,17 @@ def test_rows_with_null_keys_are_spread(spark):
         for name, value in before.items():
             spark.conf.set(name, value)
     assert sum(sizes) == 4000 and max(sizes) < 1000
+
+
+def test_bursts_are_divided_by_their_own_counts(spark):
+    # One reaction a day for 500 days, and 3,000 within one hour of the tenth day.
+    hour, day = features.HOUR_MICROS, 24 * features.HOUR_MICROS
+    calm = spark.range(500).select(F.lit(1).alias("user_id"), (F.col("id") * day).alias("micros"))
+    burst = spark.range(3000).select(F.lit(1).alias("user_id"), (10 * day + F.col("id") * (hour // 3000)).alias("micros"))
+    events = calm.union(burst)
+    per_bucket = features.timeline_buckets(events, hour).groupBy("user_id", F.col("bucket").alias("_slot"))
+    widths = features.burst_widths(per_bucket.agg(F.count("micros").alias("timed")), hour, 500, 100)
+    assert widths.count() == 1
+    placed = features.timeline_buckets(events, hour, widths)
+    assert max(r["count"] for r in placed.groupBy("bucket").count().collect()) <= 102
+    assert placed.where("micros < bucket").count() == 0

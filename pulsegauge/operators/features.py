@@ -170,7 +170,8 @@ def prior_engagement(
     tables already cleaned by ingestion.
     """
     post_rows = distinct_posts(posts, ["user_id", "created_at"], unique)
-    reactions = reaction_rows(interactions, ["user_id", "ts"], unique).where(F.col("ts").isNotNull())
+    columns = ["ts"] if direction == "received" else ["user_id", "ts"]
+    reactions = reaction_rows(interactions, columns, unique).where(F.col("ts").isNotNull())
     # Raw rows per post and time bucket: hot posts and hot buckets both come from this one aggregation.
     activity = (
         interactions.where(F.col("post_id").isNotNull())
@@ -185,7 +186,7 @@ def prior_engagement(
     )
     if direction == "received":
         authors = post_rows.select("post_id", F.col("user_id").alias("author_id"))
-        acts = join_posts(reactions.drop("user_id"), authors, interactions, "inner", hot=hot).select(
+        acts = join_posts(reactions, authors, interactions, "inner", hot=hot).select(
             F.col("author_id").alias("user_id"), "ts"
         )
         timed = activity.where(F.col("_slot").isNotNull()).join(post_rows.select("post_id", "user_id"), "post_id")
@@ -275,15 +276,17 @@ def feature_table(
     """One model-ready row per post.
 
     ``post_id, content_length, prior_engagement, engagement, split, is_popular``
-    (plus ``cutoff`` and ``created_at`` when ``with_cutoff``).  Content length and
-    split are row functions of the de-duplicated posts, so only engagement and
-    prior engagement need joins.  ``unique=True`` skips de-duplication for
-    tables already cleaned by ingestion.
+    (plus ``cutoff`` and ``created_at`` when ``with_cutoff``).  Both inputs are
+    read once: the counted reactions, without copies and texts, and one row per
+    post with its engagement are written to the shared folder, and the cutoff,
+    the hot posts and prior engagement are all computed from these two tables.
+    ``unique=True`` skips de-duplication for interactions already cleaned by ingestion.
     """
+    reactions = _write_and_read(reaction_rows(interactions, ["ts"], unique), "counted_reactions")
     sized = posts.withColumn("content_length", code_point_length(F.col("content")))
-    eng = post_engagement(sized, interactions, ["created_at", "content_length"], unique)
-    base = train_test_split(eng, "post_id", test_percent, seed)
-    prior = prior_engagement(posts, interactions, "received", unique=unique).select("post_id", "prior_engagement")
+    eng = post_engagement(sized, reactions, ["user_id", "created_at", "content_length"], unique=True)
+    base = _write_and_read(train_test_split(eng, "post_id", test_percent, seed), "post_features")
+    prior = prior_engagement(base, reactions, "received", unique=True).select("post_id", "prior_engagement")
     joined = base.join(prior, "post_id", "left").withColumn(
         "prior_engagement", F.coalesce(F.col("prior_engagement"), F.lit(0.0))
     )

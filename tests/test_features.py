@@ -112,3 +112,10 @@ def test_median_label_uses_training_rows_only(spark):
     assert got == {1: (2.5, 0), 2: (2.5, 0), 3: (2.5, 1), 4: (2.5, 1), 5: (2.5, 1)}
     fixed = {r["post_id"]: r["is_popular"] for r in features.popularity_label(df, threshold=3).collect()}
     assert fixed == {1: 0, 2: 0, 3: 0, 4: 1, 5: 1}
+
+
+def test_feature_table_reads_the_tables_once(spark, sf001):
+    posts, inter = (spark.read.parquet(f"{sf001}/{name}.parquet") for name in ("posts", "interactions"))
+    table = features.feature_table(posts, inter)
+    assert not {*posts.inputFiles(), *inter.inputFiles()} & {*table.inputFiles()}
+    assert table.count() == posts.select("post_id").distinct().count()

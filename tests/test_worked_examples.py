@@ -22,7 +22,7 @@ def test_early_engagement(spark):
         (1, 1, "like", at(0)), (1, 1, "like", at(0)),  # delivered twice
         (2, 1, " COMMENT", at(23, 59)), (3, 1, "like", at(24)), (4, 1, "like", None), (5, 1, "like", at(-1)),
         (6, 1, "view", at(1)), (7, 9, "like", at(1)), (8, None, "like", at(1)),
-    ]
+    ]
     interactions = spark.createDataFrame(reactions, "interaction_id long, post_id long, kind string, ts timestamp")
     found = engagement.early_engagement(posts, interactions).orderBy("post_id").collect()
     assert [tuple(r) for r in found] == [(1, 1, 1, 2, 5), (2, 0, 0, 0, 0)]
@@ -46,7 +46,7 @@ def test_audience_loyalty(spark):
     reactions = [
         (1, 10, 2, "like"), (2, 11, 2, "comment"), (3, 10, 4, "like"), (4, 10, 4, "comment"),  # 4 stays with one post
         (5, 20, 1, "like"), (6, 20, 2, "like"), (7, 20, None, "like"), (8, 30, 1, "view"), (9, 99, 1, "like"),
-    ]
+    ]
     interactions = spark.createDataFrame(reactions, "interaction_id long, post_id long, user_id long, kind string")
     found = engagement.author_audience_loyalty(posts, interactions).orderBy("user_id").collect()
     assert [tuple(r) for r in found] == [(1, 2, 1, 1), (2, 1, 0, 1), (3, 0, 0, 0)]

@@ -29,7 +29,7 @@ _KINDS = bytes(
     ord("u") if 65 <= b <= 90 else ord("l") if 97 <= b <= 122 else ord("d") if 48 <= b <= 57
     else ord("s") if b in b" \t\n\r\v\f" else ord("x") if b >= 128 else ord("p")
     for b in range(256)
-)
+)
 
 
 class WordHashes(dict):

@@ -65,7 +65,7 @@ def test_encode_and_decode_tables(spark, words):
     decoded = tokens.decode(tokens.encode(rows, words), words).collect()
     assert sorted((str(r.doc_id), bytes(r.decoded)) for r in decoded) == [
         ("0", b"the end"), ("0", b"the end"), ("1", b""), ("99", b""), ("None", b"")
-    ]
+    ]
     assert tokens.encode(rows.limit(0), words).count() == 0
 
 
@@ -157,7 +157,7 @@ def test_suffix_automaton_holds_exactly_the_substrings():
 SECRET_PIECES = [
     "password", "TOKEN", "api_key", "apikey", '"', "'", " ", ":", "=", "abcdefgh", "AKIA", "ABCD1234EFGH", "0123456789abcdef",
     "é", "\n", "AIza", "x" * 20, "ghp_", "eyJ", ".", "-----BEGIN ", "RSA ", "PRIVATE KEY-----", "xoxb-",
-]
+]
 
 
 def test_one_scan_equals_all_expressions():

@@ -133,7 +133,7 @@ def _bytes_of(name: str, value: object, any_case: bool) -> frozenset[int]:
     wanted: set[int] = set()
     parts = value if name == "IN" else [("LITERAL", value)]
     negated = name == "NOT_LITERAL"
-    for kind, part in parts:  # type: ignore[union-attr]
+    for kind, part in parts:
         if str(kind) == "NEGATE":
             negated = True
         elif str(kind) == "LITERAL":

@@ -13,83 +13,31 @@ tables put them under the session's ``spark.checkpoint.dir``.
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
 
 from pulsegauge.plans import incremental, ingestion, jobs, reports, streams
 from pulsegauge.session import build_session
 
-JOBS = {
-    "post_engagement": jobs.post_engagement,
-    "engagement_summary": jobs.engagement_summary,
-    "value_distribution": jobs.value_distribution,
-    "metric_mean": jobs.metric_mean,
-    "metric_median": jobs.metric_median,
-    "metric_mode": jobs.metric_mode,
-    "metric_quartiles": jobs.metric_quartiles,
-    "metric_iqr": jobs.metric_iqr,
-    "metric_stddev_sample": jobs.metric_stddev_sample,
-    "metric_stddev_population": jobs.metric_stddev_population,
-    "metric_range": jobs.metric_range,
-    "metric_skewness": jobs.metric_skewness,
-    "compare_distributions": jobs.compare_distributions,
-    "engagement_stats_by_country": jobs.engagement_stats_by_country,
-    "engagement_stats_by_month": jobs.engagement_stats_by_month,
-    "engagement_stats_by_verified": jobs.engagement_stats_by_verified,
-    "author_engagement_summary": jobs.author_engagement_summary,
-    "author_audience_loyalty": jobs.author_audience_loyalty,
-    "top_engaged_posts": jobs.top_engaged_posts,
-    "distinct_engagers_per_post": jobs.distinct_engagers_per_post,
-    "approx_distinct_engagers_per_post": jobs.approx_distinct_engagers_per_post,
-    "approx_quartiles": jobs.approx_quartiles,
-    "approx_engagement_quantiles_by_month": jobs.approx_engagement_quantiles_by_month,
-    "outlier_fences": jobs.outlier_fences,
-    "iqr_outliers": jobs.iqr_outliers,
-    "iqr_outliers_by_month": jobs.iqr_outliers_by_month,
-    "threshold_outliers": jobs.threshold_outliers,
-    "likes_comments_correlation": jobs.likes_comments_correlation,
-    "correlation_test": jobs.correlation_test,
-    "paired_mean_difference_test": jobs.paired_mean_difference_test,
-    "student_mean_difference_test": jobs.student_mean_difference_test,
-    "welch_mean_difference_test": jobs.welch_mean_difference_test,
-    "likes_comments_test_report": jobs.likes_comments_test_report,
-    "correlation_test_by_country": jobs.correlation_test_by_country,
-    "content_length": jobs.content_length,
-    "train_test_split": jobs.train_test_split,
-    "popularity_label_median": jobs.popularity_label_median,
-    "popularity_label_threshold": jobs.popularity_label_threshold,
-    "prior_engagement_received": jobs.prior_engagement_received,
-    "prior_engagement_given": jobs.prior_engagement_given,
-    "feature_table": jobs.feature_table,
-    "label_balance": jobs.label_balance,
-    "duplicate_deliveries_report": jobs.duplicate_deliveries_report,
-    "ingestion_lag_profile": jobs.ingestion_lag_profile,
-    "interactions_before_post": jobs.interactions_before_post,
-    "engagement_snapshot_as_of": jobs.engagement_snapshot_as_of,
-    "interaction_quarantine": jobs.interaction_quarantine,
-    "ingest_posts": ingestion.ingest_posts,
-    "ingest_interactions": ingestion.ingest_interactions,
-    "engagement_profile_report": reports.engagement_profile_report,
-    "fit_popularity_model": reports.fit_popularity_model,
-    "predict_popularity": reports.predict_popularity,
-    "confusion_matrix": reports.confusion_matrix,
-    "model_accuracy": reports.model_accuracy,
-    "model_precision": reports.model_precision,
-    "model_recall": reports.model_recall,
-    "missed_popular_posts": reports.missed_popular_posts,
-    "feature_effects": reports.feature_effects,
-    "top_predicted_posts": reports.top_predicted_posts,
-    "model_metrics_by_month": reports.model_metrics_by_month,
-    "author_country_model_metrics": reports.author_country_model_metrics,
-    "popularity_calibration": reports.popularity_calibration,
-    "popularity_cutoff_tradeoff": reports.popularity_cutoff_tradeoff,
-    "popularity_backtest": reports.popularity_backtest,
-    "early_engagement_window": jobs.early_engagement_window,
-    "popularity_model_report": reports.popularity_model_report,
-    "score_posts_with_saved_model": reports.score_posts_with_saved_model,
-    "engagement_incremental_merge": incremental.engagement_incremental_merge,
-    "engagement_stream": streams.engagement_stream,
-    "like_threshold_alerts_stream": streams.like_threshold_alerts_stream,
-}
+
+def _find_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """All public functions of the plan modules that need a session and a data folder only and return rows."""
+    found = {}
+    for module in (incremental, ingestion, jobs, reports, streams):
+        for name, job in inspect.getmembers(module, inspect.isfunction):
+            if name.startswith("_") or job.__module__ != module.__name__:
+                continue
+            signature = inspect.signature(job)
+            needed = [p.name for p in signature.parameters.values() if p.default is p.empty]
+            if needed == ["spark", "data_dir"] and signature.return_annotation == "DataFrame":
+                found[name] = job
+    return found
+
+
+JOBS = _find_jobs()
 
 
 def main(argv: list[str] | None = None) -> int:

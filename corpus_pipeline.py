@@ -23,8 +23,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep the first document of every group of near duplicates."""
-    return near_duplicates.keep_one_of_each(docs)
+    """Keep the first document of every group of near duplicates, which are at least 80 % alike."""
+    return near_duplicates.keep_one_of_each(docs, percent=80)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

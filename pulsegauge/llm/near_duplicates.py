@@ -16,6 +16,7 @@ shingles reaches a threshold; a group is everything that links connect.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from functools import cache
 from hashlib import blake2b
@@ -31,8 +32,8 @@ from pulsegauge.llm.components import connected_components
 from pulsegauge.session import new_run_dir
 
 SHINGLE = 5  # words
-# At a similarity of 0.85 two documents share no band with a probability of 3e-6.
-BANDS, ROWS = 40, 8
+# Bands and their coordinates, by the lowest percentage they serve; documents that similar share no band with a probability of 3e-6.
+LAYOUTS = {85: (40, 8), 80: (54, 7)}
 PLACES = 1 << 20  # of the circle
 # Signatures estimate a similarity with a standard error of 0.02 here; five of them below the threshold are compared.
 MARGIN = 0.1
@@ -57,25 +58,30 @@ def shingles(text: str | None) -> np.ndarray:
     return np.unique(total)
 
 
+def layout(percent: int) -> tuple[int, int]:
+    """Bands, and coordinates in each, that find documents of this similarity."""
+    return next(shape for least, shape in LAYOUTS.items() if percent >= least)
+
+
 @cache
-def _ranks() -> np.ndarray:
-    """For every place of the circle the ranks of it and the places after it, as many as coordinates."""
+def _ranks(size: int) -> np.ndarray:
+    """For every place of the circle the ranks of it and the places after it, ``size`` in all."""
     ranks = np.random.default_rng(11).permutation(PLACES).astype(np.uint32)
-    return np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[: BANDS * ROWS]]), BANDS * ROWS)
+    return np.lib.stride_tricks.sliding_window_view(np.concatenate([ranks, ranks[:size]]), size)
 
 
-def signature(hashes: np.ndarray) -> np.ndarray:
-    """All coordinates of a non-empty set."""
+def signature(hashes: np.ndarray, size: int) -> np.ndarray:
+    """The first ``size`` coordinates of a non-empty set."""
     places = (hashes * np.uint64(0xC2B2AE3D27D4EB4F) >> np.uint64(44)).astype(np.int64)
-    smallest = np.full(BANDS * ROWS, PLACES, np.uint32)
+    smallest = np.full(size, PLACES, np.uint32)
     for start in range(0, len(places), 4096):
-        np.minimum(smallest, _ranks()[places[start : start + 4096]].min(0), out=smallest)
+        np.minimum(smallest, _ranks(size)[places[start : start + 4096]].min(0), out=smallest)
     return smallest
 
 
-def band_keys(coordinates: np.ndarray) -> list[int]:
+def band_keys(coordinates: np.ndarray, count: int) -> list[int]:
     """One hash per band; equal bands at different positions get different hashes."""
-    bands = coordinates.reshape(BANDS, ROWS)
+    bands = coordinates.reshape(count, -1)
     return [int.from_bytes(blake2b(band.tobytes(), digest_size=8, key=bytes([i])).digest(), "little", signed=True) for i, band in enumerate(bands)]
 
 
@@ -99,7 +105,7 @@ def linked_pairs(sets: list[np.ndarray], blocks: np.ndarray, percent: int) -> It
 
     Members of different blocks are compared with each other only, unless there is a single block.
     """
-    signatures = np.stack([signature(s) for s in sets]).astype(np.uint16)  # the lower bits tell them apart
+    signatures = np.stack([signature(s, math.prod(layout(percent))) for s in sets]).astype(np.uint16)  # the lower bits tell them apart
     sizes = np.array([len(s) for s in sets])
     groups, single = _Groups(len(sets)), len(np.unique(blocks)) == 1
     for one in range(len(sets) - 1):
@@ -128,8 +134,9 @@ def near_duplicate_groups(
     kept.  Repeated rows of one document get the same result.  ``percent`` must
     be at least 80, which the number of bands is made for.
     """
-    if percent < 80:
+    if percent < min(LAYOUTS):
         raise ValueError("similarities under 80 percent need more bands")
+    count, width = layout(percent)
     spark = documents.sparkSession
     folder = new_run_dir(spark, "near_duplicates")
     kind = documents.schema[id_col].dataType.simpleString()
@@ -137,7 +144,7 @@ def near_duplicate_groups(
 
     def describe(ids: list, bodies: list) -> list:
         sets = [shingles(body) for body in bodies]
-        bands = [band_keys(signature(s)) if len(s) else None for s in sets]
+        bands = [band_keys(signature(s, count * width), count) if len(s) else None for s in sets]
         return [ids, [len(s) for s in sets], [set_key(s) for s in sets], bands]
 
     schema = f"id {kind}, n_shingles long, set_key binary, bands array<long>"

@@ -114,7 +114,7 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The near-duplicate group of every document, and whether the document is the one to keep."""
-    return near_duplicate_sets.near_duplicate_groups(read(spark, data_dir, "documents"))
+    return near_duplicate_sets.near_duplicate_groups(read(spark, data_dir, "documents"), percent=85)
 
 
 def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -174,3 +174,22 @@ def test_pipeline_keeps_clean_documents(spark, tmp_path):
     expected = {r.doc_id for r in clean.collect()}
     assert item.doc_id not in encoded
     assert encoded <= expected and len(expected - encoded) < 10
+
+
+def test_pipeline_drops_copies_that_are_80_percent_alike(spark):
+    pick = random.Random(7)
+    texts = []
+    for _ in range(20):
+        words = [f"w{pick.randint(0, 10**6)}" for _ in range(104)]
+        texts += [" ".join(words), " ".join(words[:90] + [f"x{pick.randint(0, 10**6)}" for _ in range(6)] + words[96:])]
+    likeness = [len(a & b) / len(a | b) for a, b in zip(map(shingle_set, texts[::2]), map(shingle_set, texts[1::2]), strict=True)]
+    assert all(0.8 <= x < 0.85 for x in likeness)
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    kept = corpus_pipeline.drop_near_duplicates(spark, documents, "")
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(0, 40, 2))
+
+
+def test_bands_miss_few_pairs_at_their_lowest_similarity():
+    for percent in (80, 85, 90):
+        count, width = near_duplicates.layout(percent)
+        assert (1 - (percent / 100) ** width) ** count < 1e-5

@@ -8,7 +8,8 @@ inner product of the original vectors.
 
 Nearness is the largest inner product.  With one more component that brings all
 vectors to the same length, it is the same as the smallest distance, which is
-what close projections stand for.
+what close projections stand for.  That component must stay small to tell near
+from far, so only vectors of similar length are indexed together.
 """
 
 from __future__ import annotations
@@ -27,33 +28,36 @@ QUERIES_PER_PASS = 8_192
 DIRECTIONS, NEEDED = 64, 26
 # Share of a block that is verified at least.  Embeddings without clusters need this many for a recall above 0.9.
 VERIFIED = 0.35
+# Candidates for every neighbour wanted, at least.  Groups with no more vectors than that are verified whole.
+CANDIDATES = 50
+# How many times as long as the shortest vector of a group its longest may be.
+STRETCH = 1.1
 
 
 class CollisionIndex:
-    """Sorted single projections of a block of vectors."""
+    """Sorted single projections of vectors of similar length."""
 
-    def __init__(self, vectors: np.ndarray, longest: float, directions: int = DIRECTIONS, seed: int = 3):
-        self.vectors, self.rough = vectors, vectors.astype(np.float32)
-        self.slack = 1e-4 * longest**2
+    def __init__(self, vectors: np.ndarray, directions: int = DIRECTIONS, seed: int = 3):
+        squares = (vectors**2).sum(1)
+        self.longest = np.sqrt(squares.max())
         self.axes = np.random.default_rng(seed).normal(size=(vectors.shape[1] + 1, directions))
-        rest = np.sqrt(np.maximum(longest**2 - (vectors**2).sum(1), 0))
+        rest = np.sqrt(squares.max() - squares)
         values = np.concatenate([vectors, rest[:, None]], 1) @ self.axes
         self.sorted = np.ascontiguousarray(np.sort(values, 0).T)
         # Where each vector stands in every sorted array.
         self.places = np.ascontiguousarray(values.argsort(0, kind="stable").argsort(0, kind="stable").T.astype(np.uint16))
 
     def candidates(self, query: np.ndarray, wanted: int) -> np.ndarray:
-        """Positions of at least ``wanted`` vectors (all, if there are fewer) that collide with the query often enough.
+        """Positions of at least ``wanted`` vectors that collide often enough with a query of length 1.
 
         Every window starts with the same share of the vectors around the query
         and grows by a seventh until enough vectors have :data:`NEEDED` collisions.
         """
-        size = len(self.vectors)
-        if size <= wanted:
-            return np.arange(size)
-        at = [int(np.searchsorted(values, value)) for values, value in zip(self.sorted, query @ self.axes[:-1], strict=True)]
+        size = self.places.shape[1]
+        values = self.longest * query @ self.axes[:-1]  # as long as the vectors, which changes no order
+        at = [int(np.searchsorted(line, value)) for line, value in zip(self.sorted, values, strict=True)]
         begin = np.array(at)[:, None]
-        reach, enough = max(wanted, size // 7), max(50 * wanted, int(VERIFIED * size))
+        reach, enough = max(wanted, size // 7), max(CANDIDATES * wanted, int(VERIFIED * size))
         while True:
             # Places before the window wrap around to the largest numbers.
             low = np.maximum(begin - reach, 0)
@@ -64,16 +68,39 @@ class CollisionIndex:
             reach += max(1, reach // 7)
 
 
-    def nearest(self, query: np.ndarray, wanted: int) -> tuple[np.ndarray, np.ndarray]:
+class Block:
+    """Vectors in groups of similar length, each with an index unless it is small."""
+
+    def __init__(self, vectors: np.ndarray, wanted: int):
+        lengths = np.sqrt((vectors**2).sum(1))
+        order = np.argsort(lengths, kind="stable")
+        self.wanted, self.order, self.vectors = wanted, order, vectors[order]
+        self.rough = self.vectors.astype(np.float32)
+        lengths = lengths[order]
+        self.slack = 1e-4 * lengths[-1]
+        self.indexes: list[tuple[int, CollisionIndex]] = []
+        whole, end = [], len(order)
+        while end:
+            begin = min(int(np.searchsorted(lengths[:end], lengths[end - 1] / STRETCH)), end - 1)
+            if end - begin > CANDIDATES * wanted:
+                self.indexes.append((begin, CollisionIndex(self.vectors[begin:end])))
+            else:
+                whole.append(np.arange(begin, end))
+            end = begin
+        self.whole = np.concatenate([np.zeros(0, np.int64), *whole])
+
+    def nearest(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Positions and exact inner products of the ``wanted`` best candidates, and of all that tie with them.
 
         Single precision first narrows the candidates down, with room for its error.
         """
-        near = self.candidates(query, wanted)
-        if len(near) > wanted:
-            rough = self.rough.take(near, 0) @ query.astype(np.float32)
-            near = near[rough >= np.partition(rough, -wanted)[-wanted] - self.slack]
-        return near, exact_products(self.vectors[near], query)
+        direction = query / np.abs(query).max()
+        direction /= np.sqrt((direction**2).sum())
+        near = np.concatenate([self.whole, *(begin + index.candidates(direction, self.wanted) for begin, index in self.indexes)])
+        if len(near) > self.wanted:
+            rough = self.rough.take(near, 0) @ direction.astype(np.float32)
+            near = near[rough >= np.partition(rough, -self.wanted)[-self.wanted] - self.slack]
+        return self.order[near], exact_products(self.vectors[near], query)
 
 
 def usable(vector: Column) -> Column:
@@ -105,8 +132,6 @@ def nearest_neighbours(
         .select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
     )
     rows = cast(vectors)
-    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x * x)
-    longest = float(rows.agg(F.max(F.sqrt(squares))).first()[0] or 1.0)
     kind = vectors.schema[id_col].dataType.simpleString()
     schema = f"query_id {kind}, id {kind}, score double"
     spread = rows.repartition(spark.sparkContext.defaultParallelism, "id")
@@ -117,10 +142,10 @@ def nearest_neighbours(
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
             query_ids, query_vectors = shared.value
             for block_ids, block in _blocks(batches):
-                index = CollisionIndex(block, longest)
+                index = Block(block, k + 1)  # the query itself may be among them
                 out: list[tuple[np.ndarray, ...]] = []
                 for query_id, query in zip(query_ids, query_vectors, strict=True):
-                    near, score = index.nearest(query, k + 1)  # the query itself may be among them
+                    near, score = index.nearest(query)
                     near, score = near[other := block_ids[near] != query_id], score[other]
                     best = np.lexsort((block_ids[near], -score))[:k]
                     out.append((np.full(len(best), query_id), block_ids[near][best], score[best]))

@@ -128,6 +128,25 @@ def test_neighbours_are_found_and_ordered(spark):
     assert [r.vec_id for r in sorted(found, key=lambda r: r.rank) if r.query_id == 0] == list(range(200, 220))
 
 
+def test_neighbours_are_found_among_vectors_of_any_length():
+    pick = np.random.default_rng(8)
+    size = neighbours.BLOCK
+    even = pick.normal(size=(size, 48))
+    even /= np.linalg.norm(even, axis=1)[:, None]
+    one_long, steps, mixed = np.ones(size), pick.choice([1.0, 3.0], size), np.exp(pick.normal(size=size))
+    one_long[5] = 1000
+    for lengths in (np.ones(size), one_long, steps, mixed):
+        vectors = even * lengths[:, None]
+        block = neighbours.Block(vectors, 21)
+        recall = []
+        for query in vectors[100:160]:
+            near, score = block.nearest(query)
+            assert np.allclose(score, vectors[near] @ query)
+            best = np.argsort(-(vectors @ query))[:21]
+            recall.append(len(set(near[np.argsort(-score)][:21].tolist()) & set(best.tolist())) / 21)
+        assert np.mean(recall) >= 0.9
+
+
 def test_few_vectors_are_all_returned(spark):
     table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], "vec_id long, embedding array<double>")
     assert neighbours.nearest_neighbours(table, table).count() == 12

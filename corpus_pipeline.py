@@ -15,11 +15,15 @@ from pulsegauge.session import new_run_dir
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Drop documents without any text in a language; give the others a language where they have none."""
+    """Drop documents without any letter; give the others a language where they have none.
+
+    It stays null if no document has a language to learn from.
+    """
     model = language.train_language_model(docs)
     found = language.identify_languages(docs.withColumnRenamed("lang", "given"), model)
-    known = found.where(F.col("lang_pred") != language.UNKNOWN)
-    return known.withColumn("lang", F.coalesce("given", "lang_pred")).select(docs.columns)
+    known = F.col("lang_pred") != language.UNKNOWN
+    written = found.where(known | F.col("text").rlike(r"\p{L}"))
+    return written.withColumn("lang", F.coalesce("given", F.when(known, F.col("lang_pred")))).select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -212,3 +212,10 @@ def test_bands_miss_few_pairs_at_their_lowest_similarity():
     for percent in (80, 85, 90):
         count, width = near_duplicates.layout(percent)
         assert (1 - (percent / 100) ** width) ** count < 1e-5
+
+
+def test_documents_without_any_known_language_stay(spark):
+    rows = [(1, "some plain words", None), (2, "1 2 3", None), (3, None, None), (4, "", None), (5, "ещё слова", None)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = corpus_pipeline.keep_known_languages(spark, documents, "").collect()
+    assert sorted(map(tuple, kept)) == [rows[0], rows[4]]

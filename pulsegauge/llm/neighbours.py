@@ -127,16 +127,19 @@ def nearest_neighbours(
     searches all vectors, block by block; every block reports its own ``k`` best.
     """
     spark = vectors.sparkSession
-    cast = lambda df: (
+    # Dealt by id, so that repeated rows meet before any search; of different vectors for one id the smallest counts.
+    unique = lambda df: (
         df.where(usable(F.col(vector_col)) & F.col(id_col).isNotNull())
         .select(F.col(id_col).alias("id"), F.col(vector_col).cast("array<double>").alias("vector"))
+        .repartition(spark.sparkContext.defaultParallelism, "id")
+        .groupBy("id")
+        .agg(F.min("vector").alias("vector"))
     )
-    rows = cast(vectors)
+    rows = unique(vectors)
     kind = vectors.schema[id_col].dataType.simpleString()
     schema = f"query_id {kind}, id {kind}, score double"
-    spread = rows.repartition(spark.sparkContext.defaultParallelism, "id")
     found = spark.createDataFrame([], schema)
-    for ids, matrix in _passes(cast(queries)):
+    for ids, matrix in _passes(unique(queries)):
         shared = spark.sparkContext.broadcast((ids, matrix))
 
         def search(batches: Iterator[pa.RecordBatch], shared=shared) -> Iterator[pa.RecordBatch]:
@@ -152,9 +155,9 @@ def nearest_neighbours(
                 columns = [np.concatenate(c) for c in zip(*out, strict=True)]
                 yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], ["query_id", "id", "score"])
 
-        found = found.unionByName(spread.mapInArrow(search, schema))
+        found = found.unionByName(rows.mapInArrow(search, schema))
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "id")
-    ranked = found.distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
+    ranked = found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
@@ -170,7 +173,7 @@ def _matrix(column: pa.ListArray, rows: int) -> np.ndarray:
 def _passes(queries: DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Queries in groups of at most :data:`QUERIES_PER_PASS`, read one after the other."""
     ids, rows = [], []
-    for query_id, vector in queries.dropDuplicates(["id"]).toLocalIterator():
+    for query_id, vector in queries.toLocalIterator():
         ids.append(query_id)
         rows.append(np.array(vector))
         if len(ids) == QUERIES_PER_PASS:

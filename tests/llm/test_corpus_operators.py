@@ -147,6 +147,13 @@ def test_neighbours_are_found_among_vectors_of_any_length():
         assert np.mean(recall) >= 0.9
 
 
+def test_repeated_vectors_take_no_place_of_others(spark):
+    rows = [(i, [1.0, i / 100]) for i in range(60)]
+    table = spark.createDataFrame(rows + [rows[59]] * 30 + [rows[1]] * 30, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, table.where("vec_id = 1")).orderBy("rank").collect()
+    assert [r.vec_id for r in found] == list(range(59, 39, -1))
+
+
 def test_few_vectors_are_all_returned(spark):
     table = spark.createDataFrame([(i, [1.0, float(i)]) for i in range(4)], "vec_id long, embedding array<double>")
     assert neighbours.nearest_neighbours(table, table).count() == 12

@@ -45,6 +45,14 @@ def _mix(value: np.ndarray) -> np.ndarray:
     return (value ^ value >> np.uint64(29)) * _ODD[1]
 
 
+def _surroundings(words: np.ndarray, begin: np.ndarray, offsets: tuple[int, ...] = (0, 8, 16, 21)) -> np.ndarray:
+    """A hash of the 29 bytes from every place on, or of as many as the offsets of 8-byte words cover."""
+    value = np.zeros(len(begin), np.uint64)
+    for offset in offsets:
+        value = _mix(value ^ words[begin + offset])
+    return value
+
+
 def fragments(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start, end and smallest hash of the fragments of joined documents that end at ``ends``."""
     if len(text) < LENGTH:
@@ -194,7 +202,7 @@ def _may_repeat(texts: list[bytes], least: np.ndarray, most: np.ndarray) -> np.n
 
     A shared string holds the piece with the smallest hash, and at least 21 bytes
     before or after it.  So a fragment is left out if no other document has the
-    same 29 bytes on either side, unless the piece occurs in it more than once.
+    same 29 bytes on either side of any place where the piece occurs in it.
     """
     sizes = np.fromiter(map(len, texts), np.int64, len(texts))
     starts = np.cumsum(sizes) - sizes
@@ -203,23 +211,18 @@ def _may_repeat(texts: list[bytes], least: np.ndarray, most: np.ndarray) -> np.n
     hashes[(np.repeat(starts + sizes, sizes) - np.arange(len(hashes))) < 8] = np.iinfo(np.uint64).max
     smallest = np.minimum.reduceat(hashes, starts)
     holds = np.flatnonzero(hashes == np.repeat(smallest, sizes))
-    _, first, times = np.unique(np.searchsorted(starts, holds, "right") - 1, return_index=True, return_counts=True)
-    middle = holds[first]
-    possible = (most > least) | (times > 1)
-    ahead = np.maximum(middle - 21, 0)
-    after = [words[middle + offset] for offset in (0, 8, 16, 21)]
-    before = [words[ahead + offset] for offset in (0, 8, 16, 21)]
-    for side, fits in ((after, middle + 29 <= starts + sizes), (before, middle - 21 >= starts)):
-        value = np.zeros(len(texts), np.uint64)
-        for word in side:
-            value = _mix(value ^ word)
-        order = np.argsort(value, kind="stable")
-        order = order[fits[order]]
-        if not len(order):
+    owner = np.searchsorted(starts, holds, "right") - 1
+    possible = most > least
+    for begin in (holds, holds - 21):
+        fits = (begin >= starts[owner]) & (begin + 29 <= (starts + sizes)[owner])
+        if not fits.any():
             continue
-        groups = np.flatnonzero(np.append(True, value[order][1:] != value[order][:-1]))
-        shared = np.minimum.reduceat(least[order], groups) < np.maximum.reduceat(most[order], groups)
-        possible[order] |= np.repeat(shared, np.diff(np.append(groups, len(order))))
+        value = _surroundings(words, begin[fits])
+        order = np.argsort(value, kind="stable")
+        value, text = value[order], owner[fits][order]
+        groups = np.flatnonzero(np.append(True, value[1:] != value[:-1]))
+        shared = np.minimum.reduceat(least[text], groups) < np.maximum.reduceat(most[text], groups)
+        possible[text[np.repeat(shared, np.diff(np.append(groups, len(text))))]] = True
     return possible
 
 

@@ -107,6 +107,47 @@ def test_removed_bytes_equal_brute_force(spark, monkeypatch):
             assert bytes(r.remaining) == bytes(b for p, b in enumerate(data) if p not in hit)
 
 
+def ruled_texts(count=300, seed=6):
+    """Made-up texts, two by two, with a common passage after a rule that is longer in the second."""
+    pick = random.Random(seed)
+    letters = lambda size: "".join(pick.choice("abcdefghijklmnopqrstuvwxyz ") for _ in range(size))
+    texts = []
+    for number in range(count):
+        rule, passage = "-=*_#~.+"[number % 8], letters(pick.randint(43, 75))
+        texts += [(letters(30) + rule * size + passage + letters(30)).encode() for size in pick.sample((8, 12), 2)]
+    return texts
+
+
+def cut_by_fragments(texts, **settings):
+    """The bytes that repeats cover, by document, when all fragments with one key meet."""
+    ends = np.cumsum([len(t) for t in texts])
+    data = b"".join(texts)
+    starts, stops, keys = repeats.fragments(np.frombuffer(data, np.uint8), ends, **settings)
+    covered = set()
+    for key in np.unique(keys):
+        rows = np.flatnonzero(keys == key)
+        owner = np.searchsorted(ends, starts[rows], "right")
+        text = b"".join(data[a:b] for a, b in zip(starts[rows], stops[rows], strict=True))
+        for row, begin, end in zip(*repeats.repeated_ranges(owner, (stops - starts)[rows], text), strict=True):
+            covered |= set(range(starts[rows][row] + begin, starts[rows][row] + end))
+    return covered
+
+
+def cut_by_brute_force(texts):
+    first, covered, base = {}, set(), 0
+    for number, text in enumerate(texts):
+        for at in range(len(text) - 49):
+            if first.setdefault(text[at : at + 50], number) < number:
+                covered |= set(range(base + at, base + at + 50))
+        base += len(text)
+    return covered
+
+
+def test_passages_after_rules_of_different_length_are_cut():
+    texts = ruled_texts()
+    assert cut_by_fragments(texts) == cut_by_brute_force(texts)
+
+
 def test_neighbours_are_found_and_ordered(spark):
     pick = np.random.default_rng(3)
     vectors = pick.normal(size=(1500, 16)).astype(np.float32).astype(float)

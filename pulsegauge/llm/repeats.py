@@ -6,7 +6,9 @@ a smaller id.  All strings with the same content have to meet in one place:
 1. Each of them is dealt by the smallest hash among its 8-byte pieces.  Strings
    that follow each other mostly agree in it, so they travel together as one
    fragment, which is a third of the size of the strings one by one.  Of equal
-   fragments in one task, only those of the smallest document travel.
+   fragments in one task, only those of the smallest document travel.  Where a
+   piece is so common that its fragments would fill a bucket, its strings are
+   dealt by the 29 bytes around it, and if these are common too, one by one.
 2. A suffix array over the different fragments of a bucket brings equal strings
    side by side.  Common prefixes of neighbours tell where a group of them ends,
    and the smallest document of the group decides for all others.
@@ -53,20 +55,81 @@ def _surroundings(words: np.ndarray, begin: np.ndarray, offsets: tuple[int, ...]
     return value
 
 
-def fragments(text: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start, end and smallest hash of the fragments of joined documents that end at ``ends``."""
+def _among(values: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """Whether each value is one of a sorted array."""
+    if not len(known):
+        return np.zeros(len(values), bool)
+    return known[np.minimum(np.searchsorted(known, values), len(known) - 1)] == values
+
+
+_NONE = np.zeros(0, np.uint64)
+
+
+def fragments(text: np.ndarray, ends: np.ndarray, crowded: np.ndarray = _NONE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and key of the fragments of joined documents that end at ``ends``.
+
+    Equal strings have equal keys: the smallest hash of their pieces, or if
+    ``crowded`` (sorted) holds that, a hash of the 29 bytes around the first such
+    piece, or if it holds that as well, a hash of the string.
+    """
     if len(text) < LENGTH:
-        return (np.zeros(0, np.int64),) * 2 + (np.zeros(0, np.uint64),)
-    smallest = _mix(packed(text)[: len(text) - 7])
+        return (np.zeros(0, np.int64),) * 2 + (_NONE,)
+    words = packed(text)
+    hashes = keys = _mix(words[: len(text) - 7])
     for step in (1, 2, 4, 8, 16, PIECES - 32):  # the smallest of 2, 4, 8, 16, 32 and all pieces
-        smallest = np.minimum(smallest[:-step], smallest[step:])
-    at = np.arange(len(smallest))
+        keys = np.minimum(keys[:-step], keys[step:])
+    at = np.arange(len(keys))
     inside = at + LENGTH <= ends[np.searchsorted(ends, at, "right")]
-    new = np.ones(len(smallest), bool)
-    new[1:] = (smallest[1:] != smallest[:-1]) | ~inside[:-1]
+    if len(crowded):
+        runs = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+        common = np.repeat(_among(keys[runs], crowded), np.diff(np.append(runs, len(keys))))
+        common = np.flatnonzero(common & inside)
+        pieces = np.lib.stride_tricks.sliding_window_view(hashes, PIECES)
+        for first in range(0, len(common), 1 << 15):
+            strings = common[first : first + (1 << 15)]
+            place = pieces[strings].argmin(1)
+            keys[strings] = _surroundings(words, strings + np.where(place > 21, place - 21, place))
+        common = common[_among(keys[common], crowded)]
+        keys[common] = _surroundings(words, common, _STRING)
+    new = np.ones(len(keys), bool)
+    new[1:] = (keys[1:] != keys[:-1]) | ~inside[:-1]
     starts = np.flatnonzero(new & inside)
     last = np.flatnonzero(inside & np.append(new[1:] | ~inside[1:], True))
-    return starts, last + LENGTH, smallest[starts]
+    return starts, last + LENGTH, keys[starts]
+
+
+# Words that cover a whole string.
+_STRING = (*range(0, LENGTH - 7, 8), LENGTH - 8)
+
+
+def crowded_keys(texts: list[bytes], least: float) -> tuple[np.ndarray, np.ndarray]:
+    """Keys whose different fragments in these texts hold ``least`` bytes or more, and how many.
+
+    First come those of single pieces, then those of the surroundings of such pieces.
+    """
+    found, crowded = [], _NONE
+    for _ in range(2):
+        columns, base = [], 0
+        for _, part in _sized(((None, text) for text in texts)):
+            text, ends = np.frombuffer(b"".join(part), np.uint8), np.cumsum([len(t) for t in part])
+            starts, stops, keys = fragments(text, ends, crowded)
+            words = packed(text)
+            same = _surroundings(words, starts, _STRING) ^ _mix(_surroundings(words, stops - LENGTH, _STRING) ^ (stops - starts).astype(np.uint64))
+            columns.append((starts + base, stops + base, keys, same))
+            base += len(text)
+        if not columns:
+            break
+        starts, stops, keys, same = (np.concatenate(c) for c in zip(*columns, strict=True))
+        different = np.unique(same, return_index=True)[1]
+        starts, stops, keys = starts[different], stops[different], keys[different]
+        names, kind = np.unique(keys, return_inverse=True)
+        size = np.bincount(kind, stops - starts, len(names))
+        crowded = names[size >= least]
+        found.append((crowded, size[size >= least].astype(np.int64)))
+        data, chosen = b"".join(texts), _among(keys, crowded)
+        texts = [data[a:b] for a, b in zip(starts[chosen].tolist(), stops[chosen].tolist(), strict=True)]
+    keys, size = zip(*found, strict=True) if found else ([_NONE], [np.zeros(0, np.int64)])
+    return np.concatenate(keys), np.concatenate(size)
 
 
 def _compress(data: bytes, level: int) -> bytes:
@@ -103,8 +166,8 @@ def stamp(data: bytes) -> int:
 class _Sender:
     """Collects the fragments of a task and packs them by bucket."""
 
-    def __init__(self, buckets: int):
-        self.buckets = buckets
+    def __init__(self, buckets: int, crowded: np.ndarray):
+        self.buckets, self.crowded = buckets, crowded
         self.clear()
 
     def clear(self) -> None:
@@ -115,9 +178,9 @@ class _Sender:
     def add(self, ids: list[int], texts: list[bytes]) -> None:
         data = b"".join(texts)
         ends = np.cumsum([len(t) for t in texts])
-        starts, stops, smallest = fragments(np.frombuffer(data, np.uint8), ends)
+        starts, stops, keys = fragments(np.frombuffer(data, np.uint8), ends, self.crowded)
         owner = np.searchsorted(ends, starts, "right")
-        bucket = (_mix(smallest ^ _ODD[2]) >> np.uint64(1)).astype(np.int64) % self.buckets
+        bucket = (_mix(keys ^ _ODD[2]) >> np.uint64(1)).astype(np.int64) % self.buckets
         begin = np.concatenate([[0], ends])[owner]
         stamps = np.array([stamp(t) for t in texts], np.uint16)[owner]
         self.columns.append([bucket, np.array(ids, np.int64)[owner], stamps, (starts - begin).astype(np.uint32)])
@@ -226,6 +289,25 @@ def _may_repeat(texts: list[bytes], least: np.ndarray, most: np.ndarray) -> np.n
     return possible
 
 
+def _crowded_in_all(rows: DataFrame, total: int) -> np.ndarray:
+    """Sorted keys whose fragments would fill a bucket.
+
+    A task reports what has its share of half a bucket there, and at least a few
+    fragments; so a key with a whole bucket is known by half of it.
+    """
+    bucket_bytes = BUCKET_BYTES
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, texts in _sized(_pairs(batches), SEND_BYTES):
+            share = sum(map(len, texts)) / total
+            keys, size = crowded_keys(texts, max(bucket_bytes / 2 * share, 8 * LENGTH))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(size)], ["key", "size"])
+
+    counted = rows.mapInArrow(count, "key long, size long").groupBy("key").agg(F.sum("size").alias("size"))
+    found = counted.where(F.col("size") >= bucket_bytes / 2).select("key").collect()
+    return np.sort(np.array([key for key, in found], np.int64).view(np.uint64))
+
+
 def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Cut every byte that a repeat covers; returns the id, ``removed`` ranges and the ``remaining`` bytes.
 
@@ -237,10 +319,11 @@ def remove_repeats(documents: DataFrame, id_col: str = "doc_id", text_col: str =
     rows = documents.select(F.col(id_col).cast("long").alias("id"), F.encode(F.coalesce(text_col, F.lit("")), "UTF-8").alias("data"))
     total = rows.agg(F.sum(F.length("data"))).first()[0] or 0
     buckets, targets = max(1, total // BUCKET_BYTES), max(1, total // TARGET_BYTES)
+    crowded = _crowded_in_all(rows.where("id is not null"), total) if buckets > 1 else _NONE
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sender = _Sender(buckets)
-        for ids, texts in _chunks(batches):
+        sender = _Sender(buckets, crowded)
+        for ids, texts in _sized(_pairs(batches)):
             sender.add(ids, texts)
             if sender.size >= SEND_BYTES:
                 yield from _rows(sender.send(), ["bucket", "fragments", "ranges"])
@@ -309,17 +392,21 @@ def _rows(rows: Iterator[tuple], names: list[str]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*made, strict=True), kinds, strict=True)], names)
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[int], list[bytes]]]:
-    """Ids and texts, about :data:`CHUNK_BYTES` at a time."""
-    ids, texts, size = [], [], 0
+def _pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, bytes]]:
     for batch in batches:
-        for row_id, data in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
-            ids.append(row_id)
-            texts.append(data)
-            size += len(data)
-            if size >= CHUNK_BYTES:
-                yield ids, texts
-                ids, texts, size = [], [], 0
+        yield from zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True)
+
+
+def _sized(pairs: Iterator[tuple[int | None, bytes]], most: int | None = None) -> Iterator[tuple[list[int | None], list[bytes]]]:
+    """Ids and texts, about ``most`` bytes at a time, or :data:`CHUNK_BYTES`."""
+    ids, texts, size = [], [], 0
+    for row_id, data in pairs:
+        ids.append(row_id)
+        texts.append(data)
+        size += len(data)
+        if size >= (most or CHUNK_BYTES):
+            yield ids, texts
+            ids, texts, size = [], [], 0
     if ids:
         yield ids, texts
 

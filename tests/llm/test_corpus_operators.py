@@ -119,13 +119,13 @@ def ruled_texts(count=300, seed=6):
 
 
 def cut_by_fragments(texts, **settings):
-    """The bytes that repeats cover, by document, when all fragments with one key meet."""
+    """The bytes that repeats cover, by document, when all fragments with one key meet in one of eight buckets."""
     ends = np.cumsum([len(t) for t in texts])
     data = b"".join(texts)
     starts, stops, keys = repeats.fragments(np.frombuffer(data, np.uint8), ends, **settings)
     covered = set()
-    for key in np.unique(keys):
-        rows = np.flatnonzero(keys == key)
+    for bucket in range(8):
+        rows = np.flatnonzero(keys % np.uint64(8) == bucket)
         owner = np.searchsorted(ends, starts[rows], "right")
         text = b"".join(data[a:b] for a, b in zip(starts[rows], stops[rows], strict=True))
         for row, begin, end in zip(*repeats.repeated_ranges(owner, (stops - starts)[rows], text), strict=True):
@@ -148,6 +148,26 @@ def test_passages_after_rules_of_different_length_are_cut():
     assert cut_by_fragments(texts) == cut_by_brute_force(texts)
 
 
+def test_common_pieces_are_divided_without_losing_repeats():
+    pick = random.Random(9)
+    letters = lambda size: "".join(pick.choice("abcdefghijkl") for _ in range(size))
+    phrase = letters(34)
+    texts = [f"{letters(70)}{'-' * 9}{letters(70)}{phrase}{letters(60)}".encode() for _ in range(400)]
+    texts += [text[20:180] for text in texts[::9]] + ruled_texts(50)
+    data, ends = np.frombuffer(b"".join(texts), np.uint8), np.cumsum([len(t) for t in texts])
+
+    def largest(crowded):
+        starts, stops, keys = repeats.fragments(data, ends, crowded)
+        return np.bincount(np.unique(keys, return_inverse=True)[1], stops - starts).max()
+
+    crowded = np.sort(repeats.crowded_keys(texts, 2000)[0])
+    assert largest(crowded[:0]) > 10_000 and largest(crowded) < 4000
+    expected = cut_by_brute_force(texts)
+    everything = np.unique(np.concatenate([repeats.fragments(data, ends)[2], crowded]))
+    for keys in (crowded, everything):
+        assert cut_by_fragments(texts, crowded=keys) == expected
+
+
 def test_neighbours_are_found_and_ordered(spark):
     pick = np.random.default_rng(3)
     vectors = pick.normal(size=(1500, 16)).astype(np.float32).astype(float)

@@ -14,5 +14,8 @@ folder.  Nothing else in the package depends on this subpackage.
 ``neighbours``      approximate nearest neighbours by collision counting
 ``url_filter``      allow and block decisions for URLs
 ``secrets``         credentials found by one automaton for all rules
+``ranking``         documents that fit each item of a query set best
+``passages``        repeated passages of words, found by level-wise doubling
+``codebooks``       short codes for vectors
 ==================  ==========================================================
 """

@@ -7,12 +7,13 @@ so that two runs can be compared without moving texts.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegauge.llm import decontamination, language, neighbours, quality, repeats, secrets, tokens
+from pulsegauge.llm import codebooks, decontamination, language, neighbours, passages, quality, ranking, repeats, secrets, tokens
 from pulsegauge.llm import near_duplicates as near_duplicate_sets
 from pulsegauge.llm import training_order as training_sequences
 from pulsegauge.session import new_run_dir
@@ -128,3 +129,29 @@ def repeated_text(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"),
     )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 50 documents that fit each evaluation item best."""
+    return ranking.rank_documents(read(spark, data_dir, "documents"), read(spark, data_dir, "benchmark"), k=50)
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words that begin earlier in the corpus."""
+    cut = passages.remove_repeated_passages(read(spark, data_dir, "documents"), window=20)
+    removed = F.aggregate("removed", F.lit(0).cast("long"), lambda total, span: total + span["last"] - span["first"])
+    return cut.select("doc_id", "n_words", removed.alias("n_removed"), F.sha2("remaining", 256).alias("kept_sha256"))
+
+
+def compressed_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding as 16 bytes, with its error, that of all embeddings with its label, and a digest of the codebooks."""
+    coded, entries = codebooks.compress_vectors(read(spark, data_dir, "embeddings"), keep=("label",))
+    errors = coded.groupBy(F.col("label").alias("of_label")).agg(F.sum("error").alias("label_error"))
+    digest = hashlib.sha256(",".join(map(str, entries.ravel().tolist())).encode()).hexdigest()
+    return coded.join(errors, F.col("label").eqNullSafe(F.col("of_label"))).select(
+        "vec_id",
+        F.lower(F.hex("codes")).alias("code"),
+        "error",
+        "label_error",
+        F.lit(digest).alias("codebooks_sha256"),
+    )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegauge.operators import engagement as eng_ops
-from pulsegauge.operators import features, inference, outliers, segments, snapshot, stats, validation
+from pulsegauge.operators import audiences, bursts, features, inference, outliers, ranks, segments, snapshot, stats, survival, validation
 from pulsegauge.session import new_run_dir
 from pulsegauge.sources import ingest as ingest_ops
 from pulsegauge.sources import read_tables
@@ -53,6 +53,24 @@ def author_audience_loyalty(spark: SparkSession, data_dir: str) -> DataFrame:
     return eng_ops.author_audience_loyalty(t.posts, t.interactions)
 
 
+def audience_overlap(spark: SparkSession, data_dir: str, authors: int = 100) -> DataFrame:
+    """How much of their audience the authors with the largest audiences share, pair by pair."""
+    t = read_tables(spark, data_dir)
+    return audiences.audience_overlap(t.posts, t.interactions, authors)
+
+
+def account_influence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which accounts carry weight: those that influential accounts react to."""
+    t = read_tables(spark, data_dir)
+    return audiences.account_influence(t.posts, t.interactions)
+
+
+def engagement_sessions(spark: SparkSession, data_dir: str, pause_minutes: int = 30) -> DataFrame:
+    """The bursts in which reactions to each post come, divided by pauses of half an hour."""
+    t = read_tables(spark, data_dir)
+    return bursts.engagement_bursts(t.posts, t.interactions, pause_minutes)
+
+
 def top_engaged_posts(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     """The k posts with most likes plus comments, ranked (ties: more likes, then smaller id)."""
     t = read_tables(spark, data_dir)
@@ -196,6 +214,12 @@ def threshold_outliers(spark: SparkSession, data_dir: str, at_least: int = 4) ->
     return rows.select("post_id", "likes", "comments")
 
 
+def time_to_outlier_cutoff(spark: SparkSession, data_dir: str, likes: int = 4) -> DataFrame:
+    """How fast posts reach the outlier cutoff of 4 likes, with those that have not reached it yet."""
+    t = read_tables(spark, data_dir)
+    return survival.time_to_likes(t.posts, t.interactions, likes)
+
+
 def iqr_outliers_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts whose likes lie outside their publication month's Tukey fences."""
     eng = segments.with_month(_engagement(spark, data_dir, ["created_at"]))
@@ -216,6 +240,11 @@ def correlation_test(spark: SparkSession, data_dir: str) -> DataFrame:
     return inference.correlation_test(_engagement(spark, data_dir))
 
 
+def rank_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether likes and comments rise together, whatever the shape of their relationship."""
+    return ranks.rank_correlation(_engagement(spark, data_dir))
+
+
 def correlation_test_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pearson correlation and t-test of likes and comments per author country."""
     t = read_tables(spark, data_dir)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegauge.operators import engagement as eng_ops
-from pulsegauge.operators import backtest, evaluation, features, model, outliers, segments, stats
+from pulsegauge.operators import backtest, evaluation, features, inference, model, outliers, resampling, segments, stats, summaries
 from pulsegauge.session import new_run_dir, shared_dir
 from pulsegauge.sources import read_tables
 
@@ -51,6 +51,20 @@ def engagement_profile_report(spark: SparkSession, data_dir: str, out_dir: str |
     )
 
 
+def stored_engagement_sketches(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Quantiles of engagement over rolling periods of 28 days, answered from stored daily summaries.
+
+    Writes one summary per day of publication under ``daily``; a new day adds a
+    folder and leaves the others as they are.
+    """
+    t = read_tables(spark, data_dir)
+    eng = eng_ops.post_engagement(t.posts, t.interactions, ["created_at"])
+    path = os.path.join(out_dir or new_run_dir(spark, "engagement_sketches"), "daily")
+    summaries.daily_summaries(eng).write.partitionBy("day").parquet(path)
+    stored = spark.read.schema("n_posts long, sketch binary, day date").parquet(path)
+    return summaries.rolling_quantiles(stored).select("day", "n_posts", "p50", "p90", "p99")
+
+
 # ---------------------------------------------------------------- popularity model
 
 
@@ -168,6 +182,39 @@ def popularity_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return evaluation.calibration(evaluation.ranked(spark, pred, ["probability", "post_id"], path))
 
 
+def calibrated_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probabilities of all posts, corrected so that they match observed shares; writes the table."""
+    trained = train_popularity_model(spark, data_dir)
+    scored = model.predict_popularity(trained.model, trained.features).select("post_id", "split", "is_popular", "probability")
+    path = os.path.join(trained.out, "calibrated_predictions")
+    evaluation.calibrated(scored).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How sure the medians, the correlation and the model's rates are: 95 % intervals over resampled posts.
+
+    One row per statistic.  The model is not fitted again; its rates are resampled over the held-out posts.
+    """
+    trained = train_popularity_model(spark, data_dir)
+    t = read_tables(spark, data_dir)
+    path = os.path.join(trained.out, "engagement")
+    eng_ops.post_engagement(t.posts, t.interactions).write.parquet(path)
+    eng = spark.read.parquet(path)
+    medians = {row["metric"]: row["median"] for row in stats.metric_median(eng).collect()}
+    related = inference.correlation(eng).first()
+    tested = evaluation.with_rates(evaluation.confusion_matrix(trained.test_predictions())).first()
+    intervals = {f"median_{name}": bounds for name, bounds in resampling.median_intervals(eng).items()}
+    intervals["pearson_r"] = resampling.correlation_interval(eng) if related["r"] is not None else (None, None)
+    intervals |= resampling.rate_intervals(*(tested[cell] for cell in ("tp", "fp", "fn", "tn")))
+    estimates = {f"median_{name}": median for name, median in medians.items()} | {"pearson_r": related["r"]}
+    rows = []
+    for name, (lower, upper) in intervals.items():
+        n, estimate = (related["n"], estimates[name]) if name in estimates else (tested["n"], tested[name])
+        rows.append((name, n, estimate, *((lower, upper) if estimate is not None else (None, None))))
+    return spark.createDataFrame(rows, "statistic string, n long, estimate double, lower double, upper double")
+
+
 def popularity_cutoff_tradeoff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision and recall at every probability cutoff, to choose how many popular posts to overlook."""
     return evaluation.cutoff_tradeoff(train_popularity_model(spark, data_dir).test_predictions())

@@ -509,3 +509,67 @@ FROM f
 JOIN best b ON b.metric = f.metric AND b.rk = 1
 JOIN mom ON mom.metric = f.metric
 JOIN o ON o.metric = f.metric"""
+
+
+RANK_CORRELATION_SQL = f"""{_BASE},
+pairs AS (
+  SELECT (a.likes - b.likes) * (a.comments - b.comments) AS both_ways, a.likes = b.likes AS same_likes, a.comments = b.comments AS same_comments
+  FROM e a JOIN e b ON a.post_id < b.post_id
+),
+counts AS (
+  SELECT count(*) FILTER (WHERE both_ways > 0) AS concordant, count(*) FILTER (WHERE both_ways < 0) AS discordant,
+         count(*) FILTER (WHERE same_likes AND NOT same_comments) AS tied_likes,
+         count(*) FILTER (WHERE same_comments AND NOT same_likes) AS tied_comments
+  FROM pairs
+),
+ranked AS (
+  SELECT rank() OVER (ORDER BY likes) + (count(*) OVER (PARTITION BY likes) - 1) / 2.0 AS x,
+         rank() OVER (ORDER BY comments) + (count(*) OVER (PARTITION BY comments) - 1) / 2.0 AS y
+  FROM e
+)
+SELECT (SELECT count(*) FROM e) AS n, (SELECT corr(x, y) FROM ranked) AS spearman, concordant, discordant, tied_likes, tied_comments,
+       (concordant - discordant) / sqrt((concordant + discordant + tied_likes) * 1.0 * (concordant + discordant + tied_comments)) AS kendall
+FROM counts"""
+
+TIME_TO_OUTLIER_CUTOFF_SQL = f"""{_BASE},
+fourth AS (
+  SELECT post_id, ts FROM r WHERE k = 'like' AND ts IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY post_id ORDER BY ts) = 4
+),
+ending AS (SELECT greatest((SELECT max(ingested_at) FROM posts), (SELECT max(ingested_at) FROM interactions)) AS at),
+hours AS (
+  SELECT greatest(0, CAST(floor((epoch_us(coalesce(f.ts, ending.at)) - epoch_us(p.created_at)) / 3600000000) AS BIGINT)) AS hour, f.ts IS NOT NULL AS reached
+  FROM p LEFT JOIN fourth f USING (post_id) CROSS JOIN ending
+),
+steps AS (
+  SELECT h.hour, (SELECT count(*) FROM hours o WHERE o.hour >= h.hour) AS at_risk, count(*) AS reached
+  FROM hours h WHERE h.reached GROUP BY h.hour
+)
+SELECT hour, at_risk, reached,
+       1 - (SELECT product(1 - s.reached / s.at_risk) FROM steps s WHERE s.hour <= steps.hour) AS share_reached
+FROM steps"""
+
+AUDIENCE_OVERLAP_SQL = f"""{_BASE},
+audience AS (
+  SELECT DISTINCT p.user_id AS author, r.user_id AS actor FROM r JOIN p USING (post_id) WHERE r.user_id IS NOT NULL AND r.user_id <> p.user_id
+),
+top AS (
+  SELECT author, (SELECT count(*) FROM audience a WHERE a.author = s.author) AS engagers
+  FROM (SELECT DISTINCT user_id AS author FROM p) s ORDER BY engagers DESC, author LIMIT 100
+),
+pairs AS (
+  SELECT a.author AS author_a, b.author AS author_b, a.engagers AS engagers_a, b.engagers AS engagers_b,
+         (SELECT count(*) FROM audience x JOIN audience y USING (actor) WHERE x.author = a.author AND y.author = b.author) AS shared_engagers
+  FROM top a JOIN top b ON a.author < b.author
+)
+SELECT *, shared_engagers / nullif(engagers_a + engagers_b - shared_engagers, 0) AS overlap FROM pairs"""
+
+ENGAGEMENT_SESSIONS_SQL = f"""{_BASE},
+marked AS (
+  SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER w) >= 1800000000, true) AS opens FROM r WHERE ts IS NOT NULL
+  WINDOW w AS (PARTITION BY post_id ORDER BY ts, interaction_id)
+),
+numbered AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY post_id ORDER BY ts, interaction_id) AS burst FROM marked)
+SELECT post_id, min(ts) AS burst_start, max(ts) AS burst_end, count(*) FILTER (WHERE k = 'like') AS likes,
+       count(*) FILTER (WHERE k = 'comment') AS comments, count(DISTINCT user_id) AS engagers
+FROM numbered GROUP BY post_id, burst"""

@@ -33,9 +33,7 @@ def vocabulary(name: str = "byte_bpe_50k.tiktoken") -> tokens.Vocabulary:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Token counts of all documents, with digests of their token ids and of the bytes decoded from them."""
-    words = vocabulary()
-    encoded = tokens.encode(read(spark, data_dir, "documents"), words)
-    return tokens.decode(encoded, words).select(
+    return tokens.encode(read(spark, data_dir, "documents"), vocabulary(), decoded=True).select(
         "doc_id",
         "n_tokens",
         F.sha2("token_ids", 256).alias("ids_sha256"),
@@ -100,9 +98,16 @@ def training_order(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The files lie in a new folder under the shared folder of the session.
     """
-    encoded = tokens.encode(read(spark, data_dir, "documents"), vocabulary())
+    words = spark.sparkContext.broadcast(vocabulary())
     path = new_run_dir(spark, "training_order")
-    return training_sequences.write_training_order(encoded, path, key=20, separator=END_OF_TEXT)
+    return training_sequences.write_training_order(
+        read(spark, data_dir, "documents"),
+        path,
+        key=20,
+        separator=END_OF_TEXT,
+        ids_col="text",
+        encode=lambda texts: words.value.encode([text or "" for text in texts]),
+    )
 
 
 def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -348,22 +348,27 @@ class BatchEncoder:
         return answer
 
 
-def encode(documents: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def encode(
+    documents: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False
+) -> DataFrame:
     """Encode every whole text.
 
     Returns one row per input row, repeated rows included: the id, ``n_tokens``
     and ``token_ids``, the ids as little-endian unsigned 32-bit integers.  A null
     or empty text has no tokens.  The vocabulary is sent to the executors; its
-    size does not depend on the data.
+    size does not depend on the data.  With ``decoded``, the bytes that the ids stand for are
+    added in the same step, to check a vocabulary.
     """
     shared = documents.sparkSession.sparkContext.broadcast(vocabulary)
 
     def step(ids: list, texts: list) -> list:
         encoded = shared.value.encode([text or "" for text in texts])
-        return [ids, [len(e) // 4 for e in encoded], encoded]
+        columns = [ids, [len(e) // 4 for e in encoded], encoded]
+        return [*columns, [shared.value.decode(e) for e in encoded]] if decoded else columns
 
     kind = documents.schema[id_col].dataType.simpleString()
-    return map_columns(documents, [id_col, text_col], f"`{id_col}` {kind}, n_tokens long, token_ids binary", step)
+    schema = f"`{id_col}` {kind}, n_tokens long, token_ids binary" + ", decoded binary" * decoded
+    return map_columns(documents, [id_col, text_col], schema, step)
 
 
 def decode(encoded: DataFrame, vocabulary: Vocabulary, ids_col: str = "token_ids") -> DataFrame:

@@ -4,6 +4,7 @@ import glob
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -287,3 +288,10 @@ def test_documents_without_any_known_language_stay(spark):
     documents = spark.createDataFrame(rows, "doc_id long, text string, lang string")
     kept = corpus_pipeline.keep_known_languages(spark, documents, "").collect()
     assert sorted(map(tuple, kept)) == [rows[0], rows[4]]
+
+
+def test_large_token_ids_are_refused(spark):
+    # 70,000 does not fit into two bytes.
+    table = spark.createDataFrame([(1, np.array([5, 70_000], "<u4").tobytes())], "doc_id long, token_ids binary")
+    with pytest.raises(Exception, match="do not fit"):
+        training_order.pack_sequences(table, training_order.Layout(length=8), 0).collect()

@@ -8,8 +8,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+import tiktoken
 
-from pulsegauge.llm import codebooks, passages, queries, ranking
+from pulsegauge.llm import codebooks, passages, queries, ranking, tokens
 
 TERM = re.compile(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")
 UPPER = {code: code + 32 for code in range(ord("A"), ord("Z") + 1)}
@@ -181,3 +182,24 @@ def test_reported_columns(spark, data_root):
     books_digest = digest(",".join(str(x) for x in books.ravel()))
     expected = {(r.vec_id, codes[r.vec_id][0].hex(), codes[r.vec_id][1], totals[r.label], books_digest) for r in vectors if r.vec_id in codes}
     assert {tuple(r) for r in queries.compressed_embeddings(spark, folder).collect()} == expected
+
+
+def test_token_digests(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    words = queries.vocabulary()
+    library = tiktoken.Encoding("own", pat_str=tokens.SPLIT_PATTERN, mergeable_ranks=words.ranks, special_tokens={})
+    expected = set()
+    for row in queries.read(spark, folder, "documents").collect():
+        ids = library.encode_ordinary(row.text or "")
+        digests = [hashlib.sha256(data).hexdigest() for data in (np.array(ids, "<u4").tobytes(), (row.text or "").encode())]
+        expected.add((row.doc_id, len(ids), *digests))
+    assert {tuple(r) for r in queries.encoded_documents(spark, folder).collect()} == expected
+
+
+def test_written_sequences_hold_all_documents(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    index = queries.training_order(spark, folder)
+    encoded = tokens.encode(queries.read(spark, folder, "documents"), queries.vocabulary())
+    rows = index.collect()
+    assert sorted(r.slot for r in rows) == list(range(len(rows)))
+    assert sum(r.n_tokens for r in rows) == sum(r.n_tokens + 1 for r in encoded.collect())

@@ -573,3 +573,11 @@ numbered AS (SELECT *, count(*) FILTER (WHERE opens) OVER (PARTITION BY post_id
 SELECT post_id, min(ts) AS burst_start, max(ts) AS burst_end, count(*) FILTER (WHERE k = 'like') AS likes,
        count(*) FILTER (WHERE k = 'comment') AS comments, count(DISTINCT user_id) AS engagers
 FROM numbered GROUP BY post_id, burst"""
+
+
+SURGE_ALERTS_STREAM_SQL = f"""{_BASE},
+counted AS (
+  SELECT post_id, ts, count(*) OVER (PARTITION BY post_id ORDER BY epoch_us(ts) RANGE BETWEEN 3599999999 PRECEDING AND CURRENT ROW) AS in_hour
+  FROM r WHERE ts IS NOT NULL
+)
+SELECT post_id, min(ts) AS surge_at FROM counted WHERE in_hour >= 20 GROUP BY post_id"""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from pulsegauge.session import new_run_dir
 from pulsegauge.sources import read_posts
-from pulsegauge.streaming import alerts, counts
+from pulsegauge.streaming import alerts, counts, surges
 
 
 def engagement_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -32,3 +32,10 @@ def like_threshold_alerts_stream(spark: SparkSession, data_dir: str, out_dir: st
     path = os.path.join(out, "alerts")
     alerts.run_like_alerts(spark, os.path.join(data_dir, "interactions.parquet"), path, os.path.join(out, "work"))
     return alerts.current_alerts(spark, path, posts)
+
+
+def surge_alerts_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Alert once per post when it takes off: 20 likes and comments within one hour."""
+    posts = read_posts(spark, os.path.join(data_dir, "posts.parquet"))
+    out = out_dir or new_run_dir(spark, "surge_alerts_stream")
+    return surges.run_surge_alerts(spark, os.path.join(data_dir, "interactions.parquet"), posts, out)

@@ -39,8 +39,8 @@ def read_interaction_stream(
     return reader.load(stream_location(path))
 
 
-def reaction_stream(stream: DataFrame) -> DataFrame:
-    """Likes and comments (normalised kind) with a non-null ``post_id``.
+def reaction_stream(stream: DataFrame, *columns: str) -> DataFrame:
+    """Likes and comments (normalised kind) with a non-null ``post_id``, and further ``columns``.
 
     Whether the post exists is checked when the result is read (see
     ``known_posts_only``): a stream-static join would shuffle the whole posts
@@ -51,7 +51,7 @@ def reaction_stream(stream: DataFrame) -> DataFrame:
         stream.where(F.col("post_id").isNotNull())
         .withColumn("kind", normalized_kind(F.col("kind")))
         .where(F.col("kind").isin(*COUNTED_KINDS))
-        .select("interaction_id", "post_id", "kind", "ingested_at")
+        .select("interaction_id", "post_id", "kind", "ingested_at", *columns)
     )
 
 

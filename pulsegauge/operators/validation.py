@@ -23,7 +23,7 @@ def duplicate_deliveries(df: DataFrame, id_col: str, table_name: str) -> DataFra
     """
     copies = df.groupBy(id_col).agg(F.count(F.lit(1)).alias("copies"))
     return copies.agg(
-        F.sum("copies").cast("long").alias("raw_rows"),
+        F.coalesce(F.sum("copies"), F.lit(0)).cast("long").alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_ids"),
         F.max("copies").cast("long").alias("max_copies"),
     ).select(

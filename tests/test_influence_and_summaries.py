@@ -5,11 +5,11 @@ import datetime as dt
 import numpy as np
 import pytest
 
-from pulsegauge.operators import audiences, evaluation, summaries
+from pulsegauge.operators import audiences, evaluation, summaries, validation
 from pulsegauge.plans import jobs, reports
+from pulsegauge.plans.sql_equivalents import _BASE
 
 from .compare import duckdb_rows
-from pulsegauge.plans.sql_equivalents import _BASE
 
 
 def solved_influence(accounts, links):
@@ -134,3 +134,8 @@ def test_interval_report(spark, sf001):
         assert row.n == len(values) and row.estimate == np.median(values[:, column])
         assert np.mean(medians < row.lower) <= 0.04 and np.mean(medians <= row.lower) >= 0.01
         assert np.mean(medians > row.upper) <= 0.04 and np.mean(medians >= row.upper) >= 0.01
+
+
+def test_deliveries_of_an_empty_table(spark):
+    row = validation.duplicate_deliveries(spark.createDataFrame([], "post_id long"), "post_id", "posts").first()
+    assert (row.raw_rows, row.distinct_ids, row.repeated_rows, row.max_copies) == (0, 0, 0, None)

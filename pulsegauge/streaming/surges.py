@@ -1,13 +1,13 @@
 """An alert per post that takes off: many likes and comments within one hour.
 
-Whether a post surges in some clock hour depends on the reactions of that hour and the
-one before it.  So every reaction goes to two groups, one for each hour it matters to,
-and a post with very many reactions is spread over its hours.
+Whether a post surges on some day depends on the reactions of that day and of the hour
+before it.  So reactions are grouped by post and day, and those of a day's last hour go
+to the next day as well.
 
-A group remembers at most 20 reactions of each of its hours: the last ones of the hour
-before, and those of its own hour up to the surge.  No other reaction, and no copy of
-one, can bring the surge forward.  So late rows count however late they come, and the
-state stays small without a watermark.
+A group remembers the last 20 reactions before its day, and those of the day up to the
+surge, of which there are at most 20 an hour.  No other reaction, and no copy of one, can
+bring the surge forward.  So late rows count however late they come, and the state stays
+small without a watermark.
 
 Each time a surge is found or moves forward, a row is appended to an exactly-once table.
 The earliest one of each post is its alert.
@@ -33,21 +33,21 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 REACTIONS = 20
 HOUR = 3_600_000_000  # microseconds
+DAY = 24 * HOUR
 
 SURGE_SCHEMA = "post_id long, surge_at timestamp"
 STATE_SCHEMA = "ids array<long>, times array<long>, surge long"
 
 
-def first_surge(times: np.ndarray, begin: int) -> int | None:
-    """The first of the sorted ``times`` from ``begin`` on that ends an hour with enough reactions."""
-    ends = times[REACTIONS - 1 :]
-    found = ends[(ends - times[: len(ends)] < HOUR) & (ends >= begin)]
-    return int(found[0]) if len(found) else None
+def first_surge(times: np.ndarray, own: int) -> int | None:
+    """The first of the sorted ``times`` that ends an hour with enough reactions, from place ``own`` on."""
+    first = max(own, REACTIONS - 1)
+    found = np.flatnonzero(times[first:] - times[first - REACTIONS + 1 : len(times) - REACTIONS + 1] < HOUR)
+    return first + int(found[0]) if len(found) else None
 
 
 def _surge_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    post_id, hour = key
-    begin = hour * HOUR
+    post_id, day = key
     ids, times, before = state.get if state.exists else ([], [], None)
     ids, times, surge = np.array(ids, np.int64), np.array(times, np.int64), before
     for chunk in chunks:
@@ -55,10 +55,11 @@ def _surge_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
         times = np.concatenate([times, chunk["at"].to_numpy(np.int64)])[first]
         order = np.argsort(times, kind="stable")
         ids, times = ids[order], times[order]
-        surge = first_surge(times, begin)
-        own = int(np.searchsorted(times, begin))
-        # The first reactions of the hour suffice: at the latest, the last of them is the surge.
-        kept = slice(max(0, own - REACTIONS), own + REACTIONS)
+        own = int(np.searchsorted(times, day * DAY))
+        place = first_surge(times, own) if len(times) >= REACTIONS else None
+        if place is not None:
+            surge = int(times[place])
+        kept = slice(max(0, own - REACTIONS), len(times) if place is None else place + 1)
         ids, times = ids[kept], times[kept]
     state.update((ids.tolist(), times.tolist(), surge))
     if surge is not None and surge != before:
@@ -67,9 +68,9 @@ def _surge_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iter
 
 def surge_stream(reactions: DataFrame) -> DataFrame:
     """Surges ``post_id, surge_at`` from a stream of reactions with ``at``, their time in microseconds."""
-    hour = F.floor(F.col("at") / HOUR)
-    dealt = reactions.select("post_id", F.explode(F.array(hour, hour + 1)).alias("hour"), "interaction_id", "at")
-    return dealt.groupBy("post_id", "hour").applyInPandasWithState(
+    days = F.array_distinct(F.array(F.floor(F.col("at") / DAY), F.floor((F.col("at") + HOUR) / DAY)))
+    dealt = reactions.select("post_id", F.explode(days).alias("day"), "interaction_id", "at")
+    return dealt.groupBy("post_id", "day").applyInPandasWithState(
         _surge_state, SURGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
 

@@ -6,7 +6,7 @@ import random
 from pulsegauge.sources.schemas import INTERACTIONS_SCHEMA
 from pulsegauge.streaming import surges
 
-START = dt.datetime(2025, 5, 1, 10)
+START = dt.datetime(2025, 5, 1, 22)  # reactions go on past midnight
 
 
 def expected_surges(rows):

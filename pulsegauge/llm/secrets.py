@@ -1,14 +1,15 @@
 """Credentials in texts, found by one automaton for all rules.
 
-The scan expressions of all rules are compiled together: to a non-deterministic
+The expressions of all rules are compiled together: to a non-deterministic
 automaton, by subset construction to a deterministic one, and by merging
-equivalent states to the smallest.  Its transitions lie in one flat array, so a
-text is read once, byte by byte, however many rules there are.  The scan tells
-which rules match anywhere in a text; only for those does the rule's full
-expression then mark the exact spans.
+equivalent states to the smallest.  Its transitions lie in one flat array.
 
-Scan expressions describe the shortest form that a full match must contain.
-They may use literals, character sets, groups, alternatives and repeats.
+It reads every text once, byte by byte and from the end to the start, however
+many rules there are.  Reading backwards, it stops exactly where matches begin.
+From there the rule's own automaton reads forwards to the end of the match, so
+only the secrets themselves are read again.
+
+Expressions may use literals, character sets, groups, alternatives and repeats.
 """
 
 from __future__ import annotations
@@ -26,42 +27,53 @@ from pulsegauge.llm.arrow import add_columns, map_columns
 
 @dataclass(frozen=True)
 class Rule:
-    """A kind of secret: what the scan looks for, and the full expression that gives its spans.
+    """A kind of secret: what leads to it, and the characters of its value.
 
-    A match counts only if ``group`` of it has at least ``least`` characters.
+    ``lead`` is an expression, ``value`` a set of ASCII characters.  A match is the
+    longest lead and then the longest run of such characters, at most ``most``.
+    Matches with fewer than ``least`` do not count; if ``hides`` is set, no match
+    may begin inside them either.
     """
 
     kind: str
-    scan: str
-    full: str
-    group: int = 0
-    least: int = 0
-
+    lead: str
+    value: str
+    least: int = 1
+    most: int | None = None
+    hides: bool = False
 
-_KEYWORDS = r"(?i:(password|passwd|secret|token|api_?key))"
-_VALUE = "[A-Za-z0-9+/_.=-]"
 
 # Assigned passwords and tokens, cloud access keys, and long hexadecimal strings.
 BASE_RULES = (
-    Rule("assign", _KEYWORDS + r"""["']?\x20*[:=]\x20*["']?""" + _VALUE, _KEYWORDS + r"""["']?\x20*[:=]\x20*["']?(""" + _VALUE + "+)", 2, 8),
-    Rule("access", r"AKIA[A-Z0-9]", r"AKIA[A-Z0-9]+", 0, 16),
-    Rule("hex", r"[0-9a-f]{32}", r"[0-9a-f]+", 0, 32),
+    Rule(
+        "assign",
+        r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?""",
+        "[A-Za-z0-9+/_.=-]",
+        least=8,
+        hides=True,
+    ),
+    Rule("access", "AKIA", "[A-Z0-9]", least=12, hides=True),
+    Rule("hex", "", "[0-9a-f]", least=32, hides=True),
 )
 # Credentials with a fixed public format.
 FORMAT_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
-    Rule("code_host", r"gh[pousr]_[A-Za-z0-9]", r"gh[pousr]_[A-Za-z0-9]{36,}"),
-    Rule("chat", r"xox[abprs]-[A-Za-z0-9-]", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("web_api", r"AIza[A-Za-z0-9_-]", r"AIza[A-Za-z0-9_-]{35}"),
-    Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"),
+    Rule("private_key", "-----BEGIN [A-Z ]*PRIVATE KEY", "[-]", least=5, most=5),
+    Rule("code_host", "gh[pousr]_", "[A-Za-z0-9]", least=36),
+    Rule("chat", "xox[abprs]-", "[A-Za-z0-9-]", least=10),
+    Rule("web_api", "AIza", "[A-Za-z0-9_-]", least=35, most=35),
+    Rule("signed_token", r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.", "[A-Za-z0-9_-]"),
 )
 RULES = BASE_RULES + FORMAT_RULES
 
 
 class _States:
-    """A non-deterministic automaton: byte sets and empty moves between numbered states."""
+    """A non-deterministic automaton: byte sets and empty moves between numbered states.
+
+    With ``backwards`` it reads the expressions from their ends to their starts.
+    """
 
-    def __init__(self) -> None:
+    def __init__(self, backwards: bool = False) -> None:
+        self.backwards = backwards
         self.moves: list[tuple[frozenset[int], int] | None] = []
         self.empty: list[list[int]] = []
 
@@ -72,7 +84,7 @@ class _States:
 
     def add(self, parsed: Sequence, at: int, any_case: bool) -> int:
         """Append a parsed expression after state ``at``; returns its last state."""
-        for kind, value in parsed:
+        for kind, value in reversed(parsed) if self.backwards else parsed:
             name = str(kind)
             if name in ("LITERAL", "NOT_LITERAL", "IN", "ANY"):
                 end = self.new()
@@ -104,7 +116,7 @@ class _States:
                         ends.append(at)
                     at = self._join(ends)
             else:
-                raise ValueError(f"a scan expression cannot use {name}")
+                raise ValueError(f"a rule cannot use {name}")
         return at
 
     def _fresh(self, end: int) -> int:
@@ -141,28 +153,28 @@ def _bytes_of(name: str, value: object, any_case: bool) -> frozenset[int]:
         elif str(kind) == "RANGE":
             wanted.update(range(part[0], part[1] + 1))
         else:
-            raise ValueError(f"a scan expression cannot use {kind}")
+            raise ValueError(f"a rule cannot use {kind}")
     if any_case:
         wanted |= {ord(c) for b in wanted if b < 128 for c in (chr(b).lower(), chr(b).upper())}
     return frozenset(range(256)) - wanted if negated else frozenset(wanted)
 
 
-class Scanner:
-    """The combined automaton of several rules.
+class Automaton:
+    """The smallest deterministic automaton of several expressions.
 
     ``table[state + byte_class]`` is the next state, already multiplied by the
     number of byte classes.  States from ``first_hit`` on end a match of the
-    rules in ``hits``.
+    expressions in ``hits``.  With ``anywhere`` a match may begin at every byte,
+    otherwise only at the first; ``dead`` is then the state that no match can follow.
     """
 
-    def __init__(self, rules: Sequence[Rule]):
-        self.rules = tuple(rules)
-        nfa = _States()
+    def __init__(self, patterns: Sequence[str], anywhere: bool = False, backwards: bool = False):
+        nfa = _States(backwards)
         start = nfa.new()
         ends = {}
-        for number, rule in enumerate(self.rules):
+        for number, pattern in enumerate(patterns):
             nfa.empty[start].append(first := nfa.new())
-            ends[nfa.add(expressions.parse(rule.scan), first, False)] = number
+            ends[nfa.add(expressions.parse(pattern), first, False)] = number
         sets = {move[0] for move in nfa.moves if move}
         kinds: dict[tuple[bool, ...], int] = {}
         by_byte = [kinds.setdefault(tuple(byte in s for s in sets), len(kinds)) for byte in range(256)]
@@ -174,7 +186,7 @@ class Scanner:
             row = []
             for byte in samples:
                 reached = {move[1] for s in states if (move := nfa.moves[s]) and byte in move[0]}
-                target = nfa.closure(reached | {start})
+                target = nfa.closure(reached | {start} if anywhere else reached)
                 if target not in numbers:
                     numbers[target] = len(numbers)
                     todo.append(target)
@@ -190,18 +202,35 @@ class Scanner:
         self.classes = bytes(by_byte)
         self.start = place[0]
         self.table = [place[target] for state in order for target in rows[state]]
-        self.hits = {place[state]: accepts[state] for state in order if accepts[state]}
+        self.hits = {place[state]: sorted(accepts[state]) for state in order if accepts[state]}
         self.first_hit = min(self.hits, default=len(self.table))
+        self.dead = next((place[s] for s, row in enumerate(rows) if not accepts[s] and set(row) == {s}), -1)
 
-    def scan(self, data: bytes) -> set[int]:
-        """Numbers of the rules whose scan expression occurs in ``data``."""
+    def starts(self, data: bytes) -> dict[int, list[int]]:
+        """For a backwards automaton: where matches of each expression begin in ``data``, in ascending order."""
         table, state, first_hit = self.table, self.start, self.first_hit
-        ended = set()
-        for kind in data.translate(self.classes):
+        reached = []
+        for place, kind in enumerate(data.translate(self.classes)[::-1], 1):
             state = table[state + kind]
             if state >= first_hit:
-                ended.add(state)
-        return {rule for state in ended for rule in self.hits[state]}
+                reached.append((place, state))
+        found: dict[int, list[int]] = {}
+        for place, state in reversed(reached):
+            for number in self.hits[state]:
+                found.setdefault(number, []).append(len(data) - place)
+        return found
+
+    def longest(self, data: bytes, start: int) -> int:
+        """The end of the longest match that begins at ``start``, or -1."""
+        table, classes, state = self.table, self.classes, self.start
+        end = start if state >= self.first_hit else -1
+        for place in range(start, len(data)):
+            state = table[state + classes[data[place]]]
+            if state == self.dead:
+                break
+            if state >= self.first_hit:
+                end = place + 1
+        return end
 
 
 def _smallest(rows: list[list[int]], accepts: list[frozenset[int]]) -> tuple[list[list[int]], list[frozenset[int]]]:
@@ -218,25 +247,54 @@ def _smallest(rows: list[list[int]], accepts: list[frozenset[int]]) -> tuple[lis
     return [[finer[t] for t in rows[s]] for s in first], [accepts[s] for s in first]
 
 
+def _characters_before(data: bytes, places: Sequence[int]) -> dict[int, int]:
+    """The number of characters before each of the ascending byte offsets."""
+    counts, done, total = {}, 0, 0
+    for place in places:
+        total += len(data[done:place].decode())
+        counts[place] = total
+        done = place
+    return counts
+
+
 class SecretFinder:
     """Spans of all rules in a text."""
 
     def __init__(self, rules: Sequence[Rule]):
         self.rules = tuple(rules)
-        self.scanner = Scanner(self.rules)
-        self.full = [re.compile(rule.full, re.ASCII) for rule in self.rules]
+        # A match begins wherever its lead and one more character do.  Without a lead it begins
+        # where a long enough run does, after another character.
+        begins = [
+            rule.lead + rule.value if rule.lead else f"[^{rule.value[1:]}{rule.value}{{{rule.least}}}" for rule in self.rules
+        ]
+        self.scanner = Automaton(begins, anywhere=True, backwards=True)
+        self.leads = [Automaton([rule.lead]) for rule in self.rules]
+        self.values = [Automaton([f"{rule.value}{{1,{rule.most or ''}}}"]) for rule in self.rules]
 
     def find(self, text: str | None) -> list[tuple[str, int, int]]:
         """``(kind, start, end)`` by start, then by the order of the rules; offsets count characters."""
         if not text:
             return []
+        data = text.encode("utf-8", "replace")
         spans = []
-        for number in self.scanner.scan(text.encode("utf-8", "replace")):
-            rule = self.rules[number]
-            for match in self.full[number].finditer(text):
-                if len(match[rule.group]) >= rule.least:
-                    spans.append((match.start(), number, match.end()))
-        return [(self.rules[number].kind, start, end) for start, number, end in sorted(spans)]
+        for number, starts in self.scanner.starts(b"\0" + data).items():
+            rule, done = self.rules[number], 0
+            for start in starts:
+                start -= bool(rule.lead)
+                if start < done:
+                    continue
+                begin = self.leads[number].longest(data, start)
+                end = self.values[number].longest(data, begin)
+                if end - begin >= rule.least:
+                    spans.append((start, number, end))
+                    done = end
+                elif rule.hides:
+                    done = end
+        spans.sort()
+        if len(data) > len(text):
+            at = _characters_before(data, sorted({place for start, _, end in spans for place in (start, end)}))
+            spans = [(at[start], number, at[end]) for start, number, end in spans]
+        return [(self.rules[number].kind, start, end) for start, number, end in spans]
 
     def mask(self, text: str | None, mark: str) -> str | None:
         """The text with every found span, overlapping ones as one, replaced by ``mark``."""

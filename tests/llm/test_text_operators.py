@@ -157,18 +157,44 @@ def test_suffix_automaton_holds_exactly_the_substrings():
 SECRET_PIECES = [
     "password", "TOKEN", "api_key", "apikey", '"', "'", " ", ":", "=", "abcdefgh", "AKIA", "ABCD1234EFGH", "0123456789abcdef",
     "é", "\n", "AIza", "x" * 20, "ghp_", "eyJ", ".", "-----BEGIN ", "RSA ", "PRIVATE KEY-----", "xoxb-",
+    "gho_" + "y" * 30, "eyJab.eyJ",
 ]
 
 
+# The same rules as expressions of the standard library: the group whose length counts, and the least length.
+SECRET_EXPRESSIONS = {
+    "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 8),
+    "access": (r"AKIA[A-Z0-9]+", 0, 16),
+    "hex": (r"[0-9a-f]+", 0, 32),
+    "private_key": (r"-----BEGIN [A-Z ]*PRIVATE KEY-----", 0, 0),
+    "code_host": (r"gh[pousr]_[A-Za-z0-9]{36,}", 0, 0),
+    "chat": (r"xox[abprs]-[A-Za-z0-9-]{10,}", 0, 0),
+    "web_api": (r"AIza[A-Za-z0-9_-]{35}", 0, 0),
+    "signed_token": (r"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+", 0, 0),
+}
+
+
 def test_one_scan_equals_all_expressions():
     finder = secrets.SecretFinder(secrets.RULES)
-    for text in random_texts(6, 4000, SECRET_PIECES, 12):
+    kinds = list(SECRET_EXPRESSIONS)
+    seen = set()
+    for text in random_texts(6, 20_000, SECRET_PIECES, 14):
         expected = []
-        for number, rule in enumerate(secrets.RULES):
-            for match in re.finditer(rule.full, text, re.ASCII):
-                if len(match[rule.group]) >= rule.least:
+        for number, (expression, group, least) in enumerate(SECRET_EXPRESSIONS.values()):
+            for match in re.finditer(expression, text, re.ASCII):
+                if len(match[group]) >= least:
                     expected.append((match.start(), number, match.end()))
-        assert finder.find(text) == [(secrets.RULES[n].kind, start, end) for start, n, end in sorted(expected)]
+        found = finder.find(text)
+        assert found == [(kinds[n], start, end) for start, n, end in sorted(expected)]
+        seen |= {kind for kind, _, _ in found}
+    assert seen == set(kinds)
+
+
+def test_a_short_value_hides_what_begins_inside_it():
+    # Made-up credentials.
+    finder = secrets.SecretFinder(secrets.RULES)
+    assert finder.find("token=token: abcdefghij") == []
+    assert finder.find("ghp_ghp_" + "x" * 36) == [("code_host", 4, 44)]
 
 
 def test_masking_keeps_other_text_and_columns(spark):

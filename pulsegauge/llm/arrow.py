@@ -9,8 +9,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType, _parse_datatype_string
 
-# Rows handed to a Python step at once; keeps a batch of very long texts within memory.
+# Rows and bytes handed to a Python step at once; a longer row is a step of its own.
 ROWS_PER_STEP = 1_000
+BYTES_PER_STEP = 8 << 20
+
+
+def steps(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``rows`` rows, halved as long as their values are too large for one step."""
+    for start in range(0, batch.num_rows, rows):
+        todo = [batch.slice(start, rows)]
+        while todo:
+            part = todo.pop()
+            if part.num_rows > 1 and part.nbytes > BYTES_PER_STEP:
+                half = part.num_rows // 2
+                todo += [part.slice(half), part.slice(0, half)]
+            else:
+                yield part
 
 
 def map_columns(
@@ -31,8 +45,7 @@ def map_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, rows):
-                part = batch.slice(start, rows)
+            for part in steps(batch, rows):
                 made = step(*(part.column(i).to_pylist() for i in range(part.num_columns)))
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(values, type=field.type) for values, field in zip(made, target, strict=True)],
@@ -57,8 +70,7 @@ def add_columns(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for start in range(0, batch.num_rows, rows):
-                part = batch.slice(start, rows)
+            for part in steps(batch, rows):
                 made = step(*(part.column(len(kept) + i).to_pylist() for i in range(len(columns))))
                 arrays = [pa.array(values, type=field.type) for values, field in zip(made, target, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *arrays], [*kept, *target.names])

@@ -13,7 +13,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pulsegauge.llm import codebooks, decontamination, language, neighbours, passages, quality, ranking, repeats, secrets, tokens
+from pulsegauge.llm import codebooks, decontamination, language, neighbours, passages, quality, ranking, repeats, secrets, tokens, url_examples, url_filter
 from pulsegauge.llm import near_duplicates as near_duplicate_sets
 from pulsegauge.llm import training_order as training_sequences
 from pulsegauge.session import new_run_dir
@@ -78,6 +78,22 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+# Hosts and beginnings of paths with a fixed decision.
+URL_RULES = (
+    url_filter.Rule("com", "/", "allow"),
+    url_filter.Rule("example.com", "/en/", "block"),
+    url_filter.Rule("www.example.com", "/en/", "allow"),
+    url_filter.Rule("net", "/es/", "block"),
+    url_filter.Rule("net", "/fr/", "block"),
+)
+
+
+def judged_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, by rules and by a classifier for the rest."""
+    classifier = url_filter.train_url_classifier(url_examples.labelled_urls(spark))
+    return url_filter.judge_urls(read(spark, data_dir, "pages"), classifier, URL_RULES)
+
+
 def document_secrets(spark: SparkSession, data_dir: str) -> DataFrame:
     """Credentials in every document: counts of the base kinds, and all spans with their kinds."""
     found = secrets.find_secrets(read(spark, data_dir, "documents"))

@@ -43,6 +43,7 @@ class UrlClassifier:
     """Logistic regression on hashed character n-grams."""
 
     SIZES = (3, 4, 5)
+    PENALTY = 1e-4
     PAD = 4  # zero bytes between URLs, so that no n-gram reaches into the next one
 
     def __init__(self, bits: int = 16):
@@ -76,8 +77,12 @@ class UrlClassifier:
         sizes = np.diff(np.append(starts, grams.shape[1]))
         return 1 / (1 + np.exp(-np.clip(total / np.sqrt(sizes) + self.bias, -30, 30)))
 
-    def fit(self, hosts: Sequence[str], paths: Sequence[str], blocked: Sequence[bool], steps: int = 200) -> UrlClassifier:
-        """Full-batch gradient steps with a step size per weight; both labels weigh the same."""
+    def fit(self, hosts: Sequence[str], paths: Sequence[str], blocked: Sequence[bool], steps: int = 600) -> UrlClassifier:
+        """Full-batch gradient steps with a step size per weight; both labels weigh the same.
+
+        Weights pay for their size, so n-grams of single hosts stay at 0 and those that
+        many blocked URLs share remain.
+        """
         if not len(hosts):
             return self
         grams, starts = self.features(hosts, paths)
@@ -88,10 +93,12 @@ class UrlClassifier:
         for _ in range(steps):
             error = (self._probability(grams, starts) - label) * balance
             each = np.repeat(error / np.sqrt(sizes), sizes)
-            slope = np.bincount(grams.ravel(), np.tile(each, len(grams)), len(self.weights)) + 1e-6 * self.weights
+            slope = np.bincount(grams.ravel(), np.tile(each, len(grams)), len(self.weights))
             past += slope**2
             bias_past += error.sum() ** 2
-            self.weights -= (0.1 * slope / np.sqrt(past)).astype(np.float32)
+            rate = 0.1 / np.sqrt(past)
+            moved = self.weights - rate * slope
+            self.weights = (np.sign(moved) * np.maximum(np.abs(moved) - rate * self.PENALTY, 0)).astype(np.float32)
             self.bias -= 0.1 * error.sum() / np.sqrt(bias_past)
         return self
 

@@ -4,11 +4,12 @@ import glob
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pulsegauge.llm import near_duplicates, neighbours, repeats, training_order
+from pulsegauge.llm import arrow, near_duplicates, neighbours, repeats, training_order
 from pulsegauge.llm.components import connected_components
 from pulsegauge.llm.suffixes import suffix_array
 
@@ -290,6 +291,27 @@ def test_documents_without_any_known_language_stay(spark):
     assert sorted(map(tuple, kept)) == [rows[0], rows[4]]
 
 
+def test_pipeline_stages_keep_columns_named_like_their_results(spark, tmp_path):
+    # Extra columns with the names of results and of helpers.
+    text = "some plain words that nobody else has written in quite this order today"
+    kinds = "doc_id long, text string, lang string, score double, given string, hits int, n_words int, item_ids string, kept boolean"
+    rows = [(1, text, "en", 7.5, "a", 1, 2, "x", False), (2, "Other WORDS", None, 8.5, None, 3, 4, "y", True)]
+    documents = spark.createDataFrame(rows, kinds)
+    spark.createDataFrame([(1, "no such phrase")], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+    for stage in (corpus_pipeline.keep_known_languages, corpus_pipeline.drop_near_duplicates, corpus_pipeline.drop_contaminated):
+        kept = stage(spark, documents, str(tmp_path))
+        assert kept.columns == documents.columns
+        assert [row[3:] for row in sorted(map(tuple, kept.collect()))] == [row[3:] for row in rows]
+
+
+def test_long_values_are_steps_of_their_own(monkeypatch):
+    monkeypatch.setattr(arrow, "BYTES_PER_STEP", 100)
+    batch = pa.record_batch({"text": ["a", "b" * 500, "c", "", "d" * 90, "e"]})
+    parts = [part.column(0).to_pylist() for part in arrow.steps(batch, 4)]
+    assert [value for part in parts for value in part] == batch.column(0).to_pylist()
+    assert ["b" * 500] in parts and all(len(part) <= 4 for part in parts)
+
+
 def test_large_token_ids_are_refused(spark):
     # 70,000 does not fit into two bytes.
     table = spark.createDataFrame([(1, np.array([5, 70_000], "<u4").tobytes())], "doc_id long, token_ids binary")

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import tiktoken
 
-from pulsegauge.llm import decontamination, language, quality, secrets, tokens, url_filter
+from pulsegauge.llm import decontamination, language, quality, secrets, tokens, url_examples, url_filter
 from pulsegauge.llm.queries import vocabulary
 
 # Made up for the tests: pieces that stress splitting, merging and odd characters.
@@ -231,3 +231,18 @@ def test_url_classifier_learns(spark):
     assert (scores[:9] > 0.5).all() and (scores[9:] < 0.5).all()
 
 
+def test_starter_urls_teach_to_judge_unknown_hosts(spark):
+    # Made-up hosts; none of the ordinary words is in the starter table.
+    words = """
+    planet teacher orchestra bicycle painting meadow lantern violin pottery camping sailing geology village-hall tennis
+    bookshop carpenter dentist election parliament poetry grammar hiking knitting robotics telescope volcano wildlife
+    youth zoo furniture plumbing heritage festival lighthouse beekeeping chess cricket dance economy farming
+    """.split()
+    assert not set(words) & set(url_examples.ORDINARY)
+    pick = random.Random(8)
+    split = lambda url: re.match("https://([^/]*)(.*)", url).groups()
+    model = url_filter.train_url_classifier(url_examples.labelled_urls(spark))
+    plain = [split(url_examples.url_of("-".join(pick.sample(words, pick.randint(1, 2))), pick)) for _ in range(1000)]
+    telling = [split(url_examples.url_of(f"{pick.choice(url_examples.TELLING)}-{pick.choice(words)}", pick)) for _ in range(1000)]
+    assert (model.score(*zip(*plain)) > 0.5).mean() <= 0.1
+    assert (model.score(*zip(*telling)) > 0.5).mean() >= 0.9

@@ -14,16 +14,24 @@ from pulsegauge.llm.queries import read, vocabulary
 from pulsegauge.session import new_run_dir
 
 
+def _set_apart(docs: DataFrame) -> tuple[DataFrame, dict[str, str]]:
+    """The same rows with numbered column names, which no result of an operator can replace, and these names."""
+    names = {name: f"column_{number}" for number, name in enumerate(docs.columns)}
+    return docs.toDF(*names.values()), names
+
+
 def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents without any letter; give the others a language where they have none.
 
     It stays null if no document has a language to learn from.
     """
     model = language.train_language_model(docs)
-    found = language.identify_languages(docs.withColumnRenamed("lang", "given"), model)
+    apart, names = _set_apart(docs)
+    found = language.identify_languages(apart, model, text_col=names["text"])
     known = F.col("lang_pred") != language.UNKNOWN
-    written = found.where(known | F.col("text").rlike(r"\p{L}"))
-    return written.withColumn("lang", F.coalesce("given", F.when(known, F.col("lang_pred")))).select(docs.columns)
+    written = found.where(known | F.col(names["text"]).rlike(r"\p{L}"))
+    lang = F.coalesce(names["lang"], F.when(known, F.col("lang_pred")))
+    return written.withColumn(names["lang"], lang).select(*names.values()).toDF(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -33,8 +41,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a passage of the evaluation set."""
-    found = decontamination.find_benchmark_passages(docs, read(spark, data_dir, "benchmark"))
-    return found.where(F.size("hits") == 0).select(docs.columns)
+    apart, names = _set_apart(docs)
+    found = decontamination.find_benchmark_passages(apart, read(spark, data_dir, "benchmark"), text_col=names["text"])
+    return found.where(F.size("hits") == 0).select(*names.values()).toDF(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

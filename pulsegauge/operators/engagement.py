@@ -154,6 +154,17 @@ def early_engagement(posts: DataFrame, interactions: DataFrame, hours: int = 24)
     )
 
 
+def known_early(posts: DataFrame, interactions: DataFrame, hours: int = 1) -> DataFrame:
+    """``post_id`` and ``known_early``: likes and comments that had been stored within ``hours`` of the post.
+
+    Only the time of storage counts, so the number is what a prediction made at
+    that moment could have used.  Posts without any are left out.
+    """
+    joined = join_posts(reaction_rows(interactions, ["ingested_at"]), distinct_posts(posts, ["created_at"]), interactions)
+    passed = F.unix_micros("ingested_at") - F.unix_micros("created_at")
+    return joined.where(passed < hours * 3_600_000_000).groupBy("post_id").agg(F.count(F.lit(1)).alias("known_early"))
+
+
 def with_post_rows(posts: DataFrame, rows: DataFrame, zero_columns: Sequence[str]) -> DataFrame:
     """Union post rows (``_post`` = 1, ``zero_columns`` = 0) with per-post rows (``_post`` = 0).
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulsegauge.operators import engagement as eng_ops
-from pulsegauge.operators import audiences, bursts, features, inference, outliers, ranks, segments, snapshot, stats, survival, validation
+from pulsegauge.operators import audiences, bursts, coordination, features, hashtags, inference, outliers, ranks, segments, snapshot, stats, survival, validation
 from pulsegauge.session import new_run_dir
 from pulsegauge.sources import ingest as ingest_ops
 from pulsegauge.sources import read_tables
@@ -337,6 +337,25 @@ def early_engagement_window(spark: SparkSession, data_dir: str) -> DataFrame:
     return eng_ops.early_engagement(t.posts, t.interactions)
 
 
+def hashtag_engagement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which hashtags go with engaging and popular posts.
+
+    Engagement and hashtags per post are written once; the median that makes a post popular reads them again.
+    """
+    t = read_tables(spark, data_dir)
+    tagged = t.posts.withColumn("hashtags", hashtags.hashtags(F.col("content")))
+    path = new_run_dir(spark, "hashtag_engagement")
+    eng = eng_ops.post_engagement(tagged, t.interactions, ["user_id", "hashtags"])
+    features.train_test_split(eng).write.parquet(path)
+    return hashtags.hashtag_engagement(features.popularity_label(spark.read.parquet(path)))
+
+
+def coordinated_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of accounts that react to the same posts within a minute of each other, on at least 3 posts."""
+    t = read_tables(spark, data_dir)
+    return coordination.coordinated_accounts(t.posts, t.interactions)
+
+
 # ---------------------------------------------------------------- validation
 
 

@@ -226,6 +226,36 @@ def popularity_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     return backtest.popularity_backtest(segments.with_month(feats))
 
 
+def early_signal_model_report(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Does the first hour of reactions help the model to overlook fewer popular posts?
+
+    Fits the popularity model twice on the same training posts, without and with the
+    reactions stored within an hour of the post, and evaluates both on the held-out
+    posts.  A model without a unique finite optimum has no figures.
+    """
+    out = out_dir or new_run_dir(spark, "early_signal_model_report")
+    t = read_tables(spark, data_dir)
+    early = eng_ops.known_early(t.posts, t.interactions).withColumnRenamed("known_early", "first_hour")
+    path = os.path.join(out, "early_features")
+    joined = _write_features(spark, data_dir, out).join(early, "post_id", "left")
+    joined.withColumn("first_hour", F.coalesce("first_hour", F.lit(0))).write.partitionBy("split").parquet(path)
+    feats = spark.read.parquet(path)
+    train, test = feats.where(F.col("split") == "train"), feats.where(F.col("split") == "test")
+    sizes = (train.count(), test.count())
+    figures = ("tp", "fp", "fn", "tn", "accuracy", "precision", "recall")
+    rows = []
+    for name, chosen in (("base", model.FEATURES), ("early", (*model.FEATURES, "first_hour"))):
+        try:
+            fitted = model.fit_popularity_model(train, chosen)
+        except (model.SingleClassError, model.NoFiniteOptimumError):
+            rows.append((name, *sizes, *[None] * len(figures)))
+            continue
+        tested = evaluation.with_rates(evaluation.confusion_matrix(model.predict_popularity(fitted, test))).first()
+        rows.append((name, *sizes, *(tested[figure] for figure in figures)))
+    kinds = "tp long, fp long, fn long, tn long, accuracy double, precision double, recall double"
+    return spark.createDataFrame(rows, f"model string, n_train long, n_test long, {kinds}")
+
+
 def top_predicted_posts(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The k posts rated most likely to be popular, with their features."""
     trained = train_popularity_model(spark, data_dir)

@@ -581,3 +581,19 @@ counted AS (
   FROM r WHERE ts IS NOT NULL
 )
 SELECT post_id, min(ts) AS surge_at FROM counted WHERE in_hour >= 20 GROUP BY post_id"""
+
+
+HASHTAG_ENGAGEMENT_SQL = _BASE + _LABEL + r""",
+found AS (
+  SELECT post_id, user_id, unnest(regexp_extract_all(content, '#([\p{L}\p{Nd}_][\p{L}\p{Nd}_\p{M}]*)', 1)) AS tag FROM p
+),
+tags AS (SELECT DISTINCT post_id, user_id, nfc_normalize(lower(tag)) AS hashtag FROM found)
+SELECT hashtag, count(*) AS posts, count(DISTINCT user_id) AS authors, CAST(sum(engagement) AS BIGINT) AS engagement,
+       sum(engagement) / count(*) AS mean_engagement, count(*) FILTER (WHERE engagement > cutoff) / count(*) AS popular_share
+FROM tags JOIN lab USING (post_id), cut GROUP BY hashtag"""
+
+COORDINATED_ACCOUNTS_SQL = f"""{_BASE}
+SELECT a.user_id AS account_a, b.user_id AS account_b, count(DISTINCT post_id) AS posts_together
+FROM r a JOIN r b USING (post_id)
+WHERE a.user_id < b.user_id AND abs(epoch_us(a.ts) - epoch_us(b.ts)) <= 60000000
+GROUP BY a.user_id, b.user_id HAVING count(DISTINCT post_id) >= 3"""

@@ -2,13 +2,14 @@
 
 Every micro-batch drops the reactions that were counted before, appends the ids
 of the new ones to ``counted/`` and their number per post to ``changes/``.  Copies
-of a delivery share ``ingested_at``, so a batch is compared only with the ids of
-the ingestion days that it holds itself.  There is no watermark: a reaction
-counts however late it comes, and no state grows in memory.
-
-Both tables are divided by batch.  A batch that is run again after a restart
-writes another ``attempt``; it ignores its own earlier ids, and readers take the
-newest attempt of each batch.  From time to time the sums so far are written as
+of a delivery share ``ingested_at``, and ``counted/`` is divided by that day first,
+so a batch opens only the folders of the ingestion days that it holds itself,
+however long the stream has run.  There is no watermark: a reaction counts however
+late it comes, and no state grows in memory.
+
+Below the day, both tables are divided by batch.  A batch that is run again after a
+restart writes another ``attempt``; it ignores its own earlier ids, and readers take
+the newest attempt of each batch.  From time to time the sums so far are written as
 a snapshot (logged in ``_snapshot_log``), so that readers do not go through all
 batches.
 """
@@ -18,6 +19,7 @@ from __future__ import annotations
 import os
 import time
 import uuid
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,6 +31,8 @@ from pulsegauge.streaming.source import known_posts_only, reaction_stream, read_
 COUNT_SCHEMA = "post_id long, likes long, comments long"
 CHANGE_SCHEMA = COUNT_SCHEMA + ", batch_id long, attempt long"
 COUNTED_SCHEMA = "interaction_id long, day date, batch_id long, attempt long"
+# Folder of ingestion times that are null; it always exists.
+NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 SNAPSHOT_LOG_SCHEMA = "upto long, path string"
 
 
@@ -42,7 +46,7 @@ def _latest_snapshot(spark: SparkSession, table_path: str):
 def _create(spark: SparkSession, table_path: str) -> None:
     """Empty first writes create the folders, so they can be read before any batch lands."""
     for name, schema in (("counted", "interaction_id long"), ("changes", COUNT_SCHEMA)):
-        keys = "batch_id=-1/attempt=0" + ("/day=1970-01-01" if name == "counted" else "")
+        keys = (f"day={NO_DAY}/" if name == "counted" else "") + "batch_id=-1/attempt=0"
         spark.createDataFrame([], schema).write.mode("append").parquet(os.path.join(table_path, name, keys))
 
 
@@ -73,20 +77,30 @@ def compact(spark: SparkSession, table_path: str, upto: int) -> str:
     return path
 
 
-def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> None:
-    """Count the reactions of a batch that no earlier batch has counted."""
-    attempt = time.time_ns()
-    rows = batch.dropDuplicates(["interaction_id"]).withColumn("day", utc_date(F.col("ingested_at")))
-    days = [row["day"] for row in batch.select(utc_date(F.col("ingested_at")).alias("day")).distinct().collect()]
+def counted_on(spark: SparkSession, table_path: str, days: list[date | None]) -> DataFrame:
+    """The ids of counted reactions that were stored on one of ``days``; other days are not opened."""
     counted = os.path.join(table_path, "counted")
-    earlier = spark.read.schema(COUNTED_SCHEMA).parquet(counted).where(F.col("day").isin(days) & (F.col("batch_id") < batch_id))
-    new = rows.join(earlier.select("interaction_id"), "interaction_id", "left_anti")
-    place = f"batch_id={batch_id}/attempt={attempt}"
+    names = ",".join(sorted({NO_DAY, *(day.isoformat() for day in days if day)}))
+    return spark.read.schema(COUNTED_SCHEMA).option("basePath", counted).parquet(f"{counted}/day={{{names}}}")
+
+
+def count_batch(spark: SparkSession, batch: DataFrame, batch_id: int, table_path: str) -> None:
+    """Count the reactions of a batch that no earlier batch has counted; the batch is read once."""
+    day = utc_date(F.col("ingested_at")).alias("day")
+    rows = batch.select("interaction_id", "post_id", "kind", day).dropDuplicates(["interaction_id"]).persist()
+    days = [row["day"] for row in rows.select("day").distinct().collect()]
+    earlier = counted_on(spark, table_path, days).where(F.col("batch_id") < batch_id)
+    new = rows.join(earlier.select("interaction_id"), "interaction_id", "left_anti").persist()
+    written = {"batch_id": F.lit(batch_id), "attempt": F.lit(time.time_ns())}
     # Both are computed from earlier batches only, so their order does not matter.
-    new.groupBy("post_id").agg(
+    changes = new.groupBy("post_id").agg(
         F.count_if(F.col("kind") == LIKE).alias("likes"), F.count_if(F.col("kind") == COMMENT).alias("comments")
-    ).write.parquet(os.path.join(table_path, "changes", place))
-    new.select("interaction_id", "day").write.partitionBy("day").parquet(os.path.join(counted, place))
+    )
+    for name, table, keys in (("changes", changes, []), ("counted", new.select("interaction_id", "day"), ["day"])):
+        keyed = table.withColumns(written).write.mode("append").partitionBy(*keys, *written)
+        keyed.parquet(os.path.join(table_path, name))
+    new.unpersist()
+    rows.unpersist()
 
 
 def _batch_writer(spark: SparkSession, table_path: str, compact_every: int):

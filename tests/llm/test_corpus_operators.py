@@ -194,20 +194,40 @@ def test_neighbours_are_found_and_ordered(spark):
 def test_neighbours_are_found_among_vectors_of_any_length():
     pick = np.random.default_rng(8)
     size = neighbours.BLOCK
-    even = pick.normal(size=(size, 48))
-    even /= np.linalg.norm(even, axis=1)[:, None]
+    unit = lambda vectors: vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    even = unit(pick.normal(size=(size, 48)))
+    clustered = unit(even[pick.integers(0, 200, size)] + 0.05 * pick.normal(size=(size, 48)))
     one_long, steps, mixed = np.ones(size), pick.choice([1.0, 3.0], size), np.exp(pick.normal(size=size))
     one_long[5] = 1000
-    for lengths in (np.ones(size), one_long, steps, mixed):
-        vectors = even * lengths[:, None]
-        block = neighbours.Block(vectors, 21)
+    verified = []
+    for vectors in (even, clustered, *(even * lengths[:, None] for lengths in (one_long, steps, mixed))):
+        block = neighbours.Block(vectors)
         recall = []
-        for query in vectors[100:160]:
-            near, score = block.nearest(query)
+        for query, (near, score) in zip(vectors[100:160], block.nearest(vectors[100:160], 21), strict=True):
             assert np.allclose(score, vectors[near] @ query)
             best = np.argsort(-(vectors @ query))[:21]
             recall.append(len(set(near[np.argsort(-score)][:21].tolist()) & set(best.tolist())) / 21)
         assert np.mean(recall) >= 0.9
+        verified.append(block.verified / 60 / size)
+    # Few vectors are compared where they cluster, and not half of them where they do not.
+    assert verified[0] < 0.5 and verified[1] < 0.05
+
+
+def test_blocks_of_vectors_and_queries_all_meet(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "BLOCK", 100)
+    monkeypatch.setattr(neighbours, "QUERIES", 30)
+    vectors = np.random.default_rng(4).normal(size=(700, 8))
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    for tasks in (5, 1000):
+        monkeypatch.setattr(neighbours, "TASKS", tasks)
+        found = neighbours.nearest_neighbours(table, table.where("vec_id % 5 = 0"), k=10).collect()
+        assert len({(r.query_id, r.rank) for r in found}) == len(found) == 1400
+        hits = 0
+        for query in range(0, 700, 5):
+            score = vectors @ vectors[query]
+            score[query] = -np.inf
+            hits += len({r.vec_id for r in found if r.query_id == query} & set(np.argsort(-score)[:10].tolist()))
+        assert hits / 1400 >= 0.95
 
 
 def test_repeated_vectors_take_no_place_of_others(spark):

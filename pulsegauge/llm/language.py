@@ -8,7 +8,9 @@ size of its sample, wins.
 
 Texts are read as lower-case letters with single gaps between words.  They are
 parsed in stretches of :data:`STRETCH` symbols, all of them at once and against
-all languages, as one NumPy step per symbol.
+all languages, as one NumPy step per symbol.  A phrase that crosses into the next
+stretch is then followed until both parses begin a phrase at the same symbol, so
+the phrases are those of the undivided text.
 """
 
 from __future__ import annotations
@@ -104,27 +106,47 @@ class LanguageModel:
     def phrases(self, parts: list[np.ndarray]) -> np.ndarray:
         """Number of phrases of each text in each language."""
         sizes = np.array([len(p) for p in parts])
-        text = np.concatenate(parts).astype(np.int64)
+        text = np.concatenate(parts)
         stretches = -(-sizes // STRETCH)
         owner = np.repeat(np.arange(len(parts)), stretches)
         place = (np.arange(len(owner)) - np.repeat(np.cumsum(stretches) - stretches, stretches)) * STRETCH
         start = np.repeat(np.cumsum(sizes) - sizes, stretches) + place
         left = np.minimum(np.repeat(sizes, stretches) - place, STRETCH)
         order = np.argsort(-left, kind="stable")
-        owner, start, left = owner[order], start[order], left[order]
-        running = np.searchsorted(-left, -np.arange(STRETCH), "left")  # stretches longer than each offset
-        begin = np.array(self.starts)[:, None] * WIDTH
-        state = np.zeros((len(self.starts), len(owner)), np.int64)
-        count = np.zeros(state.shape, np.int32)
+        running = np.searchsorted(-left[order], -np.arange(STRETCH), "left")  # stretches longer than each offset
+        begin = np.array(self.starts) * WIDTH
+        state = np.zeros((len(begin), len(owner)), np.int64)
+        begins = np.zeros((STRETCH, *state.shape), bool)  # where phrases begin; the longest stretches come first
         for offset in range(STRETCH):
             if not (active := running[offset]):
                 break
-            symbol = text[start[:active] + offset]
+            symbol = text[start[order[:active]] + offset]
             reached = self.table[state[:, :active] * WIDTH + symbol]
-            ended = reached == 0
-            count[:, :active] += ended
-            state[:, :active] = np.where(ended, self.table[begin + symbol], reached)
-        return np.stack([np.bincount(owner, c, len(parts)) for c in count], 1)
+            begins[offset, :, :active] = ended = reached == 0
+            state[:, :active] = np.where(ended, self.table[begin[:, None] + symbol], reached)
+        column = np.argsort(order)
+        language, stretch = (pairs.ravel() for pairs in np.meshgrid(np.arange(len(begin)), np.flatnonzero(place), indexing="ij"))
+        while len(stretch):
+            now = state[language, column[stretch - 1]]
+            for offset in range(STRETCH):
+                inside = left[stretch] > offset
+                language, stretch, now = language[inside], stretch[inside], now[inside]
+                if not len(stretch):
+                    break
+                symbol, at = text[start[stretch] + offset], (offset, language, column[stretch])
+                reached = self.table[now * WIDTH + symbol]
+                ended = reached == 0
+                apart = ~(ended & begins[at])
+                begins[at] = ended
+                now = np.where(ended, self.table[begin[language] + symbol], reached)
+                language, stretch, now = language[apart], stretch[apart], now[apart]
+            # Stretches that end in another state than before change the one after them.
+            changed = state[language, column[stretch]] != now
+            state[language, column[stretch]] = now
+            changed &= np.append(place, 0)[stretch + 1] > 0
+            language, stretch = language[changed], stretch[changed] + 1
+        count = begins.sum(0, dtype=np.int32)
+        return np.stack([np.bincount(owner[order], c, len(parts)) for c in count], 1)
 
     def identify(self, texts: list[str | None]) -> tuple[list[str], list[float]]:
         """The language and a score from 0 to 1 for each text."""
@@ -146,26 +168,32 @@ def train_language_model(
     text_col: str = "text",
     id_col: str = "doc_id",
     texts_per_language: int = 60,
-    chars_per_text: int = 500,
+    chars_per_language: int = 30_000,
 ) -> LanguageModel:
     """Learn every non-null language from a bounded sample of its texts.
 
-    The sample holds, per language, the ``texts_per_language`` rows whose ids
-    come first by a hash, and ``chars_per_text`` characters from a place in each
-    that the same hash picks.  Rows without text or language teach nothing.
+    The sample holds whole texts only: of the ``texts_per_language`` rows of a
+    language that come first by a hash, those that fit into ``chars_per_language``
+    characters together.  Longer texts are used only where a language has no
+    other, and then a single one.  Rows without text or language teach nothing,
+    and repeated rows count once.
     """
-    order = F.xxhash64(F.col(id_col))
     rows = labelled.where(F.col(lang_col).isNotNull() & F.col(text_col).rlike(r"\p{L}")).select(
-        F.col(lang_col).alias("lang"), F.col(text_col).alias("body"), order.alias("place")
+        F.col(lang_col).alias("lang"), F.col(text_col).alias("body"), F.xxhash64(id_col, text_col).alias("place")
     )
-    size = F.length("body")
-    begin = F.pmod("place", F.greatest(size - chars_per_text, F.lit(0)) + 1).cast("int") + 1
-    excerpts = rows.select("lang", "place", F.substring("body", begin, F.lit(chars_per_text)).alias("excerpt"))
-    first = Window.partitionBy("lang").orderBy("place", "excerpt")
-    chosen = excerpts.withColumn("n", F.row_number().over(first)).where(F.col("n") <= texts_per_language)
+    sizes = rows.select("lang", "place", F.length("body").alias("size"))
+    first = Window.partitionBy("lang").orderBy(F.col("size") > chars_per_language, "place")
+    ranked = sizes.withColumn("n", F.dense_rank().over(first)).where(F.col("n") <= texts_per_language).distinct()
+    total: dict[str, int] = {}
+    places = []
+    for lang, place, size, _ in sorted(ranked.collect(), key=lambda row: (row["lang"], row["n"])):
+        if lang not in total or total[lang] + size <= chars_per_language:
+            total[lang] = total.get(lang, 0) + size
+            places.append(place)
     samples: dict[str, list[str]] = {}
-    for lang, _, excerpt, _ in sorted(chosen.collect()):
-        samples.setdefault(lang, []).append(excerpt)
+    chosen = rows.where(F.col("place").isin(places)).groupBy("lang", "place").agg(F.min("body").alias("body"))
+    for lang, _, body in sorted(chosen.collect()):
+        samples.setdefault(lang, []).append(body)
     return LanguageModel(samples)
 
 

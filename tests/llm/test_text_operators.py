@@ -153,6 +153,39 @@ def test_suffix_automaton_holds_exactly_the_substrings():
             assert (state > 0) == (word in pieces)
 
 
+def test_phrases_equal_a_plain_parse(monkeypatch):
+    pick = random.Random(6)
+    make = lambda size: "".join(pick.choice("aaab c") for _ in range(size))
+    samples = {"xx": [make(60)], "yy": ["aaaaaaa", make(30)], "zz": ["d"]}
+    model = language.LanguageModel(samples)
+    texts = [make(pick.choice([1, 7, 8, 9, 40, 300])) for _ in range(60)] + ["a" * 200, "aab" * 50, "dé" * 20]
+    parts = [symbols for text in texts if len(symbols := model.symbols(text))]
+    expected = []
+    for part in parts:
+        counts = []
+        for lang in model.languages:
+            known, at, count = model.symbols(" ".join(samples[lang])).tobytes(), 0, 0
+            while at < len(part):
+                end = at + 1
+                while end < len(part) and part[at : end + 1].tobytes() in known:
+                    end += 1
+                at, count = end, count + 1
+            counts.append(count)
+        expected.append(counts)
+    for stretch in (8, 256):
+        monkeypatch.setattr(language, "STRETCH", stretch)
+        assert model.phrases(parts).tolist() == expected
+
+
+def test_languages_are_learned_from_whole_texts(spark):
+    rows = [(i, "kurz und gut" + "!" * i, "de") for i in range(9)] + [(9, "lang " * 100, "de"), (10, "only long " * 50, "en"), (11, "x", None), (12, None, "fr")]
+    table = spark.createDataFrame(rows + rows[:2], "doc_id long, text string, lang string")
+    model = language.train_language_model(table, chars_per_language=100)
+    assert model.languages == ["de", "en"]
+    assert language.train_language_model(table.limit(0)).languages == []
+    assert [r.lang_pred for r in language.identify_languages(table.where("doc_id = 10"), model).collect()] == ["en"]
+
+
 # Made up for the test; none of these is a real credential.
 SECRET_PIECES = [
     "password", "TOKEN", "api_key", "apikey", '"', "'", " ", ":", "=", "abcdefgh", "AKIA", "ABCD1234EFGH", "0123456789abcdef",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from pulsegauge.operators import skew
 from pulsegauge.session import new_run_dir
 
 
@@ -16,6 +17,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     smaller ones, over to the smallest id it knows.  Links only move towards the
     smallest id, so the table does not grow, and the number of rounds follows the
     logarithm of the longest chain.  Each round is written to the shared folder.
+    The links of an id with very many of them are divided over several tasks.
     """
     spark = links.sparkSession
     folder = new_run_dir(spark, "components")
@@ -31,18 +33,29 @@ def connected_components(links: DataFrame) -> DataFrame:
             return current.select(F.col("a").alias("id"), F.col("b").alias("component"))
         before = state
         number += 1
-        current = _small_stars(_large_stars(current))
+        # Both directions of all links together hold fewer rows than a divided id has: no id needs it.
+        divide = 2 * state[0] >= skew.HOT_ROWS
+        current = _small_stars(_large_stars(current, divide), divide)
 
 
-def _large_stars(links: DataFrame) -> DataFrame:
+def _with_smallest(links: DataFrame, divide: bool) -> DataFrame:
+    """Add to every link the smallest ``b`` of its ``a`` as ``least``; ``divide`` the links of ids that have very many."""
+    smallest = links.groupBy("a").agg(F.min("b").alias("least"), F.count(F.lit(1)).alias("n"))
+    if not divide:
+        return links.join(smallest.drop("n"), "a")
+    salts = F.ceil(F.col("n") / F.lit(skew.ROWS_PER_SALT)).cast("int").alias("_salts")
+    hot = smallest.where(F.col("n") >= F.lit(skew.HOT_ROWS)).select("a", salts)
+    return skew.split_hot_join(links, smallest.drop("n"), "a", "inner", "b", hot)
+
+
+def _large_stars(links: DataFrame, divide: bool) -> DataFrame:
     """Link the larger neighbours of every id to the smallest of its neighbours and itself."""
-    both = links.union(links.select("b", "a"))
-    smallest = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-    return both.join(smallest, "a").where("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+    both = _with_smallest(links.union(links.select("b", "a")), divide)
+    return both.where("b > a").select(F.col("b").alias("a"), F.least("least", "a").alias("b")).distinct()
 
 
-def _small_stars(links: DataFrame) -> DataFrame:
+def _small_stars(links: DataFrame, divide: bool) -> DataFrame:
     """Link every id and its smaller neighbours to the smallest of them."""
-    smallest = links.groupBy("a").agg(F.min("b").alias("least"))
-    moved = links.join(smallest, "a").where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
-    return moved.union(smallest).distinct()
+    found = _with_smallest(links, divide)
+    moved = found.where("b != least").select(F.col("b").alias("a"), F.col("least").alias("b"))
+    return moved.union(found.where("b = least").select("a", "b")).distinct()

@@ -29,6 +29,7 @@ from pyspark.sql import functions as F
 
 from pulsegauge.llm.arrow import map_columns
 from pulsegauge.llm.components import connected_components
+from pulsegauge.operators import skew
 from pulsegauge.session import new_run_dir
 
 SHINGLE = 5  # words
@@ -161,10 +162,10 @@ def near_duplicate_groups(
     # Only classes of a group whose smallest id is another one need a look-up beyond their own id.
     named = classes.join(groups, "id", "left").select("set_key", F.coalesce("component", "id").alias("component"))
     component = F.coalesce("component", "id")
+    # A text with very many copies, and texts without words, are divided over several tasks.
+    members = skew.split_hot_join(sets.drop("bands"), named, "set_key", "left", "id", skew.hot_keys(sets, "set_key"))
     return (
-        sets.drop("bands")
-        .join(named, "set_key", "left")
-        .select(
+        members.select(
             F.col("id").alias(id_col),
             "n_shingles",
             F.when(F.col("id").isNotNull(), component).alias("component_id"),
@@ -177,9 +178,15 @@ def keep_one_of_each(
     documents: DataFrame, percent: int = 85, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
     """The documents that :func:`near_duplicate_groups` keeps, with all their columns; repeated rows stay once."""
-    groups = near_duplicate_groups(documents, percent, id_col, text_col)
-    dropped = groups.groupBy(id_col).agg(F.max("kept").alias("kept")).where("not kept").select(id_col)
-    return documents.join(dropped, id_col, "left_anti").select(documents.columns).dropDuplicates([id_col, text_col])
+    groups = near_duplicate_groups(documents, percent, id_col, text_col).where(F.col(id_col).isNotNull())
+    ids = groups.groupBy(id_col).agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
+    ids.where("not kept or n > 1").write.parquet(path := new_run_dir(documents.sparkSession, "copies"))
+    special = documents.sparkSession.read.parquet(path)
+    # Only rows that could be repeated are compared with each other; the texts of all others stay where they are.
+    single = documents.where(F.col(id_col).isNotNull()).join(special.select(id_col), id_col, "left_anti")
+    several = documents.join(special.where("kept").select(id_col), id_col, "left_semi")
+    repeated = several.unionByName(documents.where(F.col(id_col).isNull())).dropDuplicates([id_col, text_col])
+    return single.unionByName(repeated).select(documents.columns)
 
 
 def _clusters(classes: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pulsegauge.llm import arrow, near_duplicates, neighbours, repeats, training_order
+from pulsegauge.llm import arrow, components, near_duplicates, neighbours, repeats, training_order
 from pulsegauge.llm.components import connected_components
 from pulsegauge.llm.suffixes import suffix_array
 
@@ -73,6 +73,22 @@ def test_components_of_a_chain(spark):
     assert found == {**{i: 0 for i in range(1, 41)}, 101: 100}
 
 
+def test_links_of_a_hub_are_divided_without_a_change(spark, monkeypatch):
+    monkeypatch.setattr(components.skew, "HOT_ROWS", 20)
+    monkeypatch.setattr(components.skew, "ROWS_PER_SALT", 7)
+    star = [(500, i) for i in range(100, 160)] + [(i, 900 + i) for i in range(100, 103)] + [(1, 2), (2, 3)]
+    found = components.connected_components(spark.createDataFrame(star, "a long, b long")).collect()
+    expected = {i: 100 for i in [*range(101, 160), 500, 1000, 1001, 1002]} | {2: 1, 3: 1}
+    assert {r.id: r.component for r in found} == expected and len(found) == len(expected)
+
+
+def test_repeated_rows_stay_once(spark):
+    rows = [(1, "a b c"), (1, "a b c"), (1, "other"), (2, "A b c"), (3, None), (3, None), (None, "x"), (None, "x"), (None, "a b c")]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = sorted(map(tuple, near_duplicates.keep_one_of_each(table).collect()), key=str)
+    assert kept == sorted({row for row in rows if row[0] != 2}, key=str)
+
+
 def test_suffix_array_is_sorted():
     pick = np.random.default_rng(0)
     for size, letters in ((1, 2), (60, 2), (300, 3), (900, 250)):

@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulsegauge.operators.engagement import reaction_rows
@@ -55,31 +53,60 @@ def coordinated_accounts(posts: DataFrame, interactions: DataFrame, seconds: int
         f"{folder}/marked",
     )
 
-    quiet = marked.where("not crowded")
-    met = _written(_meetings(quiet, quiet, width).where("one < other").distinct(), f"{folder}/met")
-    pairs = met.select("one", "other").distinct()
-    both_ways = pairs.union(pairs.select("other", "one"))
-    sought = marked.where("crowded").join(both_ways.withColumnRenamed("one", "account"), "account")
-    met_in_crowds = _meetings(sought, marked, width, ["other"]).select(
-        F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"), "post_id"
-    )
+    quiet = marked.where("not crowded").select("post_id", "account", "span", "first", "last")
+    met = _written(_meetings(quiet, width), f"{folder}/met")
+    met_in_crowds = _lookups(met.select("one", "other").distinct(), marked, width)
     together = met.unionByName(met_in_crowds).distinct().groupBy("one", "other").agg(F.count(F.lit(1)).alias("posts_together"))
     return together.where(F.col("posts_together") >= least_posts).select(
         F.col("one").alias("account_a"), F.col("other").alias("account_b"), "posts_together"
     )
 
 
-def _meetings(left: DataFrame, right: DataFrame, width: int, sought: Sequence[str] = ()) -> DataFrame:
-    """``one``, ``other`` and ``post_id`` where accounts of both sides meet.
+def _near(span: str) -> Column:
+    """A row for the span and each of its neighbours."""
+    return F.explode(F.array(F.col(span) - 1, F.col(span), F.col(span) + 1)).alias(span)
+
+
+def _close(width: int) -> Column:
+    return (F.col("from") - F.col("last") <= width) & (F.col("first") - F.col("to") <= width)
+
+
+def _meetings(reactions: DataFrame, width: int) -> DataFrame:
+    """``one``, ``other`` (the larger) and ``post_id``, once for each pair and post on which it meets.
+
+    Reactions that are at most ``width`` apart lie in the same span or in adjoining ones.
+    """
+    others = reactions.select("post_id", F.col("account").alias("other"), _near("span"), F.col("first").alias("from"), F.col("last").alias("to"))
+    joined = reactions.withColumnRenamed("account", "one").join(others, ["post_id", "span"])
+    return joined.where(_close(width) & (F.col("one") < F.col("other"))).select("one", "other", "post_id").distinct()
+
+
+def _sought(pairs: DataFrame, marked: DataFrame) -> DataFrame:
+    """``post_id``, ``account``, ``other``: where to look for meetings of ``pairs`` on crowded posts.
+
+    These are the posts that are crowded for one of the two and on which both
+    react; ``account`` is the one that reacts there less often.
+    """
+    numbers = marked.groupBy("post_id", "account").agg(F.count(F.lit(1)).alias("number"), F.max("crowded").alias("crowded"))
+    crowded = numbers.where("crowded").select("post_id", "account", F.struct("number", "account").alias("own"))
+    present = numbers.select("post_id", F.col("account").alias("partner"), F.struct("number", "account").alias("theirs"))
+    both_ways = pairs.toDF("account", "partner").union(pairs.select("other", "one"))
+    both_there = both_ways.join(crowded, "account").join(present, ["post_id", "partner"])
+    fewer, more = F.least("own", "theirs"), F.greatest("own", "theirs")
+    return both_there.select("post_id", fewer["account"].alias("account"), more["account"].alias("other")).distinct()
+
+
+def _lookups(pairs: DataFrame, marked: DataFrame, width: int) -> DataFrame:
+    """Like :func:`_meetings`, for the given ``pairs`` on the posts that are crowded for one of the two.
 
-    Reactions that are at most ``width`` apart lie in the same span or in adjoining
-    ones.  With ``sought``, the left side names the account to meet.
+    An account can react to a crowded post very often and have a great many
+    partners, so a pair is looked up by the reactions of the one that has fewer.
     """
-    near = F.explode(F.array(F.col("span") - 1, F.col("span"), F.col("span") + 1)).alias("span")
-    others = right.select("post_id", F.col("account").alias("other"), near, F.col("first").alias("from"), F.col("last").alias("to"))
-    joined = left.withColumnRenamed("account", "one").join(others, ["post_id", "span", *sought])
-    close = (F.col("from") - F.col("last") <= width) & (F.col("first") - F.col("to") <= width)
-    return joined.where(close & (F.col("one") != F.col("other"))).select("one", "other", "post_id")
+    reactions = marked.select("post_id", "account", "span", "first", "last")
+    fewer = _sought(pairs, marked).join(reactions, ["post_id", "account"]).withColumn("span", _near("span"))
+    others = reactions.select("post_id", F.col("account").alias("other"), "span", F.col("first").alias("from"), F.col("last").alias("to"))
+    met = fewer.join(others, ["post_id", "other", "span"]).where(_close(width))
+    return met.select(F.least("account", "other").alias("one"), F.greatest("account", "other").alias("other"), "post_id").distinct()
 
 
 def _written(df: DataFrame, path: str) -> DataFrame:

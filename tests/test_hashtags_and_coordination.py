@@ -7,7 +7,7 @@ from itertools import combinations
 
 from pyspark.sql import functions as F
 
-from pulsegauge.operators.coordination import coordinated_accounts
+from pulsegauge.operators.coordination import _sought, coordinated_accounts
 from pulsegauge.operators.engagement import known_early
 from pulsegauge.operators.hashtags import hashtags
 from pulsegauge.plans import reports
@@ -56,6 +56,14 @@ def test_coordinated_accounts_equal_brute_force(spark):
         assert expected and sorted(found) == sorted(expected)
 
 
+def test_pairs_are_looked_up_by_the_account_with_fewer_reactions(spark):
+    # Account 5 reacts all the time to post 0, which is crowded for everybody; accounts 1 to 8 are its partners.
+    rows = [(0, 5, span, True) for span in range(40)] + [(0, other, 3, True) for other in (1, 2, 8)] + [(1, 3, 0, False)]
+    marked = spark.createDataFrame(rows, "post_id long, account long, span long, crowded boolean").selectExpr("*", "span first", "span last")
+    pairs = spark.createDataFrame([(1, 5), (2, 5), (3, 5), (5, 8)], "one long, other long")
+    assert sorted(tuple(row) for row in _sought(pairs, marked).collect()) == [(0, 1, 5), (0, 2, 5), (0, 8, 5)]
+
+
 def test_known_early_goes_by_the_time_of_storage(spark):
     posts = spark.createDataFrame([(1, START), (2, START)], "post_id long, created_at timestamp")
     hour = timedelta(hours=1)

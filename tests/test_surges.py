@@ -21,6 +21,16 @@ def expected_surges(rows):
     return found
 
 
+def test_only_the_first_reactions_of_an_hour_are_kept(spark):
+    hour = surges.HOUR
+    # Made-up reactions: post 1 draws 500 in one hour, each delivered twice, and 3 in the next; post 2 draws 5 before 1970.
+    rows = [(1, number, 7 * hour + number) for number in range(500)] * 2 + [(1, 500 + number, 8 * hour) for number in range(3)]
+    rows += [(2, 600 + number, -number - 1) for number in range(5)]
+    kept = surges.first_of_each_hour(spark.createDataFrame(rows, surges.REACTION_SCHEMA))
+    assert sorted(row.interaction_id for row in kept.collect()) == [*range(20), *range(500, 503), *range(600, 605)]
+    assert [(row.post_id, row.surge_at.microsecond) for row in surges.first_surges(kept).collect()] == [(1, 19)]
+
+
 def test_late_rows_copies_and_restarts(spark, tmp_path):
     pick = random.Random(7)
     # Made-up reactions: posts with steady ones, bursts around full hours, and many at the same moment.

@@ -9,13 +9,14 @@ Likes are ordered by ``(ingested_at, interaction_id)``; the alert carries the
    the shuffle, so a post drawing a large share of all likes contributes at
    most four rows per task) and appended to a candidates table.
 2. **Alerts.** The candidates table is read as a stream; a stateful operator
-   keyed by post keeps the ids of the likes counted so far (at most three)
-   and whether the post has alerted, so copies never count twice and each post
-   alerts at most once, also across restarts.  Alerts go to an exactly-once
-   Parquet sink and are kept for posts that exist when the table is read.
-
-Each post group of step 2 receives at most four rows per candidates batch, and
-a repeated candidate (a replayed batch) is dropped by the state.
+   keeps the four earliest likes of each post, so copies never count twice, also
+   across restarts.  Each time a post's fourth like appears or moves forward,
+   because an earlier like came late, a row goes to an exactly-once Parquet
+   sink.  The earliest one of each post that exists is its alert.
+
+Calling Python once per post would take longer than all the rest.  So the state
+belongs to groups of posts, dealt by a hash, and a group's posts are handled
+together as NumPy columns.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import os
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -37,46 +39,40 @@ from pulsegauge.streaming.source import known_posts_only, reaction_stream, read_
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 ALERT_AT = 4
+# Groups that posts are dealt to; their number bounds the calls of the state function in a batch.
+GROUPS = 1 << 14
 
 ALERT_SCHEMA = "post_id long, alert_at timestamp, fourth_like_id long"
 CANDIDATE_SCHEMA = "post_id long, interaction_id long, ingested_at timestamp"
-STATE_SCHEMA = "alerted boolean, seen array<long>"
+STATE_SCHEMA = "posts array<long>, times array<long>, ids array<long>"
+
 
+def earliest_likes(likes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The at most four earliest different likes of each post, and which of them are the fourth.
 
-def _earliest(frame: pd.DataFrame, k: int) -> pd.DataFrame:
-    frame = frame.drop_duplicates("interaction_id")
-    return frame.sort_values(["ingested_at", "interaction_id"], kind="mergesort").head(k)
+    Columns of ``likes`` are likes; its rows are their posts, times and ids.
+    """
+    likes = np.unique(likes, axis=1)  # sorted by post, time and id
+    place = np.arange(likes.shape[1]) - np.searchsorted(likes[0], likes[0])
+    return likes[:, place < ALERT_AT], place[place < ALERT_AT] == ALERT_AT - 1
 
 
 def _alert_state(key, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (post_id,) = key
-    alerted, seen = (False, [])
-    if state.exists:
-        alerted, seen = state.get
-        seen = list(seen or [])
-    if alerted:
-        for _ in chunks:
-            pass
-        return
-    need = ALERT_AT - len(seen)
-    best = None
+    likes = np.array(state.get if state.exists else ([], [], []), np.int64)
+    before = None
     for chunk in chunks:
-        chunk = chunk[~chunk["interaction_id"].isin(seen)][["interaction_id", "ingested_at"]]
-        best = _earliest(chunk if best is None else pd.concat([best, chunk]), need)
-    if best is None or best.empty:
+        if before is None:
+            before = earliest_likes(likes)
+        new = chunk[["post_id", "at", "interaction_id"]].to_numpy(np.int64).T
+        likes, fourth = earliest_likes(np.concatenate([likes, new], axis=1))
+    if before is None:
         return
-    if len(best) >= need:
-        fourth = best.iloc[need - 1]
-        state.update((True, []))
-        yield pd.DataFrame(
-            {
-                "post_id": [post_id],
-                "alert_at": [fourth["ingested_at"]],
-                "fourth_like_id": [int(fourth["interaction_id"])],
-            }
-        )
-    else:
-        state.update((False, seen + [int(i) for i in best["interaction_id"]]))
+    state.update(tuple(likes.tolist()))
+    known, known_fourth = before
+    found = likes[:, fourth]
+    found = found[:, ~np.isin(found[2], known[2, known_fourth])]
+    if found.shape[1]:
+        yield pd.DataFrame({"post_id": found[0], "at": found[1], "fourth_like_id": found[2]})
 
 
 def candidate_likes(likes: DataFrame, k: int = ALERT_AT) -> DataFrame:
@@ -117,10 +113,13 @@ def start_like_candidates(
 
 
 def alert_stream(candidates: DataFrame) -> DataFrame:
-    """Alerts ``post_id, alert_at, fourth_like_id`` per post id (append mode)."""
-    return candidates.select("post_id", "interaction_id", "ingested_at").groupBy("post_id").applyInPandasWithState(
-        _alert_state, ALERT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+    """Alerts ``post_id, alert_at, fourth_like_id``, again for a post whose fourth like changes (append mode)."""
+    group = F.pmod(F.xxhash64("post_id"), F.lit(GROUPS)).alias("group")
+    dealt = candidates.select(group, "post_id", F.unix_micros("ingested_at").alias("at"), "interaction_id")
+    found = dealt.groupBy("group").applyInPandasWithState(
+        _alert_state, "post_id long, at long, fourth_like_id long", STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
     )
+    return found.select("post_id", F.timestamp_micros("at").alias("alert_at"), "fourth_like_id")
 
 
 def start_alerts_from_candidates(
@@ -194,5 +193,7 @@ def start_like_alerts(
 
 
 def current_alerts(spark: SparkSession, alerts_path: str, posts: DataFrame) -> DataFrame:
-    """Alerts of posts that exist, read from the exactly-once sink."""
-    return known_posts_only(spark.read.parquet(alerts_path), posts)
+    """One alert for each existing post with a fourth like, read from the exactly-once sink."""
+    found = spark.read.schema(ALERT_SCHEMA).parquet(alerts_path)
+    first = found.groupBy("post_id").agg(F.min(F.struct("alert_at", "fourth_like_id")).alias("first"))
+    return known_posts_only(first.select("post_id", "first.*"), posts)

@@ -3,6 +3,7 @@
 import os
 import tempfile
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
@@ -90,6 +91,25 @@ def test_alerts_fire_once_across_restarts(spark, sf001, staged):
     assert_same_rows(got.select(*cols).collect(), expected)
 
 
+def test_a_late_like_corrects_the_alert(spark, sf001, staged):
+    t, root, paths = staged
+    run = tempfile.mkdtemp(prefix="alerts-late-", dir=root)
+    feed, out, work = (os.path.join(run, n) for n in ("feed", "alerts", "work"))
+    for path in reversed(paths):  # the newest reactions arrive first
+        _link_parts([path], feed, 1)
+        alerts.run_like_alerts(spark, feed, out, work)
+    got = alerts.current_alerts(spark, out, t.posts)
+    cols, expected = duckdb_rows(sf001, sql.LIKE_THRESHOLD_ALERTS_STREAM_SQL)
+    assert_same_rows(got.select(*cols).collect(), expected)
+
+
+def test_earliest_likes_of_many_posts_at_once():
+    likes = np.array([(7, 5, 1), (7, 5, 0), (3, 9, 2), (7, 1, 3), (7, 8, 4), (7, 5, 1), (7, 9, 5)]).T
+    kept, fourth = alerts.earliest_likes(likes)
+    assert kept.T.tolist() == [[3, 9, 2], [7, 1, 3], [7, 5, 0], [7, 5, 1], [7, 8, 4]]
+    assert fourth.tolist() == [False] * 4 + [True]
+
+
 def test_candidates_keep_four_earliest_distinct_likes(spark):
     rows = [(1, i, f"2025-05-01 10:00:{i:02d}") for i in (5, 3, 9, 1, 7)] + [(1, 3, "2025-05-01 10:00:03")]
     rows += [(2, 20, "2025-05-01 11:00:00")]

@@ -14,13 +14,13 @@ ROWS_PER_STEP = 1_000
 BYTES_PER_STEP = 8 << 20
 
 
-def steps(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
-    """Slices of at most ``rows`` rows, halved as long as their values are too large for one step."""
+def steps(batch: pa.RecordBatch, rows: int, copies: int = 1) -> Iterator[pa.RecordBatch]:
+    """Slices of at most ``rows`` rows, halved as long as ``copies`` of their values are too large for one step."""
     for start in range(0, batch.num_rows, rows):
         todo = [batch.slice(start, rows)]
         while todo:
             part = todo.pop()
-            if part.num_rows > 1 and part.nbytes > BYTES_PER_STEP:
+            if part.num_rows > 1 and copies * part.nbytes > BYTES_PER_STEP:
                 half = part.num_rows // 2
                 todo += [part.slice(half), part.slice(0, half)]
             else:
@@ -60,20 +60,22 @@ def add_columns(
 ) -> DataFrame:
     """Like :func:`map_columns`, with the columns ``keep`` of ``df`` (all, if not given) in front of the new ones.
 
-    A kept column with the name of a new one gives way to it.
+    A kept column with the name of a new one gives way to it.  A column that is
+    both kept and read goes to Python once.
     """
     new = _parse_datatype_string(schema)
     kept = [name for name in (df.columns if keep is None else keep) if name not in new.names]
     target = to_arrow_schema(new)
-    inputs = [f"_input_{i}" for i in range(len(columns))]
+    others = [name for name in columns if name not in kept]
+    places = [kept.index(name) if name in kept else len(kept) + others.index(name) for name in columns]
     rows = ROWS_PER_STEP
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in steps(batch, rows):
-                made = step(*(part.column(len(kept) + i).to_pylist() for i in range(len(columns))))
+            for part in steps(batch, rows, copies=2):  # kept values stay in memory beside those that the step reads
+                made = step(*(part.column(place).to_pylist() for place in places))
                 arrays = [pa.array(values, type=field.type) for values, field in zip(made, target, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *arrays], [*kept, *target.names])
 
-    from_df = df.select(*kept, *(df[name].alias(alias) for name, alias in zip(columns, inputs, strict=True)))
+    from_df = df.select(*kept, *(df[name].alias(f"_input_{i}") for i, name in enumerate(others)))
     return from_df.mapInArrow(run, StructType([*df.select(*kept).schema.fields, *new.fields]))

@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -195,8 +196,14 @@ def find_benchmark_passages(
     spark = documents.sparkSession
     kept = documents.columns if keep is None else keep
     new = "n_words long, hits array<struct<first: int, last: int>>, item_ids array<string>"
+    passes = _passes(items, item_col, item_text_col, window)
+    first, second = next(passes), next(passes, None)
+    body = text_col
+    if second is not None:  # later passes search the text again
+        body = BODY
+        documents, kept = documents.withColumn(BODY, F.col(text_col)), [*kept, BODY]
     found = None
-    for search in _passes(items, item_col, item_text_col, window):
+    for search in chain([first], [second] if second is not None else [], passes):
         shared = spark.sparkContext.broadcast(search)
 
         def step(texts: list, hits: list | None = None, known: list | None = None, shared=shared) -> list:
@@ -207,7 +214,7 @@ def find_benchmark_passages(
             return [counts, [[{"first": a, "last": b} for a, b in row] for row in ranges], [sorted(row) for row in items]]
 
         if found is None:
-            found = add_columns(documents.withColumn(BODY, F.col(text_col)), [BODY], new, step, [*kept, BODY])
+            found = add_columns(documents, [body], new, step, kept)
         else:
             path = new_run_dir(spark, "benchmark_passages")
             found.write.parquet(path)

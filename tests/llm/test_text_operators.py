@@ -279,3 +279,12 @@ def test_starter_urls_teach_to_judge_unknown_hosts(spark):
     telling = [split(url_examples.url_of(f"{pick.choice(url_examples.TELLING)}-{pick.choice(words)}", pick)) for _ in range(1000)]
     assert (model.score(*zip(*plain)) > 0.5).mean() <= 0.1
     assert (model.score(*zip(*telling)) > 0.5).mean() >= 0.9
+
+
+def test_a_kept_text_goes_to_python_once(spark):
+    texts = spark.createDataFrame([(1, "some words"), (2, None)], "doc_id long, text string")
+    items = spark.createDataFrame([("a", "words")], "item_id string, text string")
+    found = decontamination.find_benchmark_passages(texts, items)
+    assert sorted((row.doc_id, row.text, row.n_words, len(row.hits)) for row in found.collect()) == [(1, "some words", 2, 1), (2, None, 0, 0)]
+    plan = found._jdf.queryExecution().analyzed().toString()
+    assert "MapInArrow" in plan and "_input_" not in plan and decontamination.BODY not in plan

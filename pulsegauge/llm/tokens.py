@@ -16,9 +16,12 @@ from __future__ import annotations
 import base64
 from array import array
 from functools import cached_property
+from itertools import chain, pairwise, repeat
 
 import ahocorasick
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 
@@ -27,8 +30,8 @@ from pulsegauge.llm.arrow import map_columns
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Texts that a worker remembers the encoding of, between white space and by piece, before it starts over.
-REMEMBERED = 500_000
+# Words and pieces that a worker remembers the encoding of before it starts over.
+REMEMBERED = 1_000_000
 # Bytes of a piece up to which many are encoded at once; longer ones are encoded one by one.
 SHORT = 32
 # Slots for token pairs whose compatibility is known (a power of two).
@@ -191,8 +194,15 @@ class TokenTable:
     FACTOR = 0x9E3779B97F4A7C15
 
     def __init__(self, tokens: dict[bytes, int]):
-        self.powers = [pow(self.FACTOR, i, 1 << 64) for i in range(SHORT)]
-        hashes = {self._hash(token): rank for token, rank in tokens.items() if len(token) <= SHORT}
+        powers = [pow(self.FACTOR, i, 1 << 64) for i in range(SHORT)]
+        self.powers = np.array(powers, np.uint64)
+        self.sums = np.zeros(max(tokens.values()) + 1, np.uint64)  # by rank
+        hashes = {}
+        for token, rank in tokens.items():
+            if len(token) <= SHORT:
+                total = sum((byte + 1) * power for byte, power in zip(reversed(token), powers)) % (1 << 64)
+                self.sums[rank] = total
+                hashes[total * self.FACTOR % (1 << 64)] = rank
         self.bits = (32 * len(hashes)).bit_length()
         self.hashes = np.zeros((1 << self.bits) + 64, np.uint64)
         self.ranks = np.full(len(self.hashes), -1, np.int64)
@@ -205,9 +215,6 @@ class TokenTable:
             self.hashes[at + step], self.ranks[at + step] = value, rank
             self.most_steps = max(self.most_steps, step + 1)
 
-    def _hash(self, token: bytes) -> int:
-        return sum((byte + 1) * power for byte, power in zip(reversed(token), self.powers)) * self.FACTOR % (1 << 64)
-
     def find(self, sums: np.ndarray) -> np.ndarray:
         """Ranks for sums of ``(byte + 1) * power``, -1 where no token has them."""
         hashes = sums * np.uint64(self.FACTOR)
@@ -223,87 +230,158 @@ class TokenTable:
 
 
 class BatchEncoder:
-    """Encodes many texts at once and remembers the encodings of their words."""
+    """Encodes many texts at once and remembers the encodings of their words.
+
+    All remembered token ids lie in one array.  Each piece, and each word with the
+    space before it, has a number; ``ids[starts[n] : starts[n + 1]]`` belong to
+    number ``n``, and number 0 has none.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
         self.vocabulary = vocabulary
-        self.table = TokenTable(vocabulary.reachable)
-        self.lengths = np.zeros(max(vocabulary.tokens) + 1, np.int64)
+        self.table = TokenTable(vocabulary.ranks)
+        size = max(vocabulary.tokens) + 1
+        self.lengths = np.zeros(size, np.int64)
         for rank, token in vocabulary.tokens.items():
             self.lengths[rank] = len(token)
+        self.reachable = np.zeros(size + 1, bool)  # the last entry stands for "no token", -1
+        self.reachable[list(vocabulary.reachable.values())] = True
+        self.halves = np.full((2, size), -1, np.int64)
+        for rank, pair in vocabulary.halves.items():
+            self.halves[:, rank] = pair
         self.pairs = np.full(PAIR_SLOTS, np.iinfo(np.uint64).max, np.uint64)
         self.answers = np.zeros(PAIR_SLOTS, bool)
-        self.words: dict[str, bytes] = {}
-        self.pieces: dict[str, bytes] = {}
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}
+        self.ids = np.zeros(0, "<u4")
+        self.starts = np.zeros(2, np.int64)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """With :data:`SPLIT_PATTERN`, a space before anything but white space always starts a new piece.
 
-        So the stretches between spaces are looked up whole.  Texts with a space
-        before white space or at their end, and other patterns, are split by the
-        pattern alone.
+        So the stretches between spaces are looked up whole, each different one
+        once.  Texts with a space before white space or at their end, and other
+        patterns, are split by the pattern alone.
         """
+        if not texts:
+            return []
+        if len(self.starts) > REMEMBERED or len(self.ids) > 8 * REMEMBERED:
+            self._forget()
         if self.vocabulary.pattern != SPLIT_PATTERN:
-            return self._encode_pieces([self.vocabulary.splitter.findall(text) for text in texts])
-        split = [text.split(" ") for text in texts]
-        known = self.words
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = [w for w in set().union(*(s[1:] for s in split)).difference(known) if w and not w[0].isspace()]
-        # A word of letters only is a single piece.
-        pieces = [[" " + w] if w.isalpha() else self.vocabulary.splitter.findall(" " + w) for w in new]
-        known.update(zip(new, self._encode_pieces(pieces), strict=True))
-        encoded: list[bytes] = []
-        loose = []
-        heads = self._encode_pieces([self.vocabulary.splitter.findall(s[0]) for s in split])
-        for number, (head, words) in enumerate(zip(heads, split, strict=True)):
-            try:
-                encoded.append(head + b"".join(map(known.__getitem__, words[1:])))
-            except KeyError:
-                encoded.append(b"")
-                loose.append(number)
-        if loose:
-            split = [self.vocabulary.splitter.findall(texts[i]) for i in loose]
-            for number, ids in zip(loose, self._encode_pieces(split), strict=True):
-                encoded[number] = ids
-        return encoded
-
-    def _encode_pieces(self, rows: list[list[str]]) -> list[bytes]:
-        known = self.pieces
-        if len(known) > REMEMBERED:
-            known.clear()
-        new = list(set().union(*rows).difference(known))
-        data = [piece.encode("utf-8", "replace") for piece in new]
-        short = [i for i, d in enumerate(data) if len(d) <= SHORT]
-        known.update(zip([new[i] for i in short], self._encode_short([data[i] for i in short]), strict=True))
-        long = {new[i]: self._encode_long(d) for i, d in enumerate(data) if len(d) > SHORT}
-        find = {**known, **long}.__getitem__ if long and len(long) > len(known) else (
-            lambda piece: long[piece] if piece in long else known[piece]
-        )
-        return [b"".join(map(find if long else known.__getitem__, row)) for row in rows]
-
-    def _encode_long(self, data: bytes) -> bytes:
+            return self._encode_whole(texts)
+        data = pa.array([text.encode("utf-8", "replace") for text in texts], pa.large_binary()).cast(pa.large_string())
+        split = pc.split_pattern(data, " ")
+        words = split.flatten().dictionary_encode()
+        borders, places = split.offsets.to_numpy(), words.indices.to_numpy()
+        heads = borders[:-1]  # the first word of a text has no space before it
+        later = np.ones(len(places), bool)
+        later[heads] = False
+        used = np.zeros(len(words.dictionary), bool)
+        used[places[later]] = True
+        bare = pc.binary_length(pc.utf8_ltrim_whitespace(words.dictionary)).to_numpy()
+        used &= (bare > 0) & (bare == pc.binary_length(words.dictionary).to_numpy())
+        numbers = np.zeros(len(used), np.int64)
+        text = lambda value: pa.scalar(value, pa.large_string())
+        spaced = pc.binary_join_element_wise(text(" "), words.dictionary.filter(pa.array(used)), text(""))
+        numbers[used] = self._number_words(spaced.to_numpy(zero_copy_only=False).tolist())
+        numbers = numbers[places]
+        loose = np.unique(np.searchsorted(borders, np.flatnonzero(later & (numbers == 0)), "right") - 1).tolist()
+        numbers[heads] = 0
+        for number in loose:
+            numbers[borders[number] : borders[number + 1]] = 0
+        first = words.dictionary.take(words.indices.take(pa.array(heads))).to_pylist()
+        for number in loose:
+            first[number] = texts[number]
+        return [a + b for a, b in zip(self._encode_whole(first), self._join(numbers, borders), strict=True)]
+
+    def _encode_whole(self, texts: list[str]) -> list[bytes]:
+        """Split texts by the pattern and encode their pieces."""
+        rows = [self.vocabulary.splitter.findall(text) for text in texts]
+        return self._join(self._number_pieces(list(chain.from_iterable(rows))), np.cumsum([0, *map(len, rows)]))
+
+    def _look_up(self, numbers: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The token ids of all numbers, one after the other, and where each one's end."""
+        begins = self.starts[numbers]
+        sizes = self.starts[numbers + 1] - begins
+        ends = np.cumsum(sizes)
+        return self.ids[np.repeat(begins - ends + sizes, sizes) + np.arange(ends[-1] if len(ends) else 0)], ends
+
+    def _join(self, numbers: np.ndarray, borders: np.ndarray) -> list[bytes]:
+        """The token ids of the numbers between each two borders."""
+        ids, ends = self._look_up(numbers)
+        data, cuts = ids.tobytes(), (4 * np.append(0, ends)[borders]).tolist()
+        return [data[begin:end] for begin, end in pairwise(cuts)]
+
+    def _remember(self, texts: list[str], ids: np.ndarray, ends: np.ndarray) -> np.ndarray:
+        """Keep the token ids of new texts; returns their numbers."""
+        numbers = np.arange(len(self.starts) - 1, len(self.starts) - 1 + len(texts))
+        self.known.update(zip(texts, numbers.tolist(), strict=True))
+        self.starts = np.append(self.starts, len(self.ids) + ends)
+        self.ids = np.append(self.ids, ids)
+        return numbers
+
+    def _number_words(self, words: list[str]) -> np.ndarray:
+        """Numbers of different words with a space before them, none of them empty or beginning with white space."""
+        numbers = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
+        new = np.flatnonzero(numbers < 0)
+        if len(new):
+            # A space always starts a piece here too, so all words can be split in one go.
+            texts = [words[i] for i in new.tolist()]
+            pieces = self.vocabulary.splitter.findall("".join(texts))
+            found = self._number_pieces(pieces)
+            firsts = np.flatnonzero([piece[0] == " " for piece in pieces])
+            lasts = np.append(firsts[1:], len(pieces)) - 1
+            numbers[new] = found[firsts]
+            several = np.flatnonzero(lasts > firsts)
+            if len(several):
+                sizes = lasts[several] - firsts[several] + 1
+                ends = np.cumsum(sizes)
+                ids, cuts = self._look_up(found[np.repeat(lasts[several] + 1 - ends, sizes) + np.arange(ends[-1])])
+                numbers[new[several]] = self._remember([texts[i] for i in several.tolist()], ids, cuts[ends - 1])
+        return numbers
+
+    def _number_pieces(self, pieces: list[str]) -> np.ndarray:
+        numbers = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
+        missing = np.flatnonzero(numbers < 0)
+        if len(missing):
+            texts = [pieces[i] for i in missing.tolist()]
+            new = list(dict.fromkeys(texts))
+            data = [piece.encode("utf-8", "replace") for piece in new]
+            sizes = np.fromiter(map(len, data), np.int64, len(data))
+            order = np.argsort(-sizes, kind="stable").tolist()
+            n_long = int(np.count_nonzero(sizes > SHORT))
+            if n_long:
+                encoded = [self._encode_long(data[i]) for i in order[:n_long]]
+                self._remember([new[i] for i in order[:n_long]], np.concatenate(encoded), np.cumsum([len(e) for e in encoded]))
+            if n_long < len(new):
+                short = order[n_long:]
+                self._remember([new[i] for i in short], *self._encode_short([data[i] for i in short]))
+            numbers[missing] = np.fromiter(map(self.known.__getitem__, texts), np.int64, len(texts))
+        return numbers
+
+    def _encode_long(self, data: bytes) -> np.ndarray:
         whole = self.vocabulary.ranks.get(data)
-        tokens = PrefixTable(self.vocabulary, data).tokens() if whole is None else [whole]
-        return np.array(tokens, "<u4").tobytes()
+        return np.array(PrefixTable(self.vocabulary, data).tokens() if whole is None else [whole], "<u4")
 
-    def _encode_short(self, data: list[bytes]) -> list[bytes]:
-        """The steps of :class:`PrefixTable` for many short strings side by side."""
-        if not data:
-            return []
-        order = sorted(range(len(data)), key=lambda i: -len(data[i]))
-        sizes = np.array([len(data[i]) for i in order])
+    def _encode_short(self, data: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """The steps of :class:`PrefixTable` for many short strings side by side, the longest first.
+
+        Returns all token ids and where those of each string end.
+        """
+        sizes = np.fromiter(map(len, data), np.int64, len(data))
         longest = int(sizes[0])
-        text = np.frombuffer(b"".join(data[i].ljust(longest, b"\0") for i in order), np.uint8).reshape(-1, longest)
+        text = np.array(data, f"S{longest}").view(np.uint8).reshape(-1, longest)
         columns = np.ascontiguousarray(text.T).astype(np.uint64) + np.uint64(1)
         last = np.full((longest + 1, len(data)), -1, np.int64)
         for end in range(1, longest + 1):
             active = int(np.searchsorted(-sizes, -end, "right"))  # strings of at least ``end`` bytes
             row, sums, here = np.arange(active), np.zeros(active, np.uint64), last[end]
             for length in range(1, end + 1):
-                sums += columns[end - length, row] * np.uint64(self.table.powers[length - 1])
+                sums += columns[end - length, row] * self.table.powers[length - 1]
                 token = self.table.find(sums)
-                found = np.flatnonzero(token >= 0)
+                found = np.flatnonzero(self.reachable[token])
                 if length < end:
                     found = found[self._may_follow(last[end - length, row[found]], token[found])]
                 if len(found):
@@ -313,9 +391,9 @@ class BatchEncoder:
                     row, sums = row[left], sums[left]
                     if not len(row):
                         break
-        return self._walk_back(last, sizes, order)
+        return self._walk_back(last, sizes)
 
-    def _walk_back(self, last: np.ndarray, sizes: np.ndarray, order: list[int]) -> list[bytes]:
+    def _walk_back(self, last: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         place, row, steps = sizes.copy(), np.arange(len(sizes)), []
         while len(row):
             token = last[place[row], row]
@@ -323,14 +401,8 @@ class BatchEncoder:
             place[row] -= self.lengths[token]
             row = row[place[row] > 0]
         rows = np.concatenate([s[0] for s in steps[::-1]])
-        tokens = np.concatenate([s[1] for s in steps[::-1]])[np.argsort(rows, kind="stable")].astype("<u4").tobytes()
-        ends = (4 * np.cumsum(np.bincount(rows, minlength=len(sizes)))).tolist()
-        encoded = [b""] * len(order)
-        begin = 0
-        for number, end in zip(order, ends, strict=True):
-            encoded[number] = tokens[begin:end]
-            begin = end
-        return encoded
+        tokens = np.concatenate([s[1] for s in steps[::-1]])[np.argsort(rows, kind="stable")]
+        return tokens.astype("<u4"), np.cumsum(np.bincount(rows, minlength=len(sizes)))
 
     def _may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
         """Whether each token on the right may stand after the one on the left."""
@@ -339,14 +411,24 @@ class BatchEncoder:
         answer = self.answers[slot]
         new = np.flatnonzero(self.pairs[slot] != pair)
         if len(new):
-            unique, where = np.unique(pair[new], return_inverse=True)
-            found = np.array([self.vocabulary.apart(p >> 32, p & 0xFFFFFFFF, ANY_RANK) for p in unique.tolist()], bool)
-            answer[new] = found[where]
-            at = np.zeros(len(unique), np.int64)
-            at[where] = slot[new]
-            self.pairs[at], self.answers[at] = unique, found
+            answer[new] = self._apart(left[new], right[new])
+            self.pairs[slot[new]], self.answers[slot[new]] = pair[new], answer[new]
         return answer
 
+    def _apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """:meth:`Vocabulary.apart` for many pairs of short tokens side by side, below any rank."""
+        apart, row, below = np.ones(len(left), bool), np.arange(len(left)), np.full(len(left), ANY_RANK)
+        while len(row):
+            joined = self.table.find(self.table.sums[left] * self.table.powers[self.lengths[right]] + self.table.sums[right])
+            merged = (joined >= 0) & (joined < below)
+            apart[row[merged]] = False
+            of_left, of_right = self.halves[1, left], self.halves[0, right]
+            undo_right = (of_right >= 0) & ((right >= left) | (of_left < 0))
+            more = ~merged & (undo_right | (of_left >= 0))
+            row, below = row[more], np.where(undo_right, right + 1, left)[more]
+            left, right = np.where(undo_right, left, of_left)[more], np.where(undo_right, of_right, right)[more]
+        return apart
+
 
 def encode(
     documents: DataFrame, vocabulary: Vocabulary, id_col: str = "doc_id", text_col: str = "text", decoded: bool = False

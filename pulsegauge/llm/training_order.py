@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import BinaryType
 
-from pulsegauge.llm.arrow import ROWS_PER_STEP
+from pulsegauge.llm.arrow import ROWS_PER_STEP, steps
 from pulsegauge.session import new_run_dir
 
 
@@ -95,6 +95,7 @@ def pack_sequences(
     schema = f"part int, place long, first_id {kind}, first_token long, n_tokens int, payload binary"
     arrow_ids = to_arrow_type(encoded.schema[id_col].dataType)
     dtype, length = np.dtype(f"<u{layout.token_bytes}"), layout.length
+    end = separator.to_bytes(4, "little")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, place = TaskContext.get().partitionId(), 0
@@ -108,14 +109,16 @@ def pack_sequences(
             names = ["part", "place", "first_id", "first_token", "n_tokens", "payload"]
             return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names)
 
-        for batch in (b.slice(at, ROWS_PER_STEP) for b in batches for at in range(0, b.num_rows, ROWS_PER_STEP)):
-            ids, tokens = batch.column(0).to_pylist(), encode(batch.column(1).to_pylist())
-            wide = [np.append(np.frombuffer(t or b"", "<u4"), np.uint32(separator)) for t in tokens]
-            if max(t.max() for t in wide) > np.iinfo(dtype).max:
+        for batch in (part for b in batches for part in steps(b, ROWS_PER_STEP)):
+            ids = batch.column(0).to_pylist()
+            tokens = [t or b"" for t in encode(batch.column(1).to_pylist())]
+            if any(len(t) % 4 for t in tokens):
+                raise ValueError("token ids must have 32 bits")
+            wide = np.frombuffer(end.join([*tokens, b""]), "<u4")
+            if wide.max() > np.iinfo(dtype).max:
                 raise ValueError("token ids do not fit into token_bytes")
-            parts = [t.astype(dtype) for t in wide]
-            starts = np.cumsum([len(rest), *map(len, parts)])
-            text = np.concatenate([rest, *parts])
+            starts = np.cumsum([len(rest), *(len(t) // 4 + 1 for t in tokens)])
+            text = np.concatenate([rest, wide.astype(dtype)])
             count = len(text) // length
             cuts = np.arange(count + 1) * length
             owner = np.searchsorted(starts, cuts, "right") - 1  # -1: still the document before this batch

@@ -36,6 +36,23 @@ def test_encoding_equals_the_library(words, library):
         assert words.decode(ids) == text.encode()
 
 
+def test_short_words_are_encoded_side_by_side(library, monkeypatch):
+    words = tokens.Vocabulary(library._mergeable_ranks)
+    encoder = words.encoder
+    pick = random.Random(6)
+    # Made-up words; most of them differ.
+    texts = [" ".join("".join(pick.choices("aeinrst,É9", k=pick.randint(1, 12))) for _ in range(200)) for _ in range(20)]
+
+    def one_by_one(*_):
+        raise AssertionError("a pair of tokens was checked by itself")
+
+    monkeypatch.setattr(words, "apart", one_by_one)
+    expected = [library.encode_ordinary(text) for text in texts]
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+    monkeypatch.setattr(tokens, "REMEMBERED", 10)  # start over each time
+    assert [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode(texts)] == expected
+
+
 def test_appends_and_edits_equal_a_fresh_encoding(words):
     pick = random.Random(2)
     table = tokens.PrefixTable(words, b"the")

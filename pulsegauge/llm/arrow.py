@@ -1,4 +1,8 @@
-"""Row-wise Python steps over Arrow batches."""
+"""Row-wise Python steps over Arrow batches.
+
+After every batch the memory that Arrow holds in reserve goes back to the system, because
+Spark keeps its Python workers for the steps that follow.
+"""
 
 from __future__ import annotations
 
@@ -51,6 +55,7 @@ def map_columns(
                     [pa.array(values, type=field.type) for values, field in zip(made, target, strict=True)],
                     schema=target,
                 )
+            pa.default_memory_pool().release_unused()
 
     return df.select(*columns).mapInArrow(run, kind)
 
@@ -76,6 +81,7 @@ def add_columns(
                 made = step(*(part.column(place).to_pylist() for place in places))
                 arrays = [pa.array(values, type=field.type) for values, field in zip(made, target, strict=True)]
                 yield pa.RecordBatch.from_arrays([*part.columns[: len(kept)], *arrays], [*kept, *target.names])
+            pa.default_memory_pool().release_unused()
 
     from_df = df.select(*kept, *(df[name].alias(f"_input_{i}") for i, name in enumerate(others)))
     return from_df.mapInArrow(run, StructType([*df.select(*kept).schema.fields, *new.fields]))

@@ -14,6 +14,7 @@ the ``tiktoken`` library does; the ids are the same as that library's.
 from __future__ import annotations
 
 import base64
+import weakref
 from array import array
 from functools import cached_property
 from itertools import chain, pairwise, repeat
@@ -30,8 +31,8 @@ from pulsegauge.llm.arrow import map_columns
 # Splits a text into the pieces that are encoded separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-# Words and pieces that a worker remembers the encoding of before it starts over.
-REMEMBERED = 1_000_000
+# Words and pieces that a worker remembers the encoding of before it forgets those that did not come again.
+REMEMBERED = 300_000
 # Bytes of a piece up to which many are encoded at once; longer ones are encoded one by one.
 SHORT = 32
 # Slots for token pairs whose compatibility is known (a power of two).
@@ -203,7 +204,7 @@ class TokenTable:
                 total = sum((byte + 1) * power for byte, power in zip(reversed(token), powers)) % (1 << 64)
                 self.sums[rank] = total
                 hashes[total * self.FACTOR % (1 << 64)] = rank
-        self.bits = (32 * len(hashes)).bit_length()
+        self.bits = (4 * len(hashes)).bit_length()
         self.hashes = np.zeros((1 << self.bits) + 64, np.uint64)
         self.ranks = np.full(len(self.hashes), -1, np.int64)
         self.most_steps = 1
@@ -238,7 +239,8 @@ class BatchEncoder:
     """
 
     def __init__(self, vocabulary: Vocabulary):
-        self.vocabulary = vocabulary
+        # The vocabulary holds its encoder.  Without a way back, both go as soon as a worker drops the vocabulary.
+        self.vocabulary = weakref.proxy(vocabulary)
         self.table = TokenTable(vocabulary.ranks)
         size = max(vocabulary.tokens) + 1
         self.lengths = np.zeros(size, np.int64)
@@ -251,12 +253,21 @@ class BatchEncoder:
             self.halves[:, rank] = pair
         self.pairs = np.full(PAIR_SLOTS, np.iinfo(np.uint64).max, np.uint64)
         self.answers = np.zeros(PAIR_SLOTS, bool)
-        self._forget()
+        self._start_over()
 
-    def _forget(self) -> None:
+    def _start_over(self) -> None:
         self.known: dict[str, int] = {}
         self.ids = np.zeros(0, "<u4")
         self.starts = np.zeros(2, np.int64)
+        self.again = np.zeros(1, bool)  # by number: looked up since it was remembered
+
+    def _forget(self) -> None:
+        """Keep only what was looked up again since the last time."""
+        kept = {text: number for text, number in self.known.items() if self.again[number]}
+        ids, ends = self._look_up(np.fromiter(kept.values(), np.int64, len(kept)))
+        self._start_over()
+        if len(ids) <= 4 * REMEMBERED:
+            self._remember(list(kept), ids, ends)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """With :data:`SPLIT_PATTERN`, a space before anything but white space always starts a new piece.
@@ -320,12 +331,19 @@ class BatchEncoder:
         self.known.update(zip(texts, numbers.tolist(), strict=True))
         self.starts = np.append(self.starts, len(self.ids) + ends)
         self.ids = np.append(self.ids, ids)
+        self.again = np.append(self.again, np.zeros(len(texts), bool))
         return numbers
 
+    def _recall(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The numbers of texts, -1 for new ones, and the places of these."""
+        numbers = np.fromiter(map(self.known.get, texts, repeat(-1)), np.int64, len(texts))
+        new = numbers < 0
+        self.again[numbers[~new]] = True
+        return numbers, np.flatnonzero(new)
+
     def _number_words(self, words: list[str]) -> np.ndarray:
         """Numbers of different words with a space before them, none of them empty or beginning with white space."""
-        numbers = np.fromiter(map(self.known.get, words, repeat(-1)), np.int64, len(words))
-        new = np.flatnonzero(numbers < 0)
+        numbers, new = self._recall(words)
         if len(new):
             # A space always starts a piece here too, so all words can be split in one go.
             texts = [words[i] for i in new.tolist()]
@@ -343,8 +361,7 @@ class BatchEncoder:
         return numbers
 
     def _number_pieces(self, pieces: list[str]) -> np.ndarray:
-        numbers = np.fromiter(map(self.known.get, pieces, repeat(-1)), np.int64, len(pieces))
-        missing = np.flatnonzero(numbers < 0)
+        numbers, missing = self._recall(pieces)
         if len(missing):
             texts = [pieces[i] for i in missing.tolist()]
             new = list(dict.fromkeys(texts))

@@ -1,7 +1,10 @@
 """Row-wise text operators against other libraries, brute force and held-out rows."""
 
+import gc
 import random
 import re
+import sys
+import weakref
 
 import numpy as np
 import pytest
@@ -66,6 +69,40 @@ def test_appends_and_edits_equal_a_fresh_encoding(words):
         assert table.tokens() == tokens.PrefixTable(words, table.data).tokens()
 
 
+def test_remembered_words_take_little_memory(library):
+    words = tokens.Vocabulary(library._mergeable_ranks)
+    encoder = words.encoder
+    for start in range(0, 800_000, 50_000):
+        words.encode([" ".join(f"{number:x}" for number in range(start, start + 50_000))])
+    held = sum(map(sys.getsizeof, [encoder.known, *encoder.known, *encoder.known.values(), encoder.ids, encoder.starts]))
+    assert held < 50 << 20
+
+
+def test_words_that_come_again_stay_remembered(library, monkeypatch):
+    words = tokens.Vocabulary(library._mergeable_ranks)
+    encoder = words.encoder
+    monkeypatch.setattr(tokens, "REMEMBERED", 500)
+    encoded, encode_short = [], encoder._encode_short
+    monkeypatch.setattr(encoder, "_encode_short", lambda data: encoded.extend(data) or encode_short(data))
+    for start in range(0, 2000, 50):
+        text = "a wherever " + " ".join(f"q{number}x" for number in range(start, start + 50))
+        assert np.frombuffer(words.encode([text])[0], "<u4").tolist() == library.encode_ordinary(text)
+    assert encoded.count(b" wherever") == 1
+    assert len(encoder.known) < 800
+
+
+def test_a_dropped_vocabulary_frees_its_encoder_at_once(library):
+    words = tokens.Vocabulary(library._mergeable_ranks)
+    words.encode(["some words"])
+    encoder = weakref.ref(words.encoder)
+    gc.disable()
+    try:
+        del words
+        assert encoder() is None
+    finally:
+        gc.enable()
+
+
 def test_an_edit_does_not_encode_the_whole_text_again(words):
     table = tokens.PrefixTable(words, b"some words to keep " * 500)
     assert table.replace(40, 42, b"xyz") < 10 * words.longest
